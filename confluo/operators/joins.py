@@ -1,0 +1,20 @@
+"""Join helpers that keep broadcasts behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The count runs once on the (small) side; a larger side is left to the
+    planner, which then shuffles both sides and lets adaptive execution
+    split skewed keys.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
