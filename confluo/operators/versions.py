@@ -50,7 +50,7 @@ def upsert(target: DataFrame, changes: DataFrame, keys, order_by=("load_date",))
     keys = [keys] if isinstance(keys, str) else list(keys)
     newest = latest_per_key(changes.select(*target.columns), keys, order_by)
     kept = target.join(newest.select(*keys), on=keys, how="left_anti")
-    return kept.unionByName(newest)
+    return kept.unionByName(newest).select(*target.columns)
 
 
 def upsert_newer(target: DataFrame, changes: DataFrame, keys, order_by=("load_date",)) -> DataFrame:
