@@ -40,20 +40,36 @@ def current(df: DataFrame, key: str) -> DataFrame:
     return latest_per_key(df, ["_region", key]).drop("load_date")
 
 
-def current_orders(spark: SparkSession, root: str, regions=ORDER_REGIONS) -> DataFrame:
-    """One row per ``(_region, order_id)``: the version from the greatest ``load_date``."""
+def _needed(df: DataFrame, keys: list[str], columns) -> DataFrame:
+    """Only the key, version and requested columns, so that scans and shuffles carry nothing else."""
+    if columns is None:
+        return df
+    wanted = list(dict.fromkeys([*keys, *columns, "load_date"]))
+    return df.select(*wanted)
+
+
+def current_orders(spark: SparkSession, root: str, regions=ORDER_REGIONS, columns=None) -> DataFrame:
+    """One row per ``(_region, order_id)``: the version from the greatest ``load_date``.
+
+    ``columns`` limits the output (besides ``_region`` and ``order_id``) to
+    what the caller needs; the versions are then chosen over those columns
+    only and the scans read only their sources.
+    """
     frames = [conformed(spark, root, r, "orders", keep=("load_date",)) for r in regions]
-    return current(combine_regions(frames), "order_id").select(*ORDERS.column_names)
+    df = _needed(combine_regions(frames), ["_region", "order_id"], columns)
+    out = current(df, "order_id")
+    return out.select(*ORDERS.column_names) if columns is None else out
 
 
-def current_rows(spark: SparkSession, root: str, region: str, entity: str, key: str) -> DataFrame:
+def current_rows(spark: SparkSession, root: str, region: str, entity: str, key: str, columns=None) -> DataFrame:
     """Current conformed rows of one regional table."""
-    return current(conformed(spark, root, region, entity, keep=("load_date",)), key)
+    df = _needed(conformed(spark, root, region, entity, keep=("load_date",)), ["_region", key], columns)
+    return current(df, key)
 
 
-def current_raw(spark: SparkSession, root: str, table: str, key: str) -> DataFrame:
-    """Latest landed version per id of a raw table (lineage columns kept)."""
-    return latest_per_key(raw(spark, root, table), [key])
+def current_raw(spark: SparkSession, root: str, table: str, key: str, columns=None) -> DataFrame:
+    """Latest landed version per id of a raw table (lineage columns kept unless ``columns`` is given)."""
+    return latest_per_key(_needed(raw(spark, root, table), [key], columns), [key])
 
 
 def fx_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -61,10 +77,16 @@ def fx_rates(spark: SparkSession, root: str) -> DataFrame:
     return rate_history(raw(spark, root, "fx_quotes"))
 
 
-def orders_in_usd(spark: SparkSession, root: str, amounts=("total_amount",), regions=ORDER_REGIONS) -> DataFrame:
-    """Current orders with ``fx_rate`` and ``<amount>_usd`` at the order time."""
-    return convert_currency(current_orders(spark, root, regions), fx_rates(spark, root), list(amounts),
-                            at="order_timestamp")
+def orders_in_usd(spark: SparkSession, root: str, amounts=("total_amount",), regions=ORDER_REGIONS,
+                  columns=()) -> DataFrame:
+    """Current orders with ``fx_rate`` and ``<amount>_usd`` at the order time.
+
+    Carries ``_region, order_id, currency, order_timestamp``, the amounts and
+    any extra ``columns``.
+    """
+    needed = ["currency", "order_timestamp", *amounts, *columns]
+    return convert_currency(current_orders(spark, root, regions, columns=needed), fx_rates(spark, root),
+                            list(amounts), at="order_timestamp")
 
 
 def month_of(c) -> F.Column:

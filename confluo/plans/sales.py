@@ -41,7 +41,7 @@ def regional_sales(spark: SparkSession, root: str) -> DataFrame:
 
     All statuses count; orders without a time form a NULL month.
     """
-    orders = orders_in_usd(spark, root)
+    orders = orders_in_usd(spark, root, columns=["customer_id"])
     return (orders.groupBy("_region", month_of("order_timestamp").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.countDistinct("customer_id").alias("customers"),
@@ -51,7 +51,7 @@ def regional_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     """Per region and month: exact orders and a HyperLogLog++ estimate of distinct customers."""
-    orders = current_orders(spark, root)
+    orders = current_orders(spark, root, columns=["customer_id", "order_timestamp"])
     return (orders.groupBy("_region", month_of("order_timestamp").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.approx_count_distinct("customer_id", 0.01).cast("double").alias("approx_customers")))
@@ -71,7 +71,7 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per region and customer: orders, first and last order time, USD revenue, unconverted orders."""
-    orders = orders_in_usd(spark, root).where(F.col("customer_id").isNotNull())
+    orders = orders_in_usd(spark, root, columns=["customer_id"]).where(F.col("customer_id").isNotNull())
     return (orders.groupBy("_region", "customer_id")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.min("order_timestamp").alias("first_order_at"),
@@ -99,7 +99,7 @@ def daily_revenue_running(spark: SparkSession, root: str) -> DataFrame:
 
 def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Current orders per region, month and trimmed lower-case status."""
-    orders = current_orders(spark, root)
+    orders = current_orders(spark, root, columns=["order_timestamp", "order_status"])
     return (orders.groupBy("_region", month_of("order_timestamp").alias("month"),
                            F.lower(F.trim("order_status")).alias("status"))
             .agg(F.count(F.lit(1)).alias("orders")))
@@ -107,7 +107,8 @@ def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def order_amount_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Current orders whose total is not subtotal + tax + shipping − discount, or that lack a part."""
-    o = current_orders(spark, root)
+    parts = ["subtotal", "tax_amount", "shipping_amount", "discount_amount", "total_amount"]
+    o = current_orders(spark, root, columns=["currency", *parts])
     parts = ["subtotal", "tax_amount", "shipping_amount", "discount_amount", "total_amount"]
     incomplete = F.lit(False)
     for p in parts:
@@ -128,7 +129,8 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     month, so bounded by the time span), which gives the cohort and the
     months-since offsets in one shuffle by customer.
     """
-    o = current_orders(spark, root).where(F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
+    o = current_orders(spark, root, columns=["customer_id", "order_timestamp"]).where(
+        F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
     per_customer = (o.groupBy("_region", "customer_id")
                     .agg(F.collect_set(month_of("order_timestamp")).alias("months"))
                     .withColumn("cohort_month", F.array_min("months")))
@@ -152,7 +154,8 @@ def rfm_scores(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> Dat
     each order (ties by customer id).  Positions come from a distributed
     sort, never from a single-partition window.
     """
-    o = current_orders(spark, root, regions=("asia",)).where(
+    o = current_orders(spark, root, regions=("asia",),
+                       columns=["customer_id", "order_timestamp", "total_amount"]).where(
         F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
     per = (o.groupBy("customer_id")
            .agg(F.max(F.to_date("order_timestamp")).alias("_last"),
@@ -175,11 +178,12 @@ def rfm_scores(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> Dat
 
 def current_asia_lines(spark: SparkSession, root: str) -> DataFrame:
     """Current asia order lines (latest version per ``order_item_id``), raw columns."""
-    return current_raw(spark, root, "asia_order_items", "order_item_id")
+    return current_raw(spark, root, "asia_order_items", "order_item_id",
+                       columns=["order_id", "variant_id", "qty", "unit_price_jpy"])
 
 
 def _asia_order_months(spark: SparkSession, root: str) -> DataFrame:
-    return (current_orders(spark, root, regions=("asia",))
+    return (current_orders(spark, root, regions=("asia",), columns=["order_timestamp"])
             .where(F.col("order_timestamp").isNotNull())
             .select("order_id", "order_timestamp", month_of("order_timestamp").alias("month")))
 
@@ -202,8 +206,9 @@ def category_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly orders, units and yen revenue per product category over current asia lines."""
     lines = current_asia_lines(spark, root).select(
         "order_id", "variant_id", "qty", (F.col("qty") * F.col("unit_price_jpy")).alias("line_amount"))
-    variants = current_raw(spark, root, "asia_variants", "variant_id").select("variant_id", "product_id")
-    products = current_raw(spark, root, "asia_products", "product_id").select("product_id", F.col("cat_id").alias("category_id"))
+    variants = current_raw(spark, root, "asia_variants", "variant_id", columns=["product_id"]).select(
+        "variant_id", "product_id")
+    products = current_raw(spark, root, "asia_products", "product_id", columns=["cat_id"]).select("product_id", F.col("cat_id").alias("category_id"))
     catalogue = variants.join(broadcast_if_small(products), "product_id", "left").select("variant_id", "category_id")
     joined = (lines.join(_asia_order_months(spark, root), "order_id")
               .join(broadcast_if_small(catalogue), "variant_id", "left"))
@@ -266,7 +271,8 @@ def approx_heavy_variants(spark: SparkSession, root: str, min_share: float = 0.0
 def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per asia campaign: orders, USD revenue and discount, USD budget at start, revenue over budget."""
     rates = fx_rates(spark, root)
-    orders = orders_in_usd(spark, root, amounts=("total_amount", "discount_amount"), regions=("asia",))
+    orders = orders_in_usd(spark, root, amounts=("total_amount", "discount_amount"), regions=("asia",),
+                           columns=["campaign_id"])
     per_campaign = (orders.where(F.col("campaign_id").isNotNull())
                     .groupBy("campaign_id")
                     .agg(F.count(F.lit(1)).alias("orders"),
@@ -288,8 +294,10 @@ def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each current asia order against its completed payments: matched, under-, overpaid, unpaid or unknown."""
-    orders = current_orders(spark, root, regions=("asia",)).select("order_id", "total_amount")
-    pays = current_raw(spark, root, "asia_payments", "payment_id").select(
+    orders = current_orders(spark, root, regions=("asia",), columns=["total_amount"]).select(
+        "order_id", "total_amount")
+    pays = current_raw(spark, root, "asia_payments", "payment_id",
+                       columns=["order_id", "amount_jpy", "status"]).select(
         "order_id", "amount_jpy", F.lower(F.trim("status")).alias("_status"))
     per_order = (pays.groupBy("order_id")
                  .agg(F.count(F.lit(1)).alias("payments"),
@@ -312,7 +320,8 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per carrier and month: shipments, deliveries, on-time deliveries, mean delivery hours (asia)."""
-    s = current_rows(spark, root, "asia", "shipments", "shipment_id")
+    s = current_rows(spark, root, "asia", "shipments", "shipment_id",
+                     columns=["carrier", "shipped_timestamp", "estimated_delivery_date", "actual_delivery_timestamp"])
     delivered = F.col("actual_delivery_timestamp").isNotNull()
     on_time = delivered & (F.to_date("actual_delivery_timestamp") <= F.to_date("estimated_delivery_date"))
     hours = (F.unix_micros("actual_delivery_timestamp") - F.unix_micros("shipped_timestamp")) / F.lit(3_600_000_000)
