@@ -21,10 +21,10 @@ application chose.  ``parse_timestamps`` turns such a column into a proper
    is March 5 and ``25/03/2024`` is March 25.  Without an offset the wall
    time is UTC; with one it is converted to UTC.  Anything else is NULL.
 
-Everything is a native Spark expression (regular expressions plus
-``try_make_timestamp``), so it runs inside whole-stage code generation and
-never throws under ANSI mode.  The result does not depend on the session
-time zone.
+Everything is a native Spark expression (regular expressions plus one
+``try_to_timestamp`` with an explicit offset), so it runs inside whole-stage
+code generation and never throws under ANSI mode.  The result does not
+depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from confluo.functions.common import as_col, to_int
+from confluo.functions.common import as_col
 
 # English month names and their three-letter abbreviations, month number 1-12.
 MONTH_NAMES = [
@@ -66,12 +66,11 @@ def clean_date_text(c) -> Column:
     return F.regexp_replace(c, r" {2,}", " ")
 
 
-def _month_number(name: Column) -> Column:
+def _month_map() -> Column:
     numbers = {}
     for i, (full, short) in enumerate(zip(MONTH_NAMES, MONTH_ABBREVIATIONS), start=1):
-        numbers[full] = numbers[short] = i
-    pairs = [x for name, i in numbers.items() for x in (F.lit(name), F.lit(i))]
-    return F.element_at(F.create_map(*pairs), F.lower(name))
+        numbers[full] = numbers[short] = str(i)
+    return F.create_map(*[F.lit(x) for name, i in numbers.items() for x in (name, i)])
 
 
 # Each shape is rewritten to one tagged, pipe-separated layout:
@@ -88,42 +87,64 @@ _REWRITES = [
 ]
 
 
-def parse_cleaned_timestamps(c: Column) -> Column:
-    """``parse_timestamps`` for text that already went through ``clean_date_text``.
+# One canonical layout that every recognised shape is turned into.
+_CANONICAL = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+
+
+def date_fields(c) -> Column:
+    """The tagged fields of cleaned time text: ``array<string>`` of nine parts, or a shorter array.
 
     A chain of anchored ``regexp_replace`` calls rewrites the recognised
-    shape into fixed positions, which are then read by position.
+    shape into fixed positions; text of no known shape stays one part.
     """
+    c = clean_date_text(c)
     tagged = c
     for pattern, layout in _REWRITES:
         tagged = F.regexp_replace(tagged, pattern, layout)
-    fields = F.split(F.when(~c.contains("|"), tagged), r"\|", -1)
-    # The fields are bound once through a one-element lambda, so the regular
-    # expressions above run once per row however often the fields are read.
-    return F.element_at(F.transform(F.array(fields), _timestamp_from_fields), 1)
+    return F.split(F.when(~c.contains("|"), tagged), r"\|", -1)
 
 
-def _timestamp_from_fields(fields: Column) -> Column:
+def _canonical_text(fields: Column, month: Column, day: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS+hh:mm`` from the tagged fields."""
     def part(i):
-        return F.element_at(fields, i + 1)
-
-    tag = part(0)
-    month = F.when(tag == "N", _month_number(part(2))).otherwise(to_int(part(2)))
-    hour = F.coalesce(to_int(part(4)), F.lit(0))
-    minute = F.coalesce(to_int(part(5)), F.lit(0))
-    fraction = F.when(part(7) != "", F.concat(F.lit("0."), F.rpad(part(7), 6, "0")))
-    seconds = (F.coalesce(to_int(part(6)), F.lit(0)).cast("decimal(8,6)")
-               + F.coalesce(fraction.try_cast("decimal(8,6)"), F.lit(0).cast("decimal(8,6)"))).cast("decimal(8,6)")
-    zone = F.when(part(8) != "", part(8)).otherwise(F.lit("UTC"))
-    year, day = to_int(part(1)), to_int(part(3))
-    first = F.call_function("try_make_timestamp", year, month, day, hour, minute, seconds, zone)
-    swapped = F.call_function("try_make_timestamp", year, day, to_int(part(2)), hour, minute, seconds, zone)
+        return F.try_element_at(fields, F.lit(i + 1))
+
+    def two(c):
+        return F.lpad(F.coalesce(F.when(c != "", c), F.lit("0")), 2, "0")
+
+    return F.concat(
+        part(1), F.lit("-"), two(month), F.lit("-"), two(day), F.lit(" "),
+        two(part(4)), F.lit(":"), two(part(5)), F.lit(":"), two(part(6)), F.lit("."),
+        F.rpad(F.coalesce(F.when(part(7) != "", part(7)), F.lit("0")), 6, "0"),
+        F.coalesce(F.when(part(8) != "", part(8)), F.lit("+00:00")),
+    )
+
+
+def timestamp_from_fields(fields: Column) -> Column:
+    """The UTC timestamp that ``date_fields`` describe, or NULL when they are not a real time.
+
+    The fields are assembled into one canonical text with an explicit
+    offset and parsed with a single pattern.  ``fields`` should be a column
+    reference: it is read many times.
+    """
+    tag = F.try_element_at(fields, F.lit(1))
+    named = F.try_element_at(_month_map(), F.lower(F.try_element_at(fields, F.lit(3))))
+    month = F.coalesce(named, F.try_element_at(fields, F.lit(3)))
+    day = F.try_element_at(fields, F.lit(4))
+    first = F.try_to_timestamp(_canonical_text(fields, month, day), F.lit(_CANONICAL))
+    # M/d/yyyy that is not a real date is tried again as d/M/yyyy.
+    swapped = F.try_to_timestamp(_canonical_text(fields, day, month), F.lit(_CANONICAL))
     return F.when(F.size(fields) == 9, F.when(tag == "S", F.coalesce(first, swapped)).otherwise(first))
 
 
 def parse_timestamps(c) -> Column:
-    """Free text to a UTC ``timestamp`` by the mixed-format rule; NULL when unreadable."""
-    return parse_cleaned_timestamps(clean_date_text(c))
+    """Free text to a UTC ``timestamp`` by the mixed-format rule; NULL when unreadable.
+
+    The fields are bound once through a one-element lambda, so the regular
+    expressions run once per value however often the fields are read (a
+    plain column expression would repeat them for every reference).
+    """
+    return F.element_at(F.transform(F.array(date_fields(as_col(c))), timestamp_from_fields), 1)
 
 
 def cast_timestamp(c) -> Column:
