@@ -25,9 +25,23 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def rate_intervals(rates: DataFrame) -> DataFrame:
-    """``symbol, price, fetched_at, valid_to``: each quote until the next one (NULL for the last)."""
-    w = Window.partitionBy("symbol").orderBy("fetched_at")
-    return rates.select("symbol", "price", "fetched_at", F.lead("fetched_at").over(w).alias("valid_to"))
+    """``symbol, price, fetched_at, valid_to``: each quote until the next one (NULL for the last).
+
+    The next quote is found within the quote's own UTC day; the last quote of
+    a day is followed by the first quote of the next day that has one, taken
+    from a table with one row per symbol and day.  No window spans a whole
+    symbol's history.
+    """
+    dated = rates.withColumn("_qday", F.to_date("fetched_at"))
+    in_day = Window.partitionBy("symbol", "_qday").orderBy("fetched_at")
+    firsts = dated.groupBy("symbol", "_qday").agg(F.min("fetched_at").alias("_first"))
+    by_day = Window.partitionBy("symbol").orderBy("_qday")
+    # One row per symbol and quote day: bounded by the calendar span, not by the quotes.
+    following = firsts.select("symbol", "_qday", F.lead("_first").over(by_day).alias("_next_day_first"))
+    return (dated.withColumn("_next_in_day", F.lead("fetched_at").over(in_day))
+            .join(F.broadcast(following), ["symbol", "_qday"])
+            .select("symbol", "price", "fetched_at",
+                    F.coalesce("_next_in_day", "_next_day_first").alias("valid_to")))
 
 
 def rate_days(rates: DataFrame) -> DataFrame:
