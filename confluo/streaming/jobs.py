@@ -23,7 +23,7 @@ from confluo.sources.fx import parse_quotes
 from confluo.sources.tables import path_exists
 from confluo.streaming.state import BUCKET, bucket_of, read_partitions, replace_partitions, stage
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKET_WIDTH = 1_000_000
 WATERMARK = "2 days"
 
 
@@ -66,14 +66,14 @@ def stream_land(spark: SparkSession, source: str, schema: StructType, zone: str,
 # ---------------------------------------------------------------- keyed upserts
 
 def upsert_batch(batch: DataFrame, batch_id: int, *, table: str, staging: str, key: str, order_by: list[str],
-                 prepare, buckets: int = DEFAULT_BUCKETS) -> None:
+                 prepare, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> None:
     """Upsert a micro-batch into a bucketed state table: per key the greatest ``order_by`` wins.
 
     Arrival order does not matter and a replayed micro-batch changes nothing.
     """
     spark = batch.sparkSession
-    rows = prepare(batch).withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]  # at most ``buckets`` values
+    rows = prepare(batch).withColumn(BUCKET, bucket_of(F.col(key), bucket_width))
+    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]  # one value per touched key range
     if not touched:
         return
     stored = read_partitions(spark, table, BUCKET, touched, rows.schema)
@@ -134,7 +134,7 @@ def stream_fx_rates(spark: SparkSession, source: str, schema: StructType, histor
 
 # ---------------------------------------------------------------- hourly revenue by event time
 
-ORDER_STATE_SCHEMA = "order_id bigint, load_date date, event_at timestamp, total_jpy decimal(12,0), _bucket int"
+ORDER_STATE_SCHEMA = "order_id bigint, load_date date, event_at timestamp, total_jpy decimal(12,0), _bucket bigint"
 WINDOW_SCHEMA = "window_start timestamp, orders bigint, revenue_jpy decimal(22,0), _day date"
 
 
@@ -143,7 +143,7 @@ def _hour(c) -> F.Column:
 
 
 def revenue_batch(batch: DataFrame, batch_id: int, *, orders: str, windows: str, staging: str,
-                  buckets: int = DEFAULT_BUCKETS) -> None:
+                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> None:
     """Fold a micro-batch of order rows into hourly order counts and yen revenue.
 
     Each order counts once, with its latest version.  The per-order state
@@ -154,8 +154,8 @@ def revenue_batch(batch: DataFrame, batch_id: int, *, orders: str, windows: str,
     spark = batch.sparkSession
     rows = batch.select(
         "order_id", "load_date", parse_timestamps("order_time").alias("event_at"), "total_jpy")
-    newest = latest_per_key(rows, "order_id").withColumn(BUCKET, bucket_of(F.col("order_id"), buckets))
-    touched = [r[0] for r in newest.select(BUCKET).distinct().collect()]  # at most ``buckets`` values
+    newest = latest_per_key(rows, "order_id").withColumn(BUCKET, bucket_of(F.col("order_id"), bucket_width))
+    touched = [r[0] for r in newest.select(BUCKET).distinct().collect()]  # one value per touched key range
     if not touched:
         return
     schema = spark.createDataFrame([], ORDER_STATE_SCHEMA).schema

@@ -1,12 +1,14 @@
 """Keyed state tables for ``foreachBatch`` stream jobs that survive restarts.
 
-A state table is a Parquet folder partitioned by a bucket of its key.  A
-micro-batch touches only the buckets of the keys it carries: it reads those
-partitions (partition pruning), merges, and replaces exactly those
-partitions.  The merged rows are first staged under the micro-batch id; if
-the job stops after staging, the replayed micro-batch reuses the staged rows
-instead of re-merging against half-replaced partitions, so every
-micro-batch takes effect exactly once.
+A state table is a Parquet folder partitioned by a range bucket of its key
+(``key // width``).  Keys of growing tables are issued in increasing order,
+so new rows fall in the newest buckets and a micro-batch touches only the
+buckets of the keys it carries: it reads those partitions (partition
+pruning), merges, and replaces exactly those partitions.  The merged rows
+are first staged under the micro-batch id; if the job stops after staging,
+the replayed micro-batch reuses the staged rows instead of re-merging
+against half-replaced partitions, so every micro-batch takes effect exactly
+once.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from confluo.sources.tables import path_exists
 BUCKET = "_bucket"
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def bucket_of(key: Column, width: int) -> Column:
+    """Range bucket of an integer key; NULL keys share bucket -1."""
+    return F.coalesce(F.floor(key / F.lit(width)), F.lit(-1)).cast("bigint")
 
 
 def read_partitions(spark: SparkSession, table: str, part_col: str, values: list, schema) -> DataFrame:
