@@ -317,3 +317,276 @@ SELECT CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS da
 FROM d
 UNION ALL
 SELECT -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL"""
+
+_FULL_ORDERS = f"""
+fo AS (
+  SELECT order_id, order_no AS order_reference, cust_id AS customer_id, status AS order_status,
+         {parse_time_sql('order_time')} AS order_timestamp,
+         CAST(subtotal_jpy AS {_MONEY}) AS subtotal, CAST(tax_jpy AS {_MONEY}) AS tax_amount,
+         CAST(shipping_jpy AS {_MONEY}) AS shipping_amount, CAST(discount_jpy AS {_MONEY}) AS discount_amount,
+         CAST(total_jpy AS {_MONEY}) AS total_amount, 'JPY' AS currency, billing_addr_id AS billing_address_id,
+         shipping_addr_id AS shipping_address_id, campaign_id, discount_id, CAST(NULL AS BOOLEAN) AS invoice_required,
+         {parse_time_sql('processed_date')} AS created_at, CAST(NULL AS TIMESTAMP) AS updated_at, _region, _source, load_date
+  FROM asia_orders
+  UNION ALL
+  SELECT order_id, order_reference, customer_id, order_status, CAST(order_timestamp AS TIMESTAMP),
+         CAST(subtotal_eur AS {_MONEY}), CAST(vat_amount_eur AS {_MONEY}), CAST(shipping_eur AS {_MONEY}),
+         CAST(discount_eur AS {_MONEY}), CAST(total_eur AS {_MONEY}), 'EUR', billing_address_id, shipping_address_id,
+         campaign_id, discount_id, invoice_required, CAST(created_at AS TIMESTAMP), CAST(updated_at AS TIMESTAMP),
+         _region, _source, load_date
+  FROM eu_orders
+  UNION ALL
+  SELECT order_id, order_number, customer_id, order_status, CAST(order_date AS TIMESTAMP),
+         CAST(subtotal_usd AS {_MONEY}), CAST(tax_amount_usd AS {_MONEY}), CAST(shipping_amount_usd AS {_MONEY}),
+         CAST(discount_amount_usd AS {_MONEY}), CAST(total_amount_usd AS {_MONEY}), 'USD', billing_address_id,
+         shipping_address_id, campaign_id, discount_id, CAST(NULL AS BOOLEAN), CAST(created_at AS TIMESTAMP),
+         CAST(updated_at AS TIMESTAMP), _region, _source, load_date
+  FROM us_orders)"""
+
+CONFORMED_ORDERS_SQL = f"""
+WITH {_FULL_ORDERS}
+SELECT * EXCLUDE (load_date) FROM fo"""
+
+CURRENT_ORDERS_FULL_SQL = f"""
+WITH {_FULL_ORDERS}
+SELECT * EXCLUDE (load_date, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY _region, order_id ORDER BY load_date DESC, order_reference DESC NULLS LAST,
+         customer_id DESC NULLS LAST, order_status DESC NULLS LAST) AS rn FROM fo) WHERE rn = 1"""
+
+CONFORMED_ORDER_LINES_SQL = f"""
+SELECT order_item_id, order_id, variant_id, qty AS quantity, CAST(unit_price_jpy AS {_MONEY}) AS unit_price,
+       CAST(NULL AS DECIMAL(5,2)) AS vat_rate, CAST(total_price_jpy AS {_MONEY}) AS total_price, 'JPY' AS currency,
+       {parse_time_sql('created')} AS created_at, _region, _source
+FROM asia_order_items"""
+
+CONFORMED_PAYMENTS_SQL = f"""
+SELECT payment_id, order_id, method AS payment_method, status AS payment_status,
+       CAST(amount_jpy AS {_MONEY}) AS payment_amount, 'JPY' AS currency,
+       {parse_time_sql('payment_time')} AS payment_timestamp, transaction_ref AS transaction_id,
+       gateway_resp AS gateway_response, CAST(NULL AS BOOLEAN) AS psd2_compliant,
+       {parse_time_sql('created')} AS created_at, _region, _source
+FROM asia_payments"""
+
+CONFORMED_SHIPMENTS_SQL = f"""
+SELECT shipment_id, order_id, tracking_no AS tracking_number, carrier, method AS shipping_method,
+       {parse_time_sql('shipped_time')} AS shipped_timestamp, {parse_time_sql('est_delivery')} AS estimated_delivery_date,
+       {parse_time_sql('actual_delivery')} AS actual_delivery_timestamp, status AS shipment_status,
+       {parse_time_sql('created')} AS created_at, {parse_time_sql('updated')} AS updated_at, _region, _source
+FROM asia_shipments"""
+
+CONFORMED_CAMPAIGNS_SQL = f"""
+SELECT campaign_id, name AS campaign_name, type AS campaign_type, channel,
+       {parse_time_sql('start_dt')} AS start_date, {parse_time_sql('end_dt')} AS end_date,
+       CAST(budget_jpy AS {_MONEY}) AS budget, 'JPY' AS currency, target AS target_audience,
+       status AS campaign_status, CAST(NULL AS BOOLEAN) AS is_gdpr_compliant, {parse_time_sql('created')} AS created_at,
+       _region, _source
+FROM asia_campaigns"""
+
+CONFORMED_VARIANTS_SQL = f"""
+SELECT variant_id, product_id, sku AS product_sku, variant_name, variant_type, variant_value,
+       CAST(price_diff_jpy AS {_MONEY}) AS price_diff, 'JPY' AS currency,
+       CASE WHEN lower(status) = 'active' THEN true WHEN lower(status) IN ('inactive', 'discontinued') THEN false END
+         AS is_active,
+       {parse_time_sql('created')} AS created_at, _region, _source
+FROM asia_variants"""
+
+_TITLE = ("array_to_string(list_transform(string_split(trim({x}), ' '), "
+          "lambda w: upper(substr(w, 1, 1)) || lower(substr(w, 2))), ' ')")
+
+CONFORMED_PRODUCTS_SQL = f"""
+SELECT product_id, trim(item_code) AS product_sku, {_TITLE.format(x='name')} AS product_name,
+       description AS product_description, cat_id AS category_id, CAST(price_jpy AS {_MONEY}) AS price,
+       CAST(cost_jpy AS {_MONEY}) AS cost, 'JPY' AS currency, CAST(NULL AS DECIMAL(5,2)) AS vat_rate,
+       CAST(weight_g / 1000 AS DECIMAL(14,4)) AS weight_kg,
+       try_cast(nullif(regexp_extract(size_info, '([0-9.]+)mm', 1), '') AS DOUBLE) / 10 AS length_cm,
+       try_cast(nullif(regexp_extract(size_info, 'x\\s*([0-9.]+)mm', 1), '') AS DOUBLE) / 10 AS width_cm,
+       try_cast(nullif(regexp_extract(size_info, 'x\\s*[0-9.]+mm\\s*x\\s*([0-9.]+)mm', 1), '') AS DOUBLE) / 10 AS height_cm,
+       CAST(NULL AS VARCHAR) AS energy_rating, coalesce(lower(active_status) = 'active', false) AS is_active,
+       {parse_time_sql('create_date')} AS created_at, CAST(NULL AS TIMESTAMP) AS updated_at, _region, _source
+FROM asia_products"""
+
+TITLE_CASE_NAMES_SQL = f"""
+SELECT cust_id, load_date, {_TITLE.format(x='fname')} AS first_name, {_TITLE.format(x='lname')} AS last_name
+FROM asia_customers"""
+
+_STRIP = "regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+
+EMAIL_DIGESTS_SQL = f"""
+SELECT customer_id, load_date, email_hash,
+       CASE WHEN regexp_full_match({_STRIP.format(x='email_hash')}, '[0-9A-Fa-f]{{64}}') THEN {_STRIP.format(x='email_hash')}
+            WHEN regexp_full_match({_STRIP.format(x='email_hash')}, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{{2,}}')
+            THEN sha256({_STRIP.format(x='email_hash')}) END AS email
+FROM eu_customers"""
+
+MASKED_NAMES_SQL = f"""
+SELECT customer_id, load_date,
+       CASE WHEN {_STRIP.format(x='first_name_masked')} <> ''
+            THEN upper(substr({_STRIP.format(x='first_name_masked')}, 1, 1)) || '***' END AS first_name,
+       CASE WHEN {_STRIP.format(x='last_name_masked')} <> ''
+            THEN upper(substr({_STRIP.format(x='last_name_masked')}, 1, 1)) || '***' END AS last_name
+FROM eu_customers"""
+
+_PHONE = "replace(replace({s}, ' ', ''), '.', '')".format(s=_STRIP.format(x="phone_masked"))
+
+MASKED_PHONES_SQL = f"""
+SELECT customer_id, load_date, phone_masked,
+       CASE WHEN phone_masked IS NULL OR phone_masked = '' THEN NULL
+            WHEN regexp_full_match({_PHONE}, '\\+[0-9]{{1,3}}.*?[0-9]{{4}}')
+            THEN regexp_extract({_PHONE}, '^(\\+[0-9]{{1,3}})(.*?)([0-9]{{4}})$', 1) || '-***-***-' || right({_PHONE}, 4)
+            ELSE '+XX-***-***-XXXX' END AS phone
+FROM eu_customers"""
+
+VALID_CUSTOMER_EMAILS_SQL = r"""
+SELECT cust_id, load_date, lower(trim(email)) AS email_clean FROM asia_customers
+WHERE cust_id IS NOT NULL AND regexp_full_match(lower(trim(email)), '[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}')"""
+
+FIRST_ORDER_ROWS_SQL = """
+SELECT order_id, load_date, order_no, status, order_time FROM asia_orders
+ORDER BY order_id, load_date LIMIT 10"""
+
+PII_LEAKS_SQL = f"""
+WITH c AS (
+  SELECT customer_id, load_date,
+         CASE WHEN email_hash IS NOT NULL AND {_STRIP.format(x='email_hash')} <> ''
+                   AND NOT regexp_full_match({_STRIP.format(x='email_hash')}, '[0-9A-Fa-f]{{64}}') THEN 'email_hash' END AS a,
+         CASE WHEN first_name_masked IS NOT NULL AND {_STRIP.format(x='first_name_masked')} <> ''
+                   AND NOT regexp_full_match({_STRIP.format(x='first_name_masked')}, '.\\*\\*\\*') THEN 'first_name_masked' END AS b,
+         CASE WHEN last_name_masked IS NOT NULL AND {_STRIP.format(x='last_name_masked')} <> ''
+                   AND NOT regexp_full_match({_STRIP.format(x='last_name_masked')}, '.\\*\\*\\*') THEN 'last_name_masked' END AS d,
+         CASE WHEN phone_masked IS NOT NULL AND {_STRIP.format(x='phone_masked')} <> ''
+                   AND NOT regexp_full_match({_STRIP.format(x='phone_masked')},
+                                             '\\+[0-9]{{1,3}}-\\*\\*\\*-\\*\\*\\*-[0-9]{{4}}|\\+XX-\\*\\*\\*-\\*\\*\\*-XXXX')
+              THEN 'phone_masked' END AS e
+  FROM eu_customers),
+f AS (SELECT customer_id, load_date, unnest([a, b, d, e]) AS column_name FROM c)
+SELECT customer_id, load_date, column_name, count(*) AS rows FROM f WHERE column_name IS NOT NULL GROUP BY ALL"""
+
+CAMPAIGN_RESULTS_SQL = f"""
+WITH {_CURRENT_ORDERS}, {_RATES},
+keyed AS (SELECT *, CASE currency WHEN 'JPY' THEN 'JPYUSD' WHEN 'EUR' THEN 'EURUSD' END AS sym FROM cur WHERE _region = 'asia'),
+conv AS (SELECT k.*, CASE WHEN k.order_timestamp IS NULL THEN NULL ELSE r.price END AS fx_rate
+         FROM keyed k ASOF LEFT JOIN rates r ON k.sym = r.symbol AND k.order_timestamp >= r.fetched_at),
+per AS (SELECT campaign_id, count(*) AS orders,
+               sum(CAST(round(total_amount * fx_rate, 2) AS DECIMAL(14,2))) AS rev,
+               sum(CAST(round(discount_amount * fx_rate, 2) AS DECIMAL(14,2))) AS disc
+        FROM conv WHERE campaign_id IS NOT NULL GROUP BY campaign_id),
+camp AS (SELECT campaign_id, name AS campaign_name, _region, {parse_time_sql('start_dt')} AS start_date,
+                CAST(budget_jpy AS {_MONEY}) AS budget, 'JPYUSD' AS sym FROM asia_campaigns),
+cb AS (SELECT c.*, CASE WHEN c.start_date IS NULL THEN NULL ELSE r.price END AS rate
+       FROM camp c ASOF LEFT JOIN rates r ON c.sym = r.symbol AND c.start_date >= r.fetched_at),
+out AS (
+  SELECT cb._region, cb.campaign_id, cb.campaign_name, coalesce(p.orders, 0) AS orders,
+         CAST(coalesce(p.rev, 0) AS DECIMAL(20,2)) AS revenue_usd, CAST(coalesce(p.disc, 0) AS DECIMAL(20,2)) AS discount_usd,
+         CAST(round(cb.budget * cb.rate, 2) AS DECIMAL(14,2)) AS budget_usd
+  FROM cb LEFT JOIN per p USING (campaign_id))
+SELECT *, CASE WHEN budget_usd IS NULL OR budget_usd = 0 THEN NULL ELSE CAST(revenue_usd AS DOUBLE) / CAST(budget_usd AS DOUBLE) END AS roi
+FROM out"""
+
+CATEGORY_MONTHLY_SALES_SQL = f"""
+WITH {_CURRENT_ORDERS},
+lines AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY load_date DESC) AS rn FROM asia_order_items) WHERE rn = 1),
+v AS (SELECT DISTINCT ON (variant_id) variant_id, product_id FROM asia_variants ORDER BY variant_id, load_date DESC),
+p AS (SELECT DISTINCT ON (product_id) product_id, cat_id FROM asia_products ORDER BY product_id, load_date DESC)
+SELECT p.cat_id AS category_id, CAST(date_trunc('month', o.order_timestamp) AS DATE) AS month,
+       count(DISTINCT l.order_id) AS orders, CAST(sum(l.qty) AS BIGINT) AS units,
+       CAST(sum(l.qty * l.unit_price_jpy) AS DECIMAL(20,0)) AS revenue
+FROM lines l JOIN cur o ON o._region = 'asia' AND o.order_id = l.order_id AND o.order_timestamp IS NOT NULL
+LEFT JOIN v ON v.variant_id = l.variant_id LEFT JOIN p ON p.product_id = v.product_id
+GROUP BY ALL"""
+
+CARRIER_MONTHLY_DELIVERY_SQL = f"""
+WITH s AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY load_date DESC) AS rn FROM asia_shipments) WHERE rn = 1),
+c AS (SELECT lower(trim(carrier)) AS carrier, {parse_time_sql('shipped_time')} AS shipped,
+             {parse_time_sql('est_delivery')} AS est, {parse_time_sql('actual_delivery')} AS actual FROM s)
+SELECT carrier, CAST(date_trunc('month', shipped) AS DATE) AS month, count(*) AS shipments,
+       count(actual) AS delivered,
+       count(*) FILTER (WHERE actual IS NOT NULL AND CAST(actual AS DATE) <= CAST(est AS DATE)) AS on_time,
+       avg(epoch_us(actual) - epoch_us(shipped)) / 3600000000.0 AS avg_delivery_hours
+FROM c GROUP BY ALL"""
+
+LINE_FACTS_SQL = f"""
+WITH {_CURRENT_ORDERS}, {_RATES},
+lines AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY load_date DESC) AS rn FROM asia_order_items) WHERE rn = 1),
+j AS (
+  SELECT l.*, o.order_timestamp AS order_at, 'JPYUSD' AS sym,
+         EXISTS (SELECT 1 FROM asia_variants v WHERE v.variant_id = l.variant_id) AS known
+  FROM lines l LEFT JOIN cur o ON o._region = 'asia' AND o.order_id = l.order_id),
+c AS (SELECT j.*, CASE WHEN j.order_at IS NULL THEN NULL ELSE r.price END AS rate
+      FROM j ASOF LEFT JOIN rates r ON j.sym = r.symbol AND j.order_at >= r.fetched_at)
+SELECT _region, order_item_id, order_id, variant_id,
+       CASE WHEN known THEN variant_id ELSE -1 END AS product_key,
+       coalesce(CAST(year(order_at) * 10000 + month(order_at) * 100 + day(order_at) AS INTEGER), -1) AS date_key,
+       qty AS quantity, CAST(unit_price_jpy AS {_MONEY}) AS unit_price,
+       CAST(qty * CAST(unit_price_jpy AS {_MONEY}) AS DECIMAL(18,2)) AS line_amount,
+       CAST(round(CAST(qty * CAST(unit_price_jpy AS {_MONEY}) AS DECIMAL(18,2)) * rate, 2) AS DECIMAL(18,2)) AS line_amount_usd
+FROM c"""
+
+PROCESSED_TIME_REPLAY_SQL = f"""
+WITH o AS (
+  SELECT order_id, status AS order_status, {parse_time_sql('order_time')} AS order_timestamp,
+         CAST(total_jpy AS {_MONEY}) AS total_amount, {parse_time_sql('processed_date')} AS cursor_at, load_date
+  FROM asia_orders),
+t AS (SELECT * FROM o WHERE cursor_at IS NOT NULL),
+b AS (SELECT load_date, max(cursor_at) AS m FROM t GROUP BY load_date),
+cur AS (SELECT load_date, max(m) OVER (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS c FROM b),
+loaded AS (SELECT t.* FROM t JOIN cur USING (load_date) WHERE cur.c IS NULL OR t.cursor_at > cur.c)
+SELECT order_id, order_status, order_timestamp, total_amount, cursor_at, load_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY cursor_at DESC, load_date DESC, order_status DESC NULLS LAST,
+         total_amount DESC NULLS LAST) AS rn FROM loaded) WHERE rn = 1"""
+
+VARIANT_PAIRS_SQL = """
+WITH l AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY load_date DESC) AS rn FROM asia_order_items) WHERE rn = 1),
+b AS (SELECT DISTINCT order_id, variant_id FROM l WHERE variant_id IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS n FROM l),
+h AS (SELECT variant_id, count(*) AS baskets FROM b GROUP BY variant_id),
+p AS (SELECT x.variant_id AS variant_a, y.variant_id AS variant_b, count(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.variant_id < y.variant_id GROUP BY ALL HAVING count(*) >= 5)
+SELECT variant_a, variant_b, orders, orders / n.n AS support, orders / ha.baskets AS confidence,
+       (orders / n.n) / ((ha.baskets / n.n) * (hb.baskets / n.n)) AS lift
+FROM p, n, h ha, h hb WHERE ha.variant_id = p.variant_a AND hb.variant_id = p.variant_b"""
+
+EU_CUSTOMER_PERIODS_SQL = f"""
+WITH c AS (
+  SELECT customer_id, load_date,
+         CASE WHEN regexp_full_match({_STRIP.format(x='email_hash')}, '[0-9A-Fa-f]{{64}}') THEN {_STRIP.format(x='email_hash')}
+              WHEN regexp_full_match({_STRIP.format(x='email_hash')}, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{{2,}}')
+              THEN sha256({_STRIP.format(x='email_hash')}) END AS email,
+         CASE WHEN {_STRIP.format(x='first_name_masked')} <> ''
+              THEN upper(substr({_STRIP.format(x='first_name_masked')}, 1, 1)) || '***' END AS first_name,
+         CASE WHEN {_STRIP.format(x='last_name_masked')} <> ''
+              THEN upper(substr({_STRIP.format(x='last_name_masked')}, 1, 1)) || '***' END AS last_name,
+         CASE WHEN phone_masked IS NULL OR phone_masked = '' THEN NULL
+              WHEN regexp_full_match({_PHONE}, '\\+[0-9]{{1,3}}.*?[0-9]{{4}}')
+              THEN regexp_extract({_PHONE}, '^(\\+[0-9]{{1,3}})(.*?)([0-9]{{4}})$', 1) || '-***-***-' || right({_PHONE}, 4)
+              ELSE '+XX-***-***-XXXX' END AS phone,
+         country_code,
+         CASE WHEN status_code = 1 THEN true WHEN status_code IN (0, 2, 3) THEN false END AS is_active,
+         customer_tier AS customer_segment
+  FROM eu_customers),
+v AS (SELECT DISTINCT ON (customer_id, load_date) * FROM c
+      ORDER BY customer_id, load_date, email DESC NULLS LAST, first_name DESC NULLS LAST),
+w AS (SELECT *, lag(struct_pack(email, first_name, last_name, phone, country_code, is_active, customer_segment))
+                  OVER (PARTITION BY customer_id ORDER BY load_date) AS prev,
+             row_number() OVER (PARTITION BY customer_id ORDER BY load_date) AS n FROM v),
+s AS (SELECT * FROM w WHERE n = 1 OR prev IS DISTINCT FROM
+        struct_pack(email, first_name, last_name, phone, country_code, is_active, customer_segment))
+SELECT customer_id, load_date AS valid_from,
+       lead(load_date) OVER (PARTITION BY customer_id ORDER BY load_date) AS valid_to,
+       lead(load_date) OVER (PARTITION BY customer_id ORDER BY load_date) IS NULL AS is_current,
+       email, first_name, last_name, phone, country_code, is_active, customer_segment
+FROM s"""
+
+ORDER_CHANGE_HIGH_WATER_SQL = f"""
+SELECT 'asia' AS _region, 'orders' AS entity, max(t) AS high_water, count(*) FILTER (WHERE t IS NULL) AS null_time_rows,
+       max(t) IS NOT NULL AS has_new_data
+FROM (SELECT {parse_time_sql('processed_date')} AS t FROM asia_orders)
+UNION ALL
+SELECT 'eu', 'orders', max(CAST(updated_at AS TIMESTAMP)), count(*) FILTER (WHERE updated_at IS NULL),
+       max(updated_at) IS NOT NULL FROM eu_orders
+UNION ALL
+SELECT 'us', 'orders', max(CAST(updated_at AS TIMESTAMP)), count(*) FILTER (WHERE updated_at IS NULL),
+       max(updated_at) IS NOT NULL FROM us_orders"""

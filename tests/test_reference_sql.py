@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duckdb_over
-from confluo.plans import cleaning, conforming, customers, fx, quality, reference_sql as ref, sales, star
+from confluo.plans import cleaning, conforming, customers, fx, loading, quality, reference_sql as ref, sales, star
 
 CASES = [
     ("combine_regions", conforming.combine_regions_orders, ref.COMBINED_ORDERS_SQL,
@@ -32,6 +32,29 @@ CASES = [
     ("duplicate_landings_report", quality.duplicate_landings_report, ref.REPEATED_LANDINGS_SQL, None),
     ("check_constraints", quality.check_constraints, ref.CONSTRAINT_VIOLATIONS_SQL, None),
     ("dim_date", star.dim_date, ref.CALENDAR_DAYS_SQL, None),
+    ("conform_orders", conforming.conform_orders, ref.CONFORMED_ORDERS_SQL, None),
+    ("combine_regions_full", conforming.combine_regions_orders, ref.CURRENT_ORDERS_FULL_SQL, None),
+    ("conform_order_items", conforming.conform_order_items, ref.CONFORMED_ORDER_LINES_SQL, None),
+    ("conform_payments", conforming.conform_payments, ref.CONFORMED_PAYMENTS_SQL, None),
+    ("conform_shipments", conforming.conform_shipments, ref.CONFORMED_SHIPMENTS_SQL, None),
+    ("conform_marketing_campaigns", conforming.conform_marketing_campaigns, ref.CONFORMED_CAMPAIGNS_SQL, None),
+    ("conform_product_variants", conforming.conform_product_variants, ref.CONFORMED_VARIANTS_SQL, None),
+    ("conform_products", conforming.conform_products, ref.CONFORMED_PRODUCTS_SQL, None),
+    ("normalize_names", cleaning.normalize_names_report, ref.TITLE_CASE_NAMES_SQL, None),
+    ("hash_emails", cleaning.hash_emails_report, ref.EMAIL_DIGESTS_SQL, None),
+    ("mask_names", cleaning.mask_names_report, ref.MASKED_NAMES_SQL, None),
+    ("mask_phones", cleaning.mask_phones_report, ref.MASKED_PHONES_SQL, None),
+    ("filter_valid_customers", cleaning.filter_valid_customers_report, ref.VALID_CUSTOMER_EMAILS_SQL, None),
+    ("preview", cleaning.preview, ref.FIRST_ORDER_ROWS_SQL, None),
+    ("pii_leak_scan", quality.pii_leak_scan, ref.PII_LEAKS_SQL, None),
+    ("campaign_performance", sales.campaign_performance, ref.CAMPAIGN_RESULTS_SQL, None),
+    ("category_sales_by_month", sales.category_sales_by_month, ref.CATEGORY_MONTHLY_SALES_SQL, None),
+    ("delivery_performance", sales.delivery_performance, ref.CARRIER_MONTHLY_DELIVERY_SQL, None),
+    ("fact_order_lines", star.fact_order_lines, ref.LINE_FACTS_SQL, None),
+    ("incremental_load", loading.incremental_load, ref.PROCESSED_TIME_REPLAY_SQL, None),
+    ("basket_pairs", sales.basket_pairs, ref.VARIANT_PAIRS_SQL, None),
+    ("customer_scd2_history", customers.customer_scd2_history, ref.EU_CUSTOMER_PERIODS_SQL, None),
+    ("freshness_check", quality.freshness_check, ref.ORDER_CHANGE_HIGH_WATER_SQL, None),
 ]
 
 
