@@ -590,3 +590,77 @@ SELECT 'eu', 'orders', max(CAST(updated_at AS TIMESTAMP)), count(*) FILTER (WHER
 UNION ALL
 SELECT 'us', 'orders', max(CAST(updated_at AS TIMESTAMP)), count(*) FILTER (WHERE updated_at IS NULL),
        max(updated_at) IS NOT NULL FROM us_orders"""
+
+_EU_MASKED = f"""
+CASE WHEN regexp_full_match({_STRIP.format(x='email_hash')}, '[0-9A-Fa-f]{{64}}') THEN {_STRIP.format(x='email_hash')}
+     WHEN regexp_full_match({_STRIP.format(x='email_hash')}, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{{2,}}')
+     THEN sha256({_STRIP.format(x='email_hash')}) END AS email,
+CASE WHEN {_STRIP.format(x='first_name_masked')} <> ''
+     THEN upper(substr({_STRIP.format(x='first_name_masked')}, 1, 1)) || '***' END AS first_name,
+CASE WHEN {_STRIP.format(x='last_name_masked')} <> ''
+     THEN upper(substr({_STRIP.format(x='last_name_masked')}, 1, 1)) || '***' END AS last_name,
+CASE WHEN phone_masked IS NULL OR phone_masked = '' THEN NULL
+     WHEN regexp_full_match({_PHONE}, '\\+[0-9]{{1,3}}.*?[0-9]{{4}}')
+     THEN regexp_extract({_PHONE}, '^(\\+[0-9]{{1,3}})(.*?)([0-9]{{4}})$', 1) || '-***-***-' || right({_PHONE}, 4)
+     ELSE '+XX-***-***-XXXX' END AS phone"""
+
+RETENTION_PURGE_SQL = f"""
+WITH c AS (SELECT customer_id, load_date, {_EU_MASKED}, CAST(data_retention_until AS TIMESTAMP) AS data_retention_until
+           FROM eu_customers),
+cur AS (SELECT DISTINCT ON (customer_id) * FROM c
+        ORDER BY customer_id, load_date DESC, email DESC NULLS LAST, first_name DESC NULLS LAST),
+p AS (SELECT *, coalesce(data_retention_until < TIMESTAMP '2025-01-01', false) AS purged FROM cur)
+SELECT customer_id, CASE WHEN purged THEN NULL ELSE email END AS email,
+       CASE WHEN purged THEN NULL ELSE first_name END AS first_name,
+       CASE WHEN purged THEN NULL ELSE last_name END AS last_name,
+       CASE WHEN purged THEN NULL ELSE phone END AS phone, data_retention_until, purged
+FROM p"""
+
+VARIANT_DIMENSION_SQL = f"""
+WITH p AS (
+  SELECT product_id, trim(item_code) AS product_sku, {_TITLE.format(x='name')} AS product_name, cat_id AS category_id,
+         CAST(price_jpy AS {_MONEY}) AS price, CAST(weight_g / 1000 AS DECIMAL(14,4)) AS weight_kg FROM asia_products)
+SELECT v.variant_id AS product_key, v._region, v.variant_id, v.product_id, v.sku AS variant_sku, p.product_sku,
+       p.product_name, v.variant_name, p.category_id,
+       CAST(p.price + CAST(v.price_diff_jpy AS {_MONEY}) AS DECIMAL(15,2)) AS list_price, 'JPY' AS currency,
+       CASE WHEN lower(v.status) = 'active' THEN true WHEN lower(v.status) IN ('inactive', 'discontinued') THEN false END
+         AS is_active,
+       p.weight_kg
+FROM asia_variants v LEFT JOIN p USING (product_id)
+UNION ALL
+SELECT -1, 'unknown', -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL"""
+
+CAMPAIGN_DIMENSION_SQL = f"""
+WITH {_RATES},
+c AS (SELECT campaign_id, _region, name AS campaign_name, type AS campaign_type, channel,
+             {parse_time_sql('start_dt')} AS start_date, {parse_time_sql('end_dt')} AS end_date,
+             CAST(budget_jpy AS {_MONEY}) AS budget, 'JPY' AS currency, 'JPYUSD' AS sym FROM asia_campaigns),
+r AS (SELECT c.*, CASE WHEN c.start_date IS NULL THEN NULL ELSE x.price END AS rate
+      FROM c ASOF LEFT JOIN rates x ON c.sym = x.symbol AND c.start_date >= x.fetched_at)
+SELECT campaign_id AS campaign_key, _region, campaign_id, campaign_name, campaign_type, channel, start_date, end_date,
+       budget, currency, CAST(round(budget * rate, 2) AS DECIMAL(14,2)) AS budget_usd FROM r
+UNION ALL
+SELECT -1, 'unknown', -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL"""
+
+ORDER_FACTS_SQL = f"""
+WITH {_CURRENT_ORDERS}, {_RATES},
+known_customers AS (SELECT DISTINCT 'asia' AS _region, cust_id AS customer_id FROM asia_customers
+                    UNION SELECT DISTINCT 'eu', customer_id FROM eu_customers),
+keyed AS (SELECT *, CASE currency WHEN 'JPY' THEN 'JPYUSD' WHEN 'EUR' THEN 'EURUSD' END AS sym FROM cur),
+conv AS (
+  SELECT k.*, CASE WHEN k.currency = 'USD' THEN CAST(1 AS DECIMAL(18,8))
+                   WHEN k.order_timestamp IS NULL THEN NULL ELSE r.price END AS fx_rate
+  FROM keyed k ASOF LEFT JOIN rates r ON k.sym = r.symbol AND k.order_timestamp >= r.fetched_at)
+SELECT o._region, o.order_id, o.customer_id,
+       CASE WHEN kc.customer_id IS NULL THEN -1
+            ELSE (CASE o._region WHEN 'asia' THEN 0 WHEN 'eu' THEN 1 ELSE 2 END) * 1099511627776 + o.customer_id END
+         AS customer_key,
+       o.campaign_id,
+       CASE WHEN o._region = 'asia' AND o.campaign_id IN (SELECT campaign_id FROM asia_campaigns) THEN o.campaign_id
+            ELSE -1 END AS campaign_key,
+       coalesce(CAST(year(o.order_timestamp) * 10000 + month(o.order_timestamp) * 100 + day(o.order_timestamp)
+                     AS INTEGER), -1) AS date_key,
+       o.order_status, o.currency, o.total_amount, o.discount_amount,
+       CAST(round(o.total_amount * o.fx_rate, 2) AS DECIMAL(14,2)) AS total_amount_usd,
+       CAST(round(o.discount_amount * o.fx_rate, 2) AS DECIMAL(14,2)) AS discount_amount_usd
+FROM conv o LEFT JOIN known_customers kc ON kc._region = o._region AND kc.customer_id = o.customer_id"""

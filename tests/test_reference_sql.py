@@ -55,6 +55,10 @@ CASES = [
     ("basket_pairs", sales.basket_pairs, ref.VARIANT_PAIRS_SQL, None),
     ("customer_scd2_history", customers.customer_scd2_history, ref.EU_CUSTOMER_PERIODS_SQL, None),
     ("freshness_check", quality.freshness_check, ref.ORDER_CHANGE_HIGH_WATER_SQL, None),
+    ("gdpr_retention_purge", customers.gdpr_retention_purge, ref.RETENTION_PURGE_SQL, None),
+    ("dim_product", star.dim_product, ref.VARIANT_DIMENSION_SQL, None),
+    ("dim_campaign", star.dim_campaign, ref.CAMPAIGN_DIMENSION_SQL, None),
+    ("fact_orders", star.fact_orders, ref.ORDER_FACTS_SQL, None),
 ]
 
 
