@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from confluo.functions.common import typed_null
 from confluo.functions.text import normalize_emails
-from confluo.operators.entities import ENTITIES, REGION_CURRENCY, Entity
+from confluo.operators.entities import ENTITIES, REGION_CURRENCY, Entity, Rule
 
 SOURCE_NAME = "postgres"
 
@@ -49,7 +49,7 @@ def _column_for(spec: Entity, region: str, name: str, rules: dict, present: set[
             return F.lit(None)
         if isinstance(rule, str):
             return F.col(rule)
-        return rule()
+        return rule.build()
     if name == "currency" and spec.has_money:
         return F.lit(REGION_CURRENCY[region])
     if name in present:
@@ -61,26 +61,46 @@ def _column_for(spec: Entity, region: str, name: str, rules: dict, present: set[
     return F.lit(None)
 
 
-def conform_columns(df: DataFrame, entity: str | Entity, region: str) -> list[Column]:
-    """The canonical column expressions of ``entity`` for ``region``'s raw ``df``."""
+def conform_columns(df: DataFrame, entity: str | Entity, region: str, only=None) -> list[Column]:
+    """The canonical column expressions of ``entity`` for ``region``'s raw ``df``.
+
+    ``only`` restricts them to the named canonical columns, in schema order.
+    """
     spec = entity_spec(entity)
     if region not in spec.regions:
         raise UnknownRegionError(f"{spec.name} has no column map for region {region!r}")
     rules = spec.regions[region]
     present = set(df.columns)
+    wanted = None if only is None else set(only)
     return [
         _column_for(spec, region, name, rules, present).cast(dtype).alias(name)
         for name, dtype in spec.columns
+        if wanted is None or name in wanted
     ]
 
 
-def conform(df: DataFrame, entity: str | Entity, region: str, *, keep=()) -> DataFrame:
+def source_columns(entity: str | Entity, region: str, names, present) -> list[str]:
+    """Raw columns of ``region`` that the canonical columns ``names`` are computed from."""
+    spec = entity_spec(entity)
+    rules = spec.regions[region]
+    out = []
+    for name in names:
+        rule = rules.get(name, name)
+        if isinstance(rule, Rule):
+            out.extend(rule.sources)
+        elif isinstance(rule, str):
+            out.append(rule)
+    return [c for c in dict.fromkeys(out) if c in present]
+
+
+def conform(df: DataFrame, entity: str | Entity, region: str, *, keep=(), only=None) -> DataFrame:
     """Project a raw regional table onto the canonical schema of ``entity``.
 
     ``keep`` names raw columns (such as ``load_date``) carried along after
-    the canonical ones, for version handling downstream.
+    the canonical ones, for version handling downstream; ``only`` limits the
+    output to some canonical columns.
     """
-    cols = conform_columns(df, entity, region)
+    cols = conform_columns(df, entity, region, only)
     return df.select(*cols, *[F.col(k) for k in keep])
 
 

@@ -41,7 +41,16 @@ REGION_CURRENCY = {"asia": "JPY", "eu": "EUR", "us": "USD"}
 MONEY = "decimal(14,2)"
 LINEAGE = [("_region", "string"), ("_source", "string")]
 
-ColumnRule = Callable[[], Column]
+
+@dataclass(frozen=True)
+class Rule:
+    """How one canonical column is computed from named raw columns."""
+
+    sources: tuple[str, ...]
+    build: Callable[[], Column]
+
+
+ColumnRule = Rule | str | None
 
 
 @dataclass(frozen=True)
@@ -62,25 +71,22 @@ class Entity:
         return "currency" in self.column_names
 
 
-def _p(name: str) -> ColumnRule:
+def _p(name: str) -> Rule:
     """A text time parsed by the mixed-format rule."""
-    return lambda: parse_timestamps(F.col(name))
-
-
-def _f(fn, name: str, **kw) -> ColumnRule:
-    return lambda: fn(F.col(name), **kw)
+    return Rule((name,), lambda: parse_timestamps(F.col(name)))
 
 
-def _c(name: str) -> ColumnRule:
-    return lambda: F.col(name)
+def _f(fn, name: str, **kw) -> Rule:
+    """A cleaning rule applied to one raw column."""
+    return Rule((name,), lambda: fn(F.col(name), **kw))
 
 
-def _mm(i: int) -> ColumnRule:
-    return lambda: dimensions_from_mm(F.col("size_info"))[i]
+def _mm(i: int) -> Rule:
+    return Rule(("size_info",), lambda: dimensions_from_mm(F.col("size_info"))[i])
 
 
-def _inch(i: int) -> ColumnRule:
-    return lambda: dimensions_from_inches(F.col("dimensions_inches"))[i]
+def _inch(i: int) -> Rule:
+    return Rule(("dimensions_inches",), lambda: dimensions_from_inches(F.col("dimensions_inches"))[i])
 
 
 CATEGORIES = Entity(
@@ -109,19 +115,19 @@ PRODUCTS = Entity(
      ("energy_rating", "string"), ("is_active", "boolean"), ("created_at", "timestamp"),
      ("updated_at", "timestamp")] + LINEAGE,
     {
-        "asia": {"product_sku": lambda: F.trim(F.col("item_code")),
+        "asia": {"product_sku": Rule(("item_code",), lambda: F.trim(F.col("item_code"))),
                  "product_name": _f(normalize_names, "name"), "product_description": "description",
                  "category_id": "cat_id", "price": "price_jpy", "cost": "cost_jpy",
-                 "weight_kg": lambda: weight_to_kg(F.col("weight_g"), "g"),
+                 "weight_kg": Rule(("weight_g",), lambda: weight_to_kg(F.col("weight_g"), "g")),
                  "length_cm": _mm(0), "width_cm": _mm(1), "height_cm": _mm(2),
-                 "is_active": lambda: status_word_flag(F.col("active_status"), strict_default=True),
+                 "is_active": _f(status_word_flag, "active_status", strict_default=True),
                  "created_at": _p("create_date"), "vat_rate": None, "energy_rating": None,
                  "updated_at": None},
         "eu": {"product_name": _f(normalize_names, "product_name"), "price": "base_price_eur",
                "cost": "cost_price_eur", "is_active": _f(int_flag, "is_active")},
         "us": {"product_sku": "product_code", "product_name": _f(normalize_names, "product_name"),
                "price": "base_price_usd", "cost": "cost_price_usd",
-               "weight_kg": lambda: weight_to_kg(F.col("weight_lbs"), "lb"),
+               "weight_kg": Rule(("weight_lbs",), lambda: weight_to_kg(F.col("weight_lbs"), "lb")),
                "length_cm": _inch(0), "width_cm": _inch(1), "height_cm": _inch(2)},
     },
 )

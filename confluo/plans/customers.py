@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from confluo.functions.text import normalize_emails
 from confluo.operators.conform import combine_regions
-from confluo.operators.entities import CUSTOMERS
 from confluo.operators.graph import connected_components, star_edges
 from confluo.operators.versions import change_history, distinct_versions, latest_per_key, scd2_periods, upsert
-from confluo.plans.inputs import conformed, raw
+from confluo.plans.inputs import conformed, current_rows, raw
 from confluo.session import checkpoint_root, run_folder
 from confluo.sources.tables import read_table, write_table
 
@@ -110,8 +109,7 @@ def purge_customer_table(spark: SparkSession, table: str, purge_log: str, as_of:
 def gdpr_retention_purge(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
     """Current eu customers with personal data erased where retention has passed."""
     checkpoint_root(spark)
-    rows = conformed(spark, root, "eu", "customers", keep=("load_date",))
-    current = latest_per_key(rows, "customer_id").drop("load_date").select(*CUSTOMERS.column_names)
+    current = current_rows(spark, root, "eu", "customers", "customer_id")
     folder = run_folder(spark, "gdpr-purge")
     write_table(current, f"{folder}/customers")
     result = purge_customer_table(spark, f"{folder}/customers", f"{folder}/purged_ids", as_of)

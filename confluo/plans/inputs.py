@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from confluo.operators.conform import combine_regions, conform
+from confluo.operators.conform import combine_regions, conform, source_columns
 from confluo.operators.currency import convert_currency
-from confluo.operators.entities import ORDERS, RAW_TABLE_NAMES
+from confluo.operators.entities import ENTITIES, RAW_TABLE_NAMES
 from confluo.operators.versions import latest_per_key
 from confluo.session import use_utc
 from confluo.sources.fx import rate_history
@@ -35,11 +35,6 @@ def conformed_orders(spark: SparkSession, root: str, *, keep=()) -> DataFrame:
     return combine_regions([conformed(spark, root, r, "orders", keep=keep) for r in ORDER_REGIONS])
 
 
-def current(df: DataFrame, key: str) -> DataFrame:
-    """The latest version per ``(_region, key)`` of a conformed frame carrying ``load_date``."""
-    return latest_per_key(df, ["_region", key]).drop("load_date")
-
-
 def _needed(df: DataFrame, keys: list[str], columns) -> DataFrame:
     """Only the key, version and requested columns, so that scans and shuffles carry nothing else."""
     if columns is None:
@@ -48,23 +43,39 @@ def _needed(df: DataFrame, keys: list[str], columns) -> DataFrame:
     return df.select(*wanted)
 
 
+def current_conformed(raw_rows: DataFrame, entity: str, region: str, columns=None) -> DataFrame:
+    """Current version per key of a raw regional table, conformed.
+
+    The version is chosen on the raw rows (over only the raw columns the
+    requested canonical columns come from) and only the chosen rows are
+    conformed, so cleaning runs once per key, after the shuffle, in parallel.
+    """
+    spec = ENTITIES[entity]
+    names = spec.column_names if columns is None else list(dict.fromkeys([spec.key, *columns]))
+    raw_key = source_columns(spec, region, [spec.key], raw_rows.columns)[0]
+    needed = source_columns(spec, region, names, raw_rows.columns)
+    keep = list(dict.fromkeys([raw_key, *needed, "load_date"]))
+    latest = latest_per_key(raw_rows.select(*keep), raw_key)
+    if columns is None:
+        return conform(latest, spec, region)
+    out = conform(latest, spec, region, only=[*names, "_region"])
+    return out.select(*dict.fromkeys([*names, "_region"]))
+
+
 def current_orders(spark: SparkSession, root: str, regions=ORDER_REGIONS, columns=None) -> DataFrame:
     """One row per ``(_region, order_id)``: the version from the greatest ``load_date``.
 
     ``columns`` limits the output (besides ``_region`` and ``order_id``) to
-    what the caller needs; the versions are then chosen over those columns
-    only and the scans read only their sources.
+    what the caller needs, and the scans read only their sources.
     """
-    frames = [conformed(spark, root, r, "orders", keep=("load_date",)) for r in regions]
-    df = _needed(combine_regions(frames), ["_region", "order_id"], columns)
-    out = current(df, "order_id")
-    return out.select(*ORDERS.column_names) if columns is None else out
+    frames = [current_conformed(raw(spark, root, RAW_TABLE_NAMES[(r, "orders")]), "orders", r, columns)
+              for r in regions]
+    return combine_regions(frames)
 
 
 def current_rows(spark: SparkSession, root: str, region: str, entity: str, key: str, columns=None) -> DataFrame:
     """Current conformed rows of one regional table."""
-    df = _needed(conformed(spark, root, region, entity, keep=("load_date",)), ["_region", key], columns)
-    return current(df, key)
+    return current_conformed(raw(spark, root, RAW_TABLE_NAMES[(region, entity)]), entity, region, columns)
 
 
 def current_raw(spark: SparkSession, root: str, table: str, key: str, columns=None) -> DataFrame:

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from confluo.operators.currency import to_usd, with_fx_rate
 from confluo.operators.joins import broadcast_if_small
 from confluo.operators.quality import union_all
-from confluo.operators.versions import latest_per_key
-from confluo.plans.customers import conformed_customers
-from confluo.plans.inputs import conformed, current_orders, current_raw, fx_rates
+from confluo.plans.inputs import conformed, current_orders, current_raw, current_rows, fx_rates
 from confluo.session import run_folder
 
 UNKNOWN_KEY = -1
@@ -41,8 +39,7 @@ def _with_unknown(dim: DataFrame, values: dict) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    rows = conformed_customers(spark, root)
-    current = latest_per_key(rows, ["_region", "customer_id"])
+    current = union_all([current_rows(spark, root, r, "customers", "customer_id") for r in ("asia", "eu")])
     dim = current.select(
         surrogate_key(F.col("_region"), F.col("customer_id")).alias("customer_key"),
         "_region", "customer_id", "email", "first_name", "last_name", "gender", "country_code",
@@ -82,7 +79,7 @@ def date_key(ts: Column) -> Column:
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Every UTC day from the first to the last order day, gaps included, plus the unknown day."""
-    orders = current_orders(spark, root)
+    orders = current_orders(spark, root, columns=["order_timestamp"])
     span = orders.agg(F.min(F.to_date("order_timestamp")).alias("a"), F.max(F.to_date("order_timestamp")).alias("b"))
     days = span.where(F.col("a").isNotNull()).select(F.explode(F.sequence("a", "b")).alias("date"))
     dim = days.select(
@@ -102,8 +99,8 @@ def fact_orders(spark: SparkSession, root: str) -> DataFrame:
     """One row per current order of every region with dimension keys, local and USD totals."""
     orders = current_orders(spark, root)
     usd = with_fx_rate(orders, fx_rates(spark, root), at="order_timestamp", rate_col="_rate")
-    customers = _known(latest_per_key(conformed_customers(spark, root).select("_region", "customer_id", "load_date"),
-                                      ["_region", "customer_id"]), ["_region", "customer_id"])
+    ids = union_all([current_rows(spark, root, r, "customers", "customer_id", columns=[]) for r in ("asia", "eu")])
+    customers = _known(ids, ["_region", "customer_id"])
     campaigns = _known(conformed(spark, root, "asia", "marketing_campaigns"), ["_region", "campaign_id"])
     j = (usd.join(customers.withColumnRenamed("_known", "_kc"), ["_region", "customer_id"], "left")
          .join(broadcast_if_small(campaigns.withColumnRenamed("_known", "_kk")), ["_region", "campaign_id"], "left"))
@@ -122,10 +119,10 @@ def fact_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each current asia order line with product and date keys and its amount in yen and USD."""
-    lines = latest_per_key(conformed(spark, root, "asia", "order_items", keep=("load_date",)),
-                           "order_item_id").drop("load_date")
-    orders = current_orders(spark, root, regions=("asia",)).select("order_id", F.col("order_timestamp").alias("_at"))
-    variants = _known(current_raw(spark, root, "asia_variants", "variant_id"), ["variant_id"])
+    lines = current_rows(spark, root, "asia", "order_items", "order_item_id")
+    orders = current_orders(spark, root, regions=("asia",), columns=["order_timestamp"]).select(
+        "order_id", F.col("order_timestamp").alias("_at"))
+    variants = _known(current_raw(spark, root, "asia_variants", "variant_id", columns=[]), ["variant_id"])
     j = (lines.join(orders, "order_id", "left")
          .join(broadcast_if_small(variants), "variant_id", "left"))
     priced = with_fx_rate(j, fx_rates(spark, root), at="_at", rate_col="_rate")
