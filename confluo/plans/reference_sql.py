@@ -664,3 +664,17 @@ SELECT o._region, o.order_id, o.customer_id,
        CAST(round(o.total_amount * o.fx_rate, 2) AS DECIMAL(14,2)) AS total_amount_usd,
        CAST(round(o.discount_amount * o.fx_rate, 2) AS DECIMAL(14,2)) AS discount_amount_usd
 FROM conv o LEFT JOIN known_customers kc ON kc._region = o._region AND kc.customer_id = o.customer_id"""
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH p AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY load_date DESC) AS rn FROM asia_payments) WHERE rn = 1),
+per AS (
+  SELECT CAST(date_trunc('month', {parse_time_sql('payment_time')}) AS DATE) AS month,
+         lower(trim(method)) AS payment_method, count(*) AS payments,
+         count(*) FILTER (WHERE lower(trim(status)) = 'completed') AS completed,
+         CAST(coalesce(sum(amount_jpy) FILTER (WHERE lower(trim(status)) = 'completed'), 0) AS DECIMAL(20,0))
+           AS completed_jpy
+  FROM p GROUP BY ALL),
+tot AS (SELECT month, sum(completed_jpy) AS m FROM per GROUP BY month)
+SELECT per.*, CASE WHEN tot.m > 0 THEN CAST(per.completed_jpy AS DOUBLE) / CAST(tot.m AS DOUBLE) END AS completed_share
+FROM per JOIN tot ON per.month IS NOT DISTINCT FROM tot.month"""

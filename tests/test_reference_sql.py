@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duckdb_over
-from confluo.plans import cleaning, conforming, customers, fx, loading, quality, reference_sql as ref, sales, star
+from confluo.plans import (cleaning, conforming, customers, fx, loading, operations, quality,
+                           reference_sql as ref, sales, star)
 
 CASES = [
     ("combine_regions", conforming.combine_regions_orders, ref.COMBINED_ORDERS_SQL,
@@ -59,6 +60,7 @@ CASES = [
     ("dim_product", star.dim_product, ref.VARIANT_DIMENSION_SQL, None),
     ("dim_campaign", star.dim_campaign, ref.CAMPAIGN_DIMENSION_SQL, None),
     ("fact_orders", star.fact_orders, ref.ORDER_FACTS_SQL, None),
+    ("payment_method_mix", operations.payment_method_mix, ref.PAYMENT_METHOD_MIX_SQL, None),
 ]
 
 
