@@ -18,8 +18,29 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Session settings for large runs: adaptive execution coalesces small
+# partitions, splits skewed join partitions and turns joins into broadcasts
+# when a side proves small at run time; reads and shuffle partitions aim at
+# a few hundred megabytes each.
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
 def use_utc(spark: SparkSession) -> None:
+    """Pin the session to UTC and write Parquet timestamps as microseconds.
+
+    Microsecond timestamps (rather than the legacy 96-bit encoding) keep
+    filters on written time columns pushed down into later scans.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
