@@ -261,7 +261,7 @@ def approx_heavy_variants(spark: SparkSession, root: str, min_share: float = 0.0
     as cheap as a sketch and exact.
     """
     lines = current_asia_lines(spark, root).select("variant_id")
-    counts = lines.groupBy("variant_id").agg(F.count(F.lit(1)).alias("_c"))
+    counts = lines.where(F.col("variant_id").isNotNull()).groupBy("variant_id").agg(F.count(F.lit(1)).alias("_c"))
     total = lines.count()
     return (counts.where(F.col("_c") >= F.lit(min_share * total))
             .select("variant_id", F.col("_c").cast("double").alias("approx_lines"),
