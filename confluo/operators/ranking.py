@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from confluo.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -20,9 +22,13 @@ def global_row_number(df: DataFrame, order_cols: list[Column], name: str = "row_
 
     ``order_cols`` must make the order total (end with a unique key).
     """
+    checkpoint_root(df.sparkSession)
+    # Materialized once so that the partition sizes and the numbering come
+    # from the same sorted partitions (requires a checkpoint directory).
     ordered = (df.orderBy(*order_cols)
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mono", F.monotonically_increasing_id()))
+               .withColumn("_mono", F.monotonically_increasing_id())
+               .checkpoint())
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), _LOCAL_BITS) + 1
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     every = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from confluo.operators.currency import to_usd, with_fx_rate
 from confluo.operators.joins import broadcast_if_small
 from confluo.operators.ranking import equal_groups, global_row_number
+from confluo.session import checkpoint_root
 from confluo.plans.inputs import (
     conformed,
     current_orders,
@@ -163,6 +164,8 @@ def rfm_scores(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> Dat
                 _sum_or_zero("total_amount", USD_SUM).alias("monetary"))
            .withColumn("recency_days", F.datediff(F.lit(as_of).cast("date"), F.col("_last")).cast("int"))
            .drop("_last"))
+    checkpoint_root(spark)
+    per = per.checkpoint()  # one row per customer, ranked three times below
     total = per.count()
     scored = global_row_number(per, [F.col("recency_days").desc(), F.col("customer_id")], "_r")
     scored = global_row_number(scored, [F.col("frequency"), F.col("customer_id")], "_f")
