@@ -142,16 +142,20 @@ def _hour(c) -> F.Column:
     return F.date_trunc("hour", c)
 
 
-def revenue_batch(batch: DataFrame, batch_id: int, *, orders: str, windows: str, staging: str,
+def revenue_batch(batch: DataFrame, batch_id: int, *, folder: str, staging: str,
                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> None:
     """Fold a micro-batch of order rows into hourly order counts and yen revenue.
 
     Each order counts once, with its latest version.  The per-order state
-    records what each order currently contributes; a newer version
-    retracts the old contribution and adds the new one, so only the hours
-    touched by changed orders are rewritten.
+    (``orders``) records what each order currently contributes; a newer
+    version retracts the old contribution and adds the new one, so only the
+    hours touched by changed orders are rewritten in ``windows``.  The
+    watermark trails the latest event time seen by two days; ``final``
+    holds exactly the windows behind it, restated when a late version
+    changes one of them.
     """
     spark = batch.sparkSession
+    orders, windows, final, progress = (f"{folder}/{n}" for n in ("orders", "windows", "final", "progress"))
     rows = batch.select(
         "order_id", "load_date", parse_timestamps("order_time").alias("event_at"), "total_jpy")
     newest = latest_per_key(rows, "order_id").withColumn(BUCKET, bucket_of(F.col("order_id"), bucket_width))
@@ -183,31 +187,55 @@ def revenue_batch(batch: DataFrame, batch_id: int, *, orders: str, windows: str,
                        (F.coalesce("revenue_jpy", F.lit(0)) + F.coalesce("r", F.lit(0))).cast("decimal(22,0)")
                        .alias("revenue_jpy"),
                        F.to_date("window_start").alias("_day")))
+    seen = newest.agg(F.max("event_at").alias("m"))
+    if path_exists(spark, progress):
+        seen = seen.unionByName(spark.read.parquet(progress).select("m"))
+    seen = seen.agg(F.max("m").alias("m"))
     # A day partition is rewritten whole; an hour whose orders all moved away keeps a zero row.
     staged_orders = stage(spark, merged, staging, batch_id, "orders")
     staged_windows = stage(spark, updated, staging, batch_id, "windows")
+    staged_progress = stage(spark, seen, staging, batch_id, "progress")
     replace_partitions(staged_orders, orders, BUCKET)
     replace_partitions(staged_windows, windows, "_day")
+    _refresh_final(spark, windows, final, staged_progress, days)
+    staged_progress.write.mode("overwrite").parquet(progress)
 
 
-def read_hourly_revenue(spark: SparkSession, windows: str, orders: str | None = None,
-                        final_only: bool = False) -> DataFrame:
-    """Hourly windows holding at least one order; ``final_only`` keeps those behind the watermark.
+def _refresh_final(spark: SparkSession, windows: str, final: str, progress: DataFrame, touched_days: list) -> None:
+    """Rewrite the days of ``final`` that this micro-batch changed or that the watermark newly passed.
 
-    The watermark trails the latest event time seen by two days.
+    A pure function of the committed windows and the new watermark, so a
+    replayed micro-batch writes the same rows again.
     """
-    out = spark.read.parquet(windows).where(F.col("orders") > 0).select("window_start", "orders", "revenue_jpy")
-    if final_only and orders:
-        mark = spark.read.parquet(orders).agg(
-            (F.max("event_at") - F.expr(f"INTERVAL {WATERMARK}")).alias("m")).first()["m"]
-        if mark is None:
-            return out.limit(0)
-        out = out.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(mark))
-    return out
+    mark_row = progress.select((F.col("m") - F.expr(f"INTERVAL {WATERMARK}")).alias("w")).first()
+    mark = mark_row["w"] if mark_row else None
+    if mark is None:
+        return
+    wschema = spark.createDataFrame([], WINDOW_SCHEMA).schema
+    done = (spark.read.schema(wschema).parquet(final).agg(F.max("_day")).first()[0]
+            if path_exists(spark, final) else None)
+    newly = (spark.read.schema(wschema).parquet(windows).select("_day").distinct()
+             .where(F.col("_day") <= F.lit(mark).cast("date")))
+    if done is not None:
+        newly = newly.where(F.col("_day") >= F.lit(done))
+    days = sorted({*touched_days, *[r[0] for r in newly.collect()]})  # days, bounded by the calendar
+    if not days:
+        return
+    rows = (spark.read.schema(wschema).parquet(windows).where(F.col("_day").isin(days))
+            .where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(mark)))
+    replace_partitions(rows.checkpoint(), final, "_day")
+
+
+def read_hourly_revenue(spark: SparkSession, windows: str) -> DataFrame:
+    """Hourly windows holding at least one order, read from a ``windows`` or ``final`` table."""
+    schema = spark.createDataFrame([], WINDOW_SCHEMA).schema
+    if not path_exists(spark, windows):
+        return spark.createDataFrame([], schema).select("window_start", "orders", "revenue_jpy")
+    return (spark.read.schema(schema).parquet(windows).where(F.col("orders") > 0)
+            .select("window_start", "orders", "revenue_jpy"))
 
 
 def stream_revenue_by_hour(spark: SparkSession, source: str, schema: StructType, folder: str, checkpoint: str,
                            **kw) -> None:
-    handle = partial(revenue_batch, orders=f"{folder}/orders", windows=f"{folder}/windows",
-                     staging=f"{checkpoint}/staging")
+    handle = partial(revenue_batch, folder=folder, staging=f"{checkpoint}/staging")
     run_stream(spark, source, schema, handle, checkpoint, **kw)

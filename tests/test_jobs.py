@@ -165,8 +165,9 @@ def test_stream_restart_lands_each_row_once(spark, scratch):
 
 def test_stream_revenue_counts_latest_versions(spark, scratch):
     rows = [order(1, "a", None, dt.date(2024, 1, 1), total=100), order(2, "a", None, dt.date(2024, 1, 1), total=50),
-            order(1, "b", None, dt.date(2024, 1, 9), total=300)]
+            order(1, "b", None, dt.date(2024, 1, 9), total=300), order(3, "c", None, dt.date(2024, 1, 9), total=7)]
     rows[2] = rows[2][:4] + ("2024-01-05 11:30:00",) + rows[2][5:]
+    rows[3] = rows[3][:4] + ("2024-01-08 09:00:00",) + rows[3][5:]
     df = spark.createDataFrame(rows, ORDERS_SCHEMA)
     src, folder, ckpt = f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt"
     df.limit(2).write.parquet(f"{src}/a")
@@ -175,4 +176,8 @@ def test_stream_revenue_counts_latest_versions(spark, scratch):
     jobs.stream_revenue_by_hour(spark, f"{src}/*", df.schema, folder, ckpt)
     got = {(r.window_start, r.orders, r.revenue_jpy)
            for r in jobs.read_hourly_revenue(spark, f"{folder}/windows").collect()}
-    assert got == {(T(2024, 1, 5, 10), 1, D(50)), (T(2024, 1, 5, 11), 1, D(300))}
+    assert got == {(T(2024, 1, 5, 10), 1, D(50)), (T(2024, 1, 5, 11), 1, D(300)), (T(2024, 1, 8, 9), 1, D(7))}
+    # The watermark trails the latest event (2024-01-08 09:00) by two days: only January 5 is final.
+    final = {(r.window_start, r.orders, r.revenue_jpy)
+             for r in jobs.read_hourly_revenue(spark, f"{folder}/final").collect()}
+    assert final == {(T(2024, 1, 5, 10), 1, D(50)), (T(2024, 1, 5, 11), 1, D(300))}
