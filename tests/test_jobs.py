@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from confluo.operators.conform import conform
+from confluo.operators.drift import drift_report
 from confluo.plans.customers import scd2_merge
 from confluo.plans.loading import extract_regions, load_increment, replay_increments, stage_batch
 from confluo.sources.landed import MissingBatchError
@@ -61,6 +62,12 @@ def test_extract_lands_once_and_skips_empty(spark, scratch):
     assert landed.where("load_date = '2024-01-02'").count() == 1
     assert set(landed.columns) == {"id", "v", "_region", "_source", "load_date"}
     assert not os.path.exists(f"{zone}/eu_orders")
+    # The schema log records each landed snapshot, and drift between snapshots is reported.
+    wider = spark.createDataFrame([(1, "a", 2.5)], "id bigint, v string, w double")
+    extract_regions(spark, {("asia", "orders"): wider}, zone, "2024-01-03")
+    log = spark.read.parquet(f"{zone}/_schema_log")
+    drift = {(r.load_date, r.column_name, r.change) for r in drift_report(log).collect()}
+    assert drift == {(dt.date(2024, 1, 3), "w", "added")}
 
 
 def test_processed_zone_replaces_only_written_partitions(spark, scratch):
