@@ -1,11 +1,12 @@
-"""Operational reports over payments and shipments of the current asia orders."""
+"""Operational reports over payments, shipments and customer value."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from confluo.plans.inputs import current_orders, current_rows, month_of
+from confluo.operators.currency import to_usd, with_fx_rate
+from confluo.plans.inputs import current_orders, current_rows, fx_rates, month_of, orders_in_usd
 
 
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +55,35 @@ def order_fulfillment_lag(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(F.coalesce(F.col("_parcels"), F.lit(0)) >= 2).alias("split_orders"),
                  F.avg(lag).cast("double").alias("avg_hours_to_ship"),
                  F.percentile_approx(lag, 0.5, 10000).cast("double").alias("median_hours_to_ship")))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and customer: orders, USD revenue, USD refunded, net USD revenue and tenure in days.
+
+    Revenue is over current orders converted at the order time; refunds are
+    the current asia payments with status refunded, converted at their
+    payment time and attributed to their order's customer (other regions
+    land no payments, so their refunds are 0).  Orders without a customer
+    are left out.
+    """
+    orders = orders_in_usd(spark, root, columns=["customer_id"]).where(F.col("customer_id").isNotNull())
+    per = (orders.groupBy("_region", "customer_id")
+           .agg(F.count(F.lit(1)).alias("orders"),
+                F.coalesce(F.sum("total_amount_usd"), F.lit(0)).cast("decimal(20,2)").alias("revenue_usd"),
+                F.datediff(F.to_date(F.max("order_timestamp")), F.to_date(F.min("order_timestamp")))
+                .cast("int").alias("tenure_days")))
+    pays = current_rows(spark, root, "asia", "payments", "payment_id",
+                        columns=["order_id", "payment_status", "payment_amount", "currency", "payment_timestamp"])
+    refunds = pays.where(F.lower(F.trim("payment_status")) == "refunded")
+    refunds = with_fx_rate(refunds, fx_rates(spark, root), at="payment_timestamp", rate_col="_rate")
+    owners = current_orders(spark, root, regions=("asia",), columns=["customer_id"]).select("order_id", "customer_id")
+    refunded = (refunds.select("order_id", to_usd("payment_amount", "_rate").alias("_usd"))
+                .join(owners, "order_id")
+                .where(F.col("customer_id").isNotNull())
+                .groupBy("customer_id").agg(F.sum("_usd").alias("_refunded"))
+                .withColumn("_region", F.lit("asia")))
+    out = per.join(refunded, ["_region", "customer_id"], "left")
+    refunded_usd = F.coalesce("_refunded", F.lit(0)).cast("decimal(20,2)")
+    return out.select("_region", "customer_id", "orders", "revenue_usd", refunded_usd.alias("refunded_usd"),
+                      (F.col("revenue_usd") - refunded_usd).cast("decimal(20,2)").alias("net_revenue_usd"),
+                      "tenure_days")

@@ -678,3 +678,27 @@ per AS (
 tot AS (SELECT month, sum(completed_jpy) AS m FROM per GROUP BY month)
 SELECT per.*, CASE WHEN tot.m > 0 THEN CAST(per.completed_jpy AS DOUBLE) / CAST(tot.m AS DOUBLE) END AS completed_share
 FROM per JOIN tot ON per.month IS NOT DISTINCT FROM tot.month"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH {_CURRENT_ORDERS}, {_RATES}, {_CONVERTED},
+per AS (
+  SELECT _region, customer_id, count(*) AS orders,
+         CAST(coalesce(sum(total_amount_usd), 0) AS DECIMAL(20,2)) AS revenue_usd,
+         CAST(CAST(max(order_timestamp) AS DATE) - CAST(min(order_timestamp) AS DATE) AS INTEGER) AS tenure_days
+  FROM usd WHERE customer_id IS NOT NULL GROUP BY ALL),
+pay AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY load_date DESC) AS rn FROM asia_payments) WHERE rn = 1),
+ref AS (
+  SELECT order_id, CAST(amount_jpy AS DECIMAL(14,2)) AS amount, {parse_time_sql('payment_time')} AS paid_at,
+         'JPYUSD' AS sym
+  FROM pay WHERE lower(trim(status)) = 'refunded'),
+refc AS (SELECT ref.*, CASE WHEN ref.paid_at IS NULL THEN NULL ELSE r.price END AS rate
+         FROM ref ASOF LEFT JOIN rates r ON ref.sym = r.symbol AND ref.paid_at >= r.fetched_at),
+per_ref AS (
+  SELECT o.customer_id, sum(CAST(round(refc.amount * refc.rate, 2) AS DECIMAL(14,2))) AS refunded
+  FROM refc JOIN cur o ON o._region = 'asia' AND o.order_id = refc.order_id
+  WHERE o.customer_id IS NOT NULL GROUP BY o.customer_id)
+SELECT p._region, p.customer_id, p.orders, p.revenue_usd,
+       CAST(coalesce(r.refunded, 0) AS DECIMAL(20,2)) AS refunded_usd,
+       CAST(p.revenue_usd - coalesce(r.refunded, 0) AS DECIMAL(20,2)) AS net_revenue_usd, p.tenure_days
+FROM per p LEFT JOIN per_ref r ON p._region = 'asia' AND r.customer_id = p.customer_id"""

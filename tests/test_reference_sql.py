@@ -61,6 +61,7 @@ CASES = [
     ("dim_campaign", star.dim_campaign, ref.CAMPAIGN_DIMENSION_SQL, None),
     ("fact_orders", star.fact_orders, ref.ORDER_FACTS_SQL, None),
     ("payment_method_mix", operations.payment_method_mix, ref.PAYMENT_METHOD_MIX_SQL, None),
+    ("customer_lifetime_value", operations.customer_lifetime_value, ref.CUSTOMER_LIFETIME_VALUE_SQL, None),
 ]
 
 
