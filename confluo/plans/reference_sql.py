@@ -702,3 +702,16 @@ SELECT p._region, p.customer_id, p.orders, p.revenue_usd,
        CAST(coalesce(r.refunded, 0) AS DECIMAL(20,2)) AS refunded_usd,
        CAST(p.revenue_usd - coalesce(r.refunded, 0) AS DECIMAL(20,2)) AS net_revenue_usd, p.tenure_days
 FROM per p LEFT JOIN per_ref r ON p._region = 'asia' AND r.customer_id = p.customer_id"""
+
+CAMPAIGN_MONTHLY_ATTRIBUTION_SQL = f"""
+WITH {_CURRENT_ORDERS}, {_RATES},
+keyed AS (SELECT *, 'JPYUSD' AS sym FROM cur WHERE _region = 'asia' AND campaign_id IS NOT NULL),
+conv AS (SELECT k.*, CASE WHEN k.order_timestamp IS NULL THEN NULL ELSE r.price END AS fx_rate
+         FROM keyed k ASOF LEFT JOIN rates r ON k.sym = r.symbol AND k.order_timestamp >= r.fetched_at),
+camp AS (SELECT DISTINCT campaign_id, name AS campaign_name FROM asia_campaigns)
+SELECT c.campaign_id, camp.campaign_name, CAST(date_trunc('month', c.order_timestamp) AS DATE) AS month,
+       count(*) AS orders,
+       CAST(coalesce(sum(CAST(round(c.total_amount * c.fx_rate, 2) AS DECIMAL(14,2))), 0) AS DECIMAL(20,2)) AS revenue_usd,
+       CAST(coalesce(sum(CAST(round(c.discount_amount * c.fx_rate, 2) AS DECIMAL(14,2))), 0) AS DECIMAL(20,2)) AS discount_usd
+FROM conv c JOIN camp USING (campaign_id)
+GROUP BY ALL"""

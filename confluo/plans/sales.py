@@ -334,3 +334,21 @@ def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(F.coalesce(on_time, F.lit(False))).alias("on_time"),
                  F.avg(hours).cast("double").alias("avg_delivery_hours")))
 
+
+
+def campaign_attribution_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per asia campaign and UTC order month: orders, USD revenue and USD discount.
+
+    Orders are the current asia orders naming a campaign that exists;
+    amounts are converted at the order time.  Orders without a time form a
+    NULL month.
+    """
+    orders = orders_in_usd(spark, root, amounts=("total_amount", "discount_amount"), regions=("asia",),
+                           columns=["campaign_id"]).where(F.col("campaign_id").isNotNull())
+    campaigns = broadcast_if_small(conformed(spark, root, "asia", "marketing_campaigns")
+                                   .select("campaign_id", "campaign_name").distinct())
+    return (orders.join(campaigns, "campaign_id")
+            .groupBy("campaign_id", "campaign_name", month_of("order_timestamp").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 _sum_or_zero("total_amount_usd", USD_SUM).alias("revenue_usd"),
+                 _sum_or_zero("discount_amount_usd", USD_SUM).alias("discount_usd")))

@@ -62,6 +62,8 @@ CASES = [
     ("fact_orders", star.fact_orders, ref.ORDER_FACTS_SQL, None),
     ("payment_method_mix", operations.payment_method_mix, ref.PAYMENT_METHOD_MIX_SQL, None),
     ("customer_lifetime_value", operations.customer_lifetime_value, ref.CUSTOMER_LIFETIME_VALUE_SQL, None),
+    ("campaign_attribution_by_month", sales.campaign_attribution_by_month, ref.CAMPAIGN_MONTHLY_ATTRIBUTION_SQL,
+     None),
 ]
 
 
