@@ -715,3 +715,22 @@ SELECT c.campaign_id, camp.campaign_name, CAST(date_trunc('month', c.order_times
        CAST(coalesce(sum(CAST(round(c.discount_amount * c.fx_rate, 2) AS DECIMAL(14,2))), 0) AS DECIMAL(20,2)) AS discount_usd
 FROM conv c JOIN camp USING (campaign_id)
 GROUP BY ALL"""
+
+
+# Order fulfilment per month (the approximate median is left out; it is checked by running).
+FULFILMENT_LAG_SQL = f"""
+WITH o AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT order_id, {parse_time_sql('order_time')} AS order_at,
+         row_number() OVER (PARTITION BY order_id ORDER BY load_date DESC, order_no DESC NULLS LAST,
+                            cust_id DESC NULLS LAST, status DESC NULLS LAST) AS rn
+  FROM asia_orders) WHERE rn = 1 AND order_at IS NOT NULL),
+s AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT shipment_id, order_id, {parse_time_sql('shipped_time')} AS shipped_at,
+         row_number() OVER (PARTITION BY shipment_id ORDER BY load_date DESC) AS rn FROM asia_shipments) WHERE rn = 1),
+per AS (SELECT order_id, count(*) AS parcels, min(shipped_at) AS first_shipped FROM s
+        WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT CAST(date_trunc('month', o.order_at) AS DATE) AS month, count(*) AS orders,
+       count(p.first_shipped) AS shipped_orders, count(*) FILTER (WHERE coalesce(p.parcels, 0) >= 2) AS split_orders,
+       avg(epoch_us(p.first_shipped) - epoch_us(o.order_at)) / 3600000000.0 AS avg_hours_to_ship
+FROM o LEFT JOIN per p USING (order_id) GROUP BY ALL"""
+

@@ -75,3 +75,9 @@ def con(sf01):
 @pytest.mark.parametrize("name,query,sql,columns", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf01, con, name, query, sql, columns):
     assert_same_rows(query(spark, sf01), con, sql, columns)
+
+
+def test_fulfilment_lag_without_median(spark, sf01, con):
+    df = operations.order_fulfillment_lag(spark, sf01)
+    assert_same_rows(df, con, ref.FULFILMENT_LAG_SQL, ["month", "orders", "shipped_orders", "split_orders",
+                                              "avg_hours_to_ship"])
