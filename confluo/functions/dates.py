@@ -137,14 +137,68 @@ def timestamp_from_fields(fields: Column) -> Column:
     return F.when(F.size(fields) == 9, F.when(tag == "S", F.coalesce(first, swapped)).otherwise(first))
 
 
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _month_map_sql() -> str:
+    numbers = {}
+    for i, (full, short) in enumerate(zip(MONTH_NAMES, MONTH_ABBREVIATIONS), start=1):
+        numbers[full] = numbers[short] = str(i)
+    return "map(" + ", ".join(f"'{k}', '{v}'" for k, v in numbers.items()) + ")"
+
+
+def parse_timestamps_sql(column: str) -> str:
+    """``parse_timestamps`` as Spark SQL text over the SQL expression ``column``.
+
+    The same rule as the column-expression form, sent to Spark as one SQL
+    expression: building it costs one call instead of hundreds, which
+    matters for plans that parse many columns.  The cleaned text and the
+    fields are each bound once through one-element lambdas.
+    """
+    cleaned = (f"regexp_replace(regexp_replace(trim({column}), {sql_literal(r'(?i)(\d)(st|nd|rd|th)')}, '$1'), "
+               f"{sql_literal(' {2,}')}, ' ')")
+    tagged = "_txt"
+    for pattern, layout in _REWRITES:
+        tagged = f"regexp_replace({tagged}, {sql_literal(pattern)}, {sql_literal(layout)})"
+    fields = f"split(CASE WHEN NOT contains(_txt, '|') THEN {tagged} END, {sql_literal(r'\|')}, -1)"
+
+    def part(i):
+        return f"try_element_at(_fld, {i + 1})"
+
+    def two(x):
+        return f"lpad(coalesce(nullif({x}, ''), '0'), 2, '0')"
+
+    def canonical(month, day):
+        return (f"try_to_timestamp(concat({part(1)}, '-', {two(month)}, '-', {two(day)}, ' ', {two(part(4))}, ':', "
+                f"{two(part(5))}, ':', {two(part(6))}, '.', rpad(coalesce(nullif({part(7)}, ''), '0'), 6, '0'), "
+                f"coalesce(nullif({part(8)}, ''), '+00:00')), '{_CANONICAL}')")
+
+    month = f"coalesce(try_element_at({_month_map_sql()}, lower({part(2)})), {part(2)})"
+    first = canonical(month, part(3))
+    swapped = canonical(part(3), month)
+    body = (f"CASE WHEN size(_fld) = 9 THEN (CASE WHEN {part(0)} = 'S' THEN coalesce({first}, {swapped}) "
+            f"ELSE {first} END) END")
+    inner = f"element_at(transform(array({fields}), _fld -> {body}), 1)"
+    return f"element_at(transform(array({cleaned}), _txt -> {inner}), 1)"
+
+
+def quote_column(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def parse_timestamps(c) -> Column:
     """Free text to a UTC ``timestamp`` by the mixed-format rule; NULL when unreadable.
 
     The fields are bound once through a one-element lambda, so the regular
     expressions run once per value however often the fields are read (a
-    plain column expression would repeat them for every reference).
+    plain column expression would repeat them for every reference).  A
+    column given by name is parsed through ``parse_timestamps_sql``.
     """
-    return F.element_at(F.transform(F.array(date_fields(as_col(c))), timestamp_from_fields), 1)
+    if isinstance(c, str):
+        return F.expr(parse_timestamps_sql(quote_column(c)))
+    return F.element_at(F.transform(F.array(date_fields(c)), timestamp_from_fields), 1)
 
 
 def cast_timestamp(c) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from confluo.functions.common import as_col, strip_whitespace
+from confluo.functions.dates import quote_column, sql_literal
 from confluo.functions.text import EMAIL_SHAPE
 
 SHA256_HEX = r"^[0-9A-Fa-f]{64}\z"
@@ -114,6 +115,42 @@ def _strip_trunk(national: Column, plan: NumberingPlan) -> Column:
                   F.substring(national, n + 1, 1 << 20)).otherwise(national)
 
 
+def standardize_phones_sql(column: str, *, default_calling_code: str = "1", plans=None) -> str:
+    """``standardize_phones`` as Spark SQL text over the SQL expression ``column``.
+
+    Built as one expression so that a projection costs one call to create;
+    the compacted text and its digits are bound once through lambdas.
+    """
+    plans = list(plans or DEFAULT_NUMBERING_PLANS)
+    by_code = {p.calling_code: p for p in plans}
+    if default_calling_code not in by_code:
+        raise ValueError(f"no numbering plan for calling code {default_calling_code}")
+
+    def strip(n: str, plan: NumberingPlan) -> str:
+        if not plan.trunk_prefix:
+            return n
+        return (f"CASE WHEN startswith({n}, '{plan.trunk_prefix}') "
+                f"THEN substring({n}, {len(plan.trunk_prefix) + 1}) ELSE {n} END")
+
+    def e164(n: str, plan: NumberingPlan) -> str:
+        pattern = sql_literal(f"^(?:{plan.national_pattern})\\z")
+        return f"CASE WHEN {n} rlike {pattern} THEN concat('+{plan.calling_code}', {n}) END"
+
+    branches = " ".join(
+        f"WHEN startswith(_dg, '{p.calling_code}') "
+        f"THEN {e164(strip(f'substring(_dg, {len(p.calling_code) + 1})', p), p)}"
+        for p in sorted(plans, key=lambda p: len(p.calling_code)))
+    home = by_code[default_calling_code]
+    body = (f"CASE WHEN NOT (_dg rlike {sql_literal('^[0-9]{4,17}\\z')}) THEN NULL "
+            f"WHEN startswith(_ph, '+') THEN (CASE {branches} END) "
+            f"ELSE {e164(strip('_dg', home), home)} END")
+    compact = (f"regexp_replace(translate({column}, '{_FULL_WIDTH}', '{_HALF_WIDTH}'), "
+               f"{sql_literal(r'[\s\p{Z}().\-/]')}, '')")
+    digits = "CASE WHEN startswith(_ph, '+') THEN substring(_ph, 2) ELSE _ph END"
+    inner = f"element_at(transform(array({digits}), _dg -> {body}), 1)"
+    return f"element_at(transform(array({compact}), _ph -> {inner}), 1)"
+
+
 def standardize_phones(c, *, default_calling_code: str = "1", plans=None) -> Column:
     """A phone number in E.164 form (``+<code><national number>``) or NULL.
 
@@ -122,7 +159,11 @@ def standardize_phones(c, *, default_calling_code: str = "1", plans=None) -> Col
     internationally; any other number is read as a national number of
     ``default_calling_code`` (US by default).  The national number must match
     the numbering plan of its calling code, after dropping a trunk prefix.
+    A column given by name goes through ``standardize_phones_sql``.
     """
+    if isinstance(c, str):
+        return F.expr(standardize_phones_sql(quote_column(c), default_calling_code=default_calling_code,
+                                             plans=plans))
     plans = list(plans or DEFAULT_NUMBERING_PLANS)
     by_code = {p.calling_code: p for p in plans}
     if default_calling_code not in by_code:

@@ -73,12 +73,12 @@ class Entity:
 
 def _p(name: str) -> Rule:
     """A text time parsed by the mixed-format rule."""
-    return Rule((name,), lambda: parse_timestamps(F.col(name)))
+    return Rule((name,), lambda: parse_timestamps(name))
 
 
 def _f(fn, name: str, **kw) -> Rule:
     """A cleaning rule applied to one raw column."""
-    return Rule((name,), lambda: fn(F.col(name), **kw))
+    return Rule((name,), lambda: fn(name, **kw))
 
 
 def _mm(i: int) -> Rule:

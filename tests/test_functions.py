@@ -169,3 +169,22 @@ def test_units(spark):
         [(25.4, 6.35, 2.54), (10.16, 7.62, None)]
     w = spark.createDataFrame([(decimal.Decimal("1605.0"),)], "g decimal(10,1)").select(weight_to_kg(F.col("g"), "g").alias("kg"))
     assert float(w.first().kg) == pytest.approx(1.605)
+
+
+def test_parse_timestamps_by_name_matches_column_form(spark):
+    df = spark.createDataFrame([(i, c) for i, (c, _) in enumerate(DATE_CASES)], "i int, v string")
+    rows = df.select("i", parse_timestamps("v").alias("a"), parse_timestamps(F.col("v")).alias("b")).orderBy("i")
+    got = [(r.a, r.b) for r in rows.collect()]
+    assert [a for a, _ in got] == [w for _, w in DATE_CASES]
+    assert all(a == b for a, b in got)
+
+
+def test_standardize_phones_by_name_matches_column_form(spark):
+    values = ["+81 90-1929-6929", "+81-3-2830-5411", "(415) 555-0123", "+1 415 555 0123", "090-6805-6751",
+              "０９０-1234-5678", "+81 090-1234-5678", "n/a", "", None, "1-415-555-0123", "+49 30 1234567",
+              "+44 020 7946 0018", "+999 123456"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    rows = df.select("i", standardize_phones("v").alias("a"), standardize_phones(F.col("v")).alias("b"),
+                     japanese_default("v").alias("c"), japanese_default(F.col("v")).alias("d")).orderBy("i").collect()
+    assert all(r.a == r.b and r.c == r.d for r in rows)
+    assert rows[0].a == "+819019296929" and rows[4].a is None and rows[4].c == "+819068056751"
