@@ -35,8 +35,9 @@ def word_buckets(word: bytes) -> np.ndarray:
 
 
 def pair_buckets(hashes: np.ndarray) -> np.ndarray:
-    """Buckets of neighbouring words, from the words' hashes."""
+    """Buckets of neighbouring words, from the words' hashes; a word said twice is the same pair for all words."""
     mixed = (hashes[:-1] * _PAIR) ^ (hashes[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
+    mixed[hashes[:-1] == hashes[1:]] = 0
     return ((mixed >> np.uint64(40)) % np.uint64(BUCKETS)).astype(np.int64)
 
 

@@ -25,7 +25,7 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}
 IPV4 = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,2}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\d)"
-SECRET = r"""(?<=(?:password|passwd|token|secret|api_key)[ ]{0,2}[=:][ ]{0,2}["']?)[A-Za-z0-9+/_-]{8,}|(?<!\w)AKIA[0-9A-Z]{12,}"""
+SECRET = r"""(?<=(?i:password|passwd|token|secret|api_key)[ ]{0,2}[=:][ ]{0,2}["']?)[A-Za-z0-9+/_-]{8,}|(?<!\w)AKIA[0-9A-Z]{12,}"""
 #: Titles by gender; a name follows.
 FEMALE, MALE = "Mrs|Ms|Miss|Madam|Frau|Mme|Señora|Sra|Госпожа|г-жа", "Mr|Sir|Herr|Monsieur|Señor|Sr|Господин|г-н"
 NAME = rf"(?<![\p{{L}}])(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}"
@@ -65,13 +65,14 @@ def _canonical(kind: Column, value: Column) -> Column:
 
 def _same_shape(value: Column, noise: Column) -> Column:
     """Letters become other letters of their case and digits other digits; the rest stays."""
-    is_hex = value.rlike("^[0-9a-f]+$")
+    is_hex = value.rlike("^[0-9a-f]+$|^[0-9A-F]+$")
     letters = F.translate(noise, "0123456789", "ghkmnprstw")
     size = F.length(noise)
 
     def swapped(c: Column, i: Column) -> Column:
         at = F.pmod(i, size) + 1
-        return (F.when(is_hex, F.substr(noise, at, F.lit(1)))
+        return (F.when(is_hex, F.when(c.rlike("[A-Z]"), F.upper(F.substr(noise, at, F.lit(1))))
+                       .otherwise(F.substr(noise, at, F.lit(1))))
                 .when(c.rlike("[a-z]"), F.substr(letters, at, F.lit(1)))
                 .when(c.rlike("[A-Z]"), F.upper(F.substr(letters, at, F.lit(1))))
                 .when(c.rlike("[0-9]"), F.substr(F.translate(noise, "abcdef", "274953"), at, F.lit(1))).otherwise(c))
