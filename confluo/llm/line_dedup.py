@@ -197,7 +197,7 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", *, min_documents: int
             .repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("bits").desc_nulls_last())
             .mapInPandas(_probe(min_documents), "digest binary, line long"))
     gone = (hits.groupBy("digest").agg(F.collect_list("line").alias("_gone"))
-            .withColumnRenamed("digest", "_known"))
+            .withColumnRenamed("digest", "_known").checkpoint())  # a plain table can be joined to many copies of one text
     kept = (docs.withColumn("_digest", digest).join(gone, F.col("_digest") == F.col("_known"), "left")
             .withColumn("_r", _without()(F.col(text), F.col("_gone"))))
     return (kept.withColumns({text: F.col("_r.text"), "n_lines": F.col("_r.n_lines"), "n_dropped": F.col("_r.n_dropped")})

@@ -167,7 +167,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     written = distinct.join(given, ["kind", "canonical"]).select(
         "mention", _in_format(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("written"))
     of_text = (mentions.join(written, "mention").groupBy("_of")
-               .agg(F.map_from_entries(F.collect_list(F.struct("mention", "written"))).alias("_written")))
+               .agg(F.map_from_entries(F.collect_list(F.struct("mention", "written"))).alias("_written")).checkpoint())  # a plain table can be joined to many copies of one text
     parts = F.split(F.col(text), FOUND, -1)
     swapped = F.concat(
         F.array_join(F.transform("_found", lambda m, i: F.concat(F.get("_parts", i), F.element_at("_written", m))), ""),
