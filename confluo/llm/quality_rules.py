@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from confluo.session import checkpoint_root
+from confluo.session import checkpoint_root, run_folder
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -111,7 +111,10 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", *
                             | (m["n_repeat_words"] > limits.most_repeated * m["n_words"]))
                 .withColumn("_failed", F.col("base_failed") | (m["n_symbols"] > limits.most_symbols * per_word)))
     measured = (measured if keep_text else measured.drop(text)).checkpoint()
-    hosts = host_rates(measured.select("_host", "_failed"), limits.suspect_rate)
+    # as a written table the hosts have a known size: Spark broadcasts few of them and never moves the texts
+    folder = run_folder(docs.sparkSession, "hosts")
+    host_rates(measured.select("_host", "_failed"), limits.suspect_rate).write.parquet(folder)
+    hosts = docs.sparkSession.read.parquet(folder)
     strict = F.col("host_suspect") & ((m["n_repeat_words"] > limits.strict_repeated * per_word)
                                       | (m["n_symbols"] > limits.strict_symbols * per_word))
     hosts = hosts.withColumnRenamed("_host", "_known")

@@ -203,5 +203,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                             rows, size = [], 0
                     yield frame(rows)
 
-    return (files.select("name", "base").repartition(F.col("name"))
+    return (files.select("name", "base").repartition(max(1, files.count()))  # a task for each file
             .mapInPandas(read, "doc_id long, start long, n_tokens long, ids binary"))
