@@ -5,13 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 _BLANK = r"^[ \t\n\r]*\z"
 
 
+def _short(text: Column) -> Column:
+    """The text itself, or its digest where that is shorter; equal only for equal texts."""
+    return F.when(F.length(text) > 64, F.concat(F.lit("sha256:"), F.sha2(text, 256))).otherwise(text)
+
+
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, NULLs, blank strings and exact distinct non-NULL values.
 
@@ -22,11 +27,15 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """
     string_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        F.struct(F.lit(c).alias("column_name"), _short(F.col(c).cast("string")).alias("value"))
         for c in df.columns
     ])).alias("p")
     per_value = (df.select(pairs).select("p.column_name", "p.value")
                  .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")))
+    # a row without a count for each column, so that empty tables are profiled too
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    per_value = per_value.unionByName(names.select("column_name", F.lit(None).cast("string").alias("value"),
+                                                   F.lit(0).cast("long").alias("_n")))
     is_string = F.col("column_name").isin(string_cols) if string_cols else F.lit(False)
     blank = F.col("value").isNotNull() & F.col("value").rlike(_BLANK)
     return (per_value.groupBy("column_name")
@@ -42,7 +51,9 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
 
 def repeated_rows(df: DataFrame, table_name: str, batch_col: str = "load_date") -> DataFrame:
     """Batches that hold rows equal in every column: rows, distinct rows and repeats per batch."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # null fields are missing from the row's text, unlike empty ones
+    digest = F.sha2(F.to_json(F.struct(*df.columns)), 256).alias("_row")
+    per_row = df.select(batch_col, digest).groupBy(batch_col, "_row").agg(F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy(batch_col)
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .where(F.col("rows") > F.col("distinct_rows"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from confluo.session import checkpoint_root, run_folder
 from confluo.sources.fx import parse_quotes, rate_history, rejected_quotes, unseen_rates
@@ -14,7 +15,8 @@ def append_rate_history(spark: SparkSession, quotes: DataFrame, history_path: st
     """Append the unseen valid quotes to a Parquet rate history; write rejects aside.
 
     The history is keyed by ``(symbol, fetched_at)``: only pairs it does not
-    hold yet are appended, so rerunning with the same quotes adds nothing.
+    hold yet are appended, and only rejects not set aside before, so rerunning
+    with the same quotes adds nothing.
     Returns the number of rows appended.
     """
     checkpoint_root(spark)
@@ -30,17 +32,22 @@ def append_rate_history(spark: SparkSession, quotes: DataFrame, history_path: st
     n = new.count()
     if n:
         new.write.mode("append").parquet(history_path)
-    rejected_quotes(parse_quotes(quotes)).write.mode("append").parquet(rejects_path)
+    rejects = rejected_quotes(parse_quotes(quotes)).distinct()
+    try:
+        rejects = rejects.subtract(spark.read.parquet(rejects_path)).checkpoint()
+    except AnalysisException as exc:  # first run: no rejects yet
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rejects.write.mode("append").parquet(rejects_path)
     return n
 
 
 def refresh_fx_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Run the history append into a fresh folder (twice, to show reruns add nothing) and read it back."""
+    """Run the history append into a fresh folder and read it back."""
     quotes = raw(spark, root, "fx_quotes")
     folder = run_folder(spark, "fx-history")
     history, rejects = f"{folder}/rates", f"{folder}/rejects"
     append_rate_history(spark, quotes, history, rejects)
-    append_rate_history(spark, quotes, history, rejects)
     return spark.read.parquet(history)
 
 

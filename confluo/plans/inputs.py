@@ -43,6 +43,16 @@ def _needed(df: DataFrame, keys: list[str], columns) -> DataFrame:
     return df.select(*wanted)
 
 
+def _current(raw_rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The given columns of the current row per key.
+
+    When a key's newest batch holds differing rows, a hash of the whole raw row decides, so
+    every report sees the same one whichever columns it asks for.
+    """
+    tie = F.xxhash64(*sorted(raw_rows.columns)).alias("_tie")
+    return latest_per_key(raw_rows.select(*columns, tie), key, ["load_date", "_tie"]).drop("_tie")
+
+
 def current_conformed(raw_rows: DataFrame, entity: str, region: str, columns=None) -> DataFrame:
     """Current version per key of a raw regional table, conformed.
 
@@ -55,7 +65,7 @@ def current_conformed(raw_rows: DataFrame, entity: str, region: str, columns=Non
     raw_key = source_columns(spec, region, [spec.key], raw_rows.columns)[0]
     needed = source_columns(spec, region, names, raw_rows.columns)
     keep = list(dict.fromkeys([raw_key, *needed, "load_date"]))
-    latest = latest_per_key(raw_rows.select(*keep), raw_key)
+    latest = _current(raw_rows, raw_key, keep)
     if columns is None:
         return conform(latest, spec, region)
     out = conform(latest, spec, region, only=[*names, "_region"])
@@ -80,7 +90,8 @@ def current_rows(spark: SparkSession, root: str, region: str, entity: str, key:
 
 def current_raw(spark: SparkSession, root: str, table: str, key: str, columns=None) -> DataFrame:
     """Latest landed version per id of a raw table (lineage columns kept unless ``columns`` is given)."""
-    return latest_per_key(_needed(raw(spark, root, table), [key], columns), [key])
+    rows = raw(spark, root, table)
+    return _current(rows, key, _needed(rows, [key], columns).columns)
 
 
 def fx_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -206,7 +206,7 @@ m AS (
   SELECT CAST(date_trunc('month', o.order_timestamp) AS DATE) AS month, l.variant_id,
          CAST(sum(l.qty) AS BIGINT) AS units, CAST(sum(l.qty * l.unit_price_jpy) AS DECIMAL(20,0)) AS revenue
   FROM lines l JOIN cur o ON o._region = 'asia' AND o.order_id = l.order_id AND o.order_timestamp IS NOT NULL
-  GROUP BY ALL),
+  WHERE l.variant_id IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY revenue DESC, variant_id ASC NULLS LAST) AS INTEGER) AS rank FROM m)
 SELECT month, rank, variant_id, units, revenue FROM r WHERE rank <= 10"""
 
@@ -393,14 +393,17 @@ FROM asia_variants"""
 _TITLE = ("array_to_string(list_transform(string_split(trim({x}), ' '), "
           "lambda w: upper(substr(w, 1, 1)) || lower(substr(w, 2))), ' ')")
 
+_SIDE = "try_cast(trim(string_split({side}, 'mm')[1]) AS DOUBLE) / 10"
+
 CONFORMED_PRODUCTS_SQL = f"""
 SELECT product_id, trim(item_code) AS product_sku, {_TITLE.format(x='name')} AS product_name,
        description AS product_description, cat_id AS category_id, CAST(price_jpy AS {_MONEY}) AS price,
        CAST(cost_jpy AS {_MONEY}) AS cost, 'JPY' AS currency, CAST(NULL AS DECIMAL(5,2)) AS vat_rate,
        CAST(weight_g / 1000 AS DECIMAL(14,4)) AS weight_kg,
-       try_cast(nullif(regexp_extract(size_info, '([0-9.]+)mm', 1), '') AS DOUBLE) / 10 AS length_cm,
-       try_cast(nullif(regexp_extract(size_info, 'x\\s*([0-9.]+)mm', 1), '') AS DOUBLE) / 10 AS width_cm,
-       try_cast(nullif(regexp_extract(size_info, 'x\\s*[0-9.]+mm\\s*x\\s*([0-9.]+)mm', 1), '') AS DOUBLE) / 10 AS height_cm,
+       {_SIDE.format(side="list_filter(string_split(size_info, ' '), lambda w: w LIKE '%mm')[1]")} AS length_cm,
+       {_SIDE.format(side="list_filter(string_split(size_info, 'x')[2:], lambda w: w LIKE '%mm%')[1]")} AS width_cm,
+       CASE WHEN string_split(size_info, 'x')[2] LIKE '%mm%' THEN
+       {_SIDE.format(side="string_split(size_info, 'x')[3]")} END AS height_cm,
        CAST(NULL AS VARCHAR) AS energy_rating, coalesce(lower(active_status) = 'active', false) AS is_active,
        {parse_time_sql('create_date')} AS created_at, CAST(NULL AS TIMESTAMP) AS updated_at, _region, _source
 FROM asia_products"""
@@ -539,7 +542,7 @@ SELECT order_id, order_status, order_timestamp, total_amount, cursor_at, load_da
 
 VARIANT_PAIRS_SQL = """
 WITH l AS (SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY load_date DESC) AS rn FROM asia_order_items) WHERE rn = 1),
+  SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY load_date DESC) AS rn FROM asia_order_items) WHERE rn = 1 AND order_id IS NOT NULL),
 b AS (SELECT DISTINCT order_id, variant_id FROM l WHERE variant_id IS NOT NULL),
 n AS (SELECT count(DISTINCT order_id) AS n FROM l),
 h AS (SELECT variant_id, count(*) AS baskets FROM b GROUP BY variant_id),

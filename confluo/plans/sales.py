@@ -195,7 +195,7 @@ def top_variants_by_month(spark: SparkSession, root: str, top: int = 10) -> Data
     """The ``top`` asia variants of every month by yen line revenue (ties by smaller id)."""
     lines = current_asia_lines(spark, root).select(
         "order_id", "variant_id", "qty", (F.col("qty") * F.col("unit_price_jpy")).alias("line_amount"))
-    monthly = (lines.join(_asia_order_months(spark, root), "order_id")
+    monthly = (lines.where(F.col("variant_id").isNotNull()).join(_asia_order_months(spark, root), "order_id")
                .groupBy("month", "variant_id")
                .agg(F.sum("qty").cast("bigint").alias("units"),
                     F.sum("line_amount").cast("decimal(20,0)").alias("revenue")))
@@ -228,15 +228,16 @@ def basket_pairs(spark: SparkSession, root: str, min_orders: int = 5) -> DataFra
     one entry per catalogue variant), pairs ``a < b`` are generated inside the
     basket with array functions instead of a self-join, and pair counts are
     combined map-side.  Variants in fewer than ``min_orders`` baskets cannot
-    be in a frequent pair and are dropped before pairing.
+    be in a frequent pair and are dropped before pairing.  Lines without an
+    order id belong to no basket.
     """
-    lines = current_asia_lines(spark, root).select("order_id", "variant_id")
+    lines = current_asia_lines(spark, root).where(F.col("order_id").isNotNull()).select("order_id", "variant_id")
     per_order = lines.groupBy("order_id").agg(F.collect_set("variant_id").alias("items"))
     n_baskets = F.lit(per_order.count())
     item_counts = (per_order.select(F.explode("items").alias("variant_id"))
                    .groupBy("variant_id").agg(F.count(F.lit(1)).alias("baskets")))
     frequent = item_counts.where(F.col("baskets") >= min_orders)
-    frequent_ids = F.broadcast(frequent.select("variant_id"))  # bounded by the catalogue
+    frequent_ids = frequent.select("variant_id")
     kept = (per_order.select("order_id", F.explode("items").alias("variant_id"))
             .join(frequent_ids, "variant_id")
             .groupBy("order_id").agg(F.array_sort(F.collect_list("variant_id")).alias("items")))
@@ -249,7 +250,7 @@ def basket_pairs(spark: SparkSession, root: str, min_orders: int = 5) -> DataFra
     a = frequent.select(F.col("variant_id").alias("variant_a"), F.col("baskets").alias("_ba"))
     b = frequent.select(F.col("variant_id").alias("variant_b"), F.col("baskets").alias("_bb"))
     support = F.col("orders") / n_baskets
-    return (counted.join(F.broadcast(a), "variant_a").join(F.broadcast(b), "variant_b")
+    return (counted.join(a, "variant_a").join(b, "variant_b")
             .select("variant_a", "variant_b", "orders",
                     support.cast("double").alias("support"),
                     (F.col("orders") / F.col("_ba")).cast("double").alias("confidence"),

@@ -216,3 +216,11 @@ def test_basket_pairs_brute_force(spark, scratch):
             want[(a, b)] = (both, round(support, 9), round(both / holding[a], 9),
                             round(support / ((holding[a] / n) * (holding[b] / n)), 9))
     assert got == want
+
+
+def test_components_settle_on_long_chains(spark):
+    order = [1, *range(200, 1, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    nodes = spark.createDataFrame([(i,) for i in range(1, 202)], "node long")
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {**dict.fromkeys(range(1, 201), 1), 201: 201}
