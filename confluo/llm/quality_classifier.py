@@ -27,11 +27,20 @@ GRAMS = (3, 4)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_buckets(word: bytes) -> np.ndarray:
-    """Buckets of a word and of its character n-grams (over bytes, with word ends marked)."""
-    marked = b"<" + word[:64] + b">"
-    return np.array([crc32(word) % BUCKETS, *(crc32(marked[i:i + n], n) % BUCKETS
-                                              for n in GRAMS for i in range(len(marked) - n + 1))], np.int64)
+def word_buckets(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of words and of their character n-grams (over bytes, with word ends marked), and whose each is."""
+    marked = [b"<" + w[:64] + b">" for w in words]
+    letters = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64)
+    at = np.repeat(np.arange(len(words)), [len(m) for m in marked])
+    buckets, owners = [np.array([crc32(w) % BUCKETS for w in words], np.int64)], [np.arange(len(words))]
+    for n in GRAMS:
+        inside = np.flatnonzero(at[:-n + 1] == at[n - 1:])  # n-grams that stay in their word
+        gram = np.full(len(inside), n, np.uint64)
+        for i in range(n):
+            gram = (gram << np.uint64(8)) | letters[inside + i]
+        buckets.append(((gram * _PAIR) >> np.uint64(40)).astype(np.int64) % BUCKETS)
+        owners.append(at[inside])
+    return np.concatenate(buckets), np.concatenate(owners)
 
 
 def pair_buckets(hashes: np.ndarray) -> np.ndarray:
@@ -50,10 +59,10 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     counts: dict[bytes, int] = {}
     for w in words:
         counts[w] = counts.get(w, 0) + 1
-    own = [word_buckets(w) for w in counts]
-    times = np.repeat(list(counts.values()), [len(x) for x in own])
+    own, owners = word_buckets(list(counts))
+    times = np.array(list(counts.values()))[owners]
     pairs = pair_buckets(hashes)
-    buckets, where = np.unique(np.concatenate([*own, pairs]), return_inverse=True)
+    buckets, where = np.unique(np.concatenate([own, pairs]), return_inverse=True)
     return buckets, np.bincount(where, np.concatenate([times, np.ones(len(pairs))])).astype(np.int64)
 
 
@@ -99,10 +108,13 @@ class Scorer:
         self.model, self.remembered = model, remembered
         self._words: dict[bytes, tuple[float, int, int]] = {}
 
-    def _word(self, word: bytes) -> tuple[float, int, int]:
-        buckets = word_buckets(word)
-        self._words[word] = found = float(self.model.pull[buckets].sum()), len(buckets), crc32(word)
-        return found
+    def _learn(self, words: list[bytes]) -> None:
+        """Works out each word's pull, its number of buckets and its hash."""
+        for i in range(0, len(words), 10_000):
+            some = words[i:i + 10_000]
+            buckets, owners = word_buckets(some)
+            pulls = np.bincount(owners, self.model.pull[buckets]).tolist()
+            self._words.update(zip(some, zip(pulls, np.bincount(owners).tolist(), map(crc32, some))))
 
     def score(self, text: str | None) -> float:
         """Probability of class 1; a text without words gets the output's constant."""
@@ -111,8 +123,8 @@ class Scorer:
             return float(1 / (1 + np.exp(-self.model.bias)))
         if len(self._words) > self.remembered:
             self._words.clear()
-        known, add = self._words.get, self._word
-        pulls, sizes, hashes = zip(*(known(w) or add(w) for w in words))
+        self._learn([w for w in set(words) if w not in self._words])
+        pulls, sizes, hashes = zip(*map(self._words.__getitem__, words))
         pairs = pair_buckets(np.array(hashes, np.uint64))
         total = sum(pulls) + float(self.model.pull[pairs].sum(dtype=np.float64))
         odds = self.model.bias + total / (sum(sizes) + len(pairs))
