@@ -80,15 +80,15 @@ def train(texts: list[str | None], labels: list[int], *, size: int = 8, epochs:
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     output, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
-    known = [(f, c, y) for (f, c), y in zip(map(features, texts), labels) if len(f)]
+    known = [(f, (c / c.sum()).astype(np.float32), y) for (f, c), y in zip(map(features, texts), labels) if len(f)]
     steps, done = epochs * len(known), 0
     for _ in range(epochs):
         for k in rng.permutation(len(known)):
-            buckets, counts, label = known[k]
+            buckets, weights, label = known[k]
             step = rate * (1 - done / steps)
             done += 1
-            weights = (counts / counts.sum()).astype(np.float32)
-            mean = weights @ vectors[buckets]
+            had = vectors[buckets]
+            mean = weights @ had
             scores = mean @ output + bias
             error = np.exp(scores - scores.max())
             error /= error.sum()
@@ -97,7 +97,7 @@ def train(texts: list[str | None], labels: list[int], *, size: int = 8, epochs:
             output -= step * np.outer(mean, error)
             bias -= step * error
             # each bucket learns from how much of the text it makes up; the length evens that out
-            vectors[buckets] -= step * np.sqrt(len(buckets)) * weights[:, None] * back
+            vectors[buckets] = had - np.outer(weights, step * len(buckets) ** 0.5 * back)
     return Model((vectors @ (output[:, 1] - output[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
