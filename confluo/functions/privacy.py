@@ -99,6 +99,24 @@ DEFAULT_NUMBERING_PLANS = [
     NumberingPlan("61", "0", r"[2-478][0-9]{8}"),                # Australia
 ]
 
+# The other assigned country calling codes; their numbers are checked by length alone.
+OTHER_CALLING_CODES = """
+7 20 27 36 40 41 47 51 52 53 54 55 56 57 58 60 62 63 64 66 84 90 91 92 93 94 95 98
+211 212 213 216 218 220 221 222 223 224 226 227 228 229 230 231 232 233 234 235 236 237 238 239
+240 241 243 244 245 246 247 248 249 250 251 252 253 254 255 256 257 258
+260 261 262 263 264 265 266 267 268 269 290 291 297 298 299
+350 354 355 356 357 359 370 371 372 373 374 375 376 377 380 381 382 383 385 386 387 389 421 423
+500 501 502 503 504 505 506 507 508 509 590 591 592 593 594 595 596 597 598 599
+670 672 673 674 675 676 677 678 679 680 681 682 683 685 686 687 688 689 690 691 692
+850 852 853 855 856 880 886 960 961 962 963 964 965 966 967 968 970 971 972 973 974 975 976 977
+992 993 994 995 996 998
+""".split()
+# Ivory Coast, Congo and San Marino: a leading zero belongs to the national number.
+ZERO_KEEPING_CODES = ("225", "242", "378")
+_OTHER_CODE = f"^({'|'.join(OTHER_CALLING_CODES)})0?"
+_OTHER_NUMBER = _OTHER_CODE + r"[1-9][0-9]{4,11}\z"
+_ZERO_KEEPING_NUMBER = rf"^(?:{'|'.join(ZERO_KEEPING_CODES)})[0-9]{{5,12}}\z"
+
 _FULL_WIDTH = "０１２３４５６７８９＋"
 _HALF_WIDTH = "0123456789+"
 
@@ -121,7 +139,8 @@ def standardize_phones_sql(column: str, *, default_calling_code: str = "1", plan
     Built as one expression so that a projection costs one call to create;
     the compacted text and its digits are bound once through lambdas.
     """
-    plans = list(plans or DEFAULT_NUMBERING_PLANS)
+    by_default = plans is None
+    plans = DEFAULT_NUMBERING_PLANS if by_default else list(plans)
     by_code = {p.calling_code: p for p in plans}
     if default_calling_code not in by_code:
         raise ValueError(f"no numbering plan for calling code {default_calling_code}")
@@ -140,6 +159,10 @@ def standardize_phones_sql(column: str, *, default_calling_code: str = "1", plan
         f"WHEN startswith(_dg, '{p.calling_code}') "
         f"THEN {e164(strip(f'substring(_dg, {len(p.calling_code) + 1})', p), p)}"
         for p in sorted(plans, key=lambda p: len(p.calling_code)))
+    if by_default:
+        branches += (f" WHEN _dg rlike {sql_literal(_OTHER_NUMBER)} "
+                     f"THEN concat('+', regexp_replace(_dg, {sql_literal(_OTHER_CODE)}, '$1')) "
+                     f"WHEN _dg rlike {sql_literal(_ZERO_KEEPING_NUMBER)} THEN concat('+', _dg)")
     home = by_code[default_calling_code]
     body = (f"CASE WHEN NOT (_dg rlike {sql_literal('^[0-9]{4,17}\\z')}) THEN NULL "
             f"WHEN startswith(_ph, '+') THEN (CASE {branches} END) "
@@ -158,13 +181,15 @@ def standardize_phones(c, *, default_calling_code: str = "1", plans=None) -> Col
     and parentheses are ignored.  A number starting with ``+`` is read
     internationally; any other number is read as a national number of
     ``default_calling_code`` (US by default).  The national number must match
-    the numbering plan of its calling code, after dropping a trunk prefix.
+    the numbering plan of its calling code, after dropping a trunk prefix;
+    without ``plans``, numbers of all other assigned codes are checked by length.
     A column given by name goes through ``standardize_phones_sql``.
     """
     if isinstance(c, str):
         return F.expr(standardize_phones_sql(quote_column(c), default_calling_code=default_calling_code,
                                              plans=plans))
-    plans = list(plans or DEFAULT_NUMBERING_PLANS)
+    by_default = plans is None
+    plans = DEFAULT_NUMBERING_PLANS if by_default else list(plans)
     by_code = {p.calling_code: p for p in plans}
     if default_calling_code not in by_code:
         raise ValueError(f"no numbering plan for calling code {default_calling_code}")
@@ -181,6 +206,9 @@ def standardize_phones(c, *, default_calling_code: str = "1", plans=None) -> Col
                       F.concat(F.lit("+" + plan.calling_code), national))
         cond = digits.startswith(plan.calling_code)
         intl = F.when(cond, e164) if intl is None else intl.when(cond, e164)
+    if by_default:
+        intl = (intl.when(digits.rlike(_OTHER_NUMBER), F.concat(F.lit("+"), F.regexp_replace(digits, _OTHER_CODE, "$1")))
+                .when(digits.rlike(_ZERO_KEEPING_NUMBER), F.concat(F.lit("+"), digits)))
 
     home = by_code[default_calling_code]
     local_national = _strip_trunk(digits, home)

@@ -179,10 +179,18 @@ def test_parse_timestamps_by_name_matches_column_form(spark):
     assert all(a == b for a, b in got)
 
 
+def test_standardize_phones_of_all_countries(spark):
+    values = ["+41 (0)44 555 01 23", "+47 22 55 01 23", "+91 98765 43210", "+55 11 95555-0123", "+40 21 555 0123",
+              "+225 07 55 50 12 34", "+378 0549 555012", "+41 12", "+999 1234567", "+210 1234567"]
+    want = ["+41445550123", "+4722550123", "+919876543210", "+5511955550123", "+40215550123",
+            "+2250755501234", "+3780549555012", None, None, None]
+    assert apply(spark, standardize_phones, values) == want
+
+
 def test_standardize_phones_by_name_matches_column_form(spark):
     values = ["+81 90-1929-6929", "+81-3-2830-5411", "(415) 555-0123", "+1 415 555 0123", "090-6805-6751",
               "０９０-1234-5678", "+81 090-1234-5678", "n/a", "", None, "1-415-555-0123", "+49 30 1234567",
-              "+44 020 7946 0018", "+999 123456"]
+              "+44 020 7946 0018", "+999 123456", "+41 (0)44 555 01 23", "+225 07 55 50 12 34"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     rows = df.select("i", standardize_phones("v").alias("a"), standardize_phones(F.col("v")).alias("b"),
                      japanese_default("v").alias("c"), japanese_default(F.col("v")).alias("d")).orderBy("i").collect()
