@@ -64,6 +64,7 @@ def _column_for(spec: Entity, region: str, name: str, rules: dict, present: set[
 def conform_columns(df: DataFrame, entity: str | Entity, region: str, only=None) -> list[Column]:
     """The canonical column expressions of ``entity`` for ``region``'s raw ``df``.
 
+    A value that does not fit its canonical type becomes NULL.
     ``only`` restricts them to the named canonical columns, in schema order.
     """
     spec = entity_spec(entity)
@@ -73,7 +74,7 @@ def conform_columns(df: DataFrame, entity: str | Entity, region: str, only=None)
     present = set(df.columns)
     wanted = None if only is None else set(only)
     return [
-        _column_for(spec, region, name, rules, present).cast(dtype).alias(name)
+        _column_for(spec, region, name, rules, present).try_cast(dtype).alias(name)
         for name, dtype in spec.columns
         if wanted is None or name in wanted
     ]

@@ -3,15 +3,15 @@
 A row converts at the price of the latest quote of its currency's symbol at
 or before the row's time.  Spark has no as-of join, so the rate history is
 turned into validity intervals ``[fetched_at, next fetched_at)`` that are
-expanded to the UTC days they cover.  Rows then join on the equi-key
-``(symbol, day)`` with the interval as a residual test: each row meets only
-the few quotes of its own day instead of the whole history, and exactly one
+expanded to the hours they cover.  Rows then join on the equi-key
+``(symbol, hour)`` with the interval as a residual test: each row meets only
+the few quotes of its own hour instead of the whole history, and exactly one
 interval contains its time.  Times after the last quote use the last quote
 through a one-row-per-symbol table.
 
-The expanded rate table is broadcast only after counting it against
-``max_broadcast_rows``; larger histories fall back to a shuffled join, where
-adaptive execution splits a day that holds a large share of the rows.
+Spark broadcasts the expanded rate table when its size in bytes allows;
+otherwise both sides are shuffled, and adaptive execution splits an hour that
+holds a large share of the rows.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from confluo.sources.fx import CURRENCY_SYMBOLS, RATE_TYPE
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
 
 def rate_intervals(rates: DataFrame) -> DataFrame:
     """``symbol, price, fetched_at, valid_to``: each quote until the next one (NULL for the last).
@@ -44,14 +42,18 @@ def rate_intervals(rates: DataFrame) -> DataFrame:
                     F.coalesce("_next_in_day", "_next_day_first").alias("valid_to")))
 
 
-def rate_days(rates: DataFrame) -> DataFrame:
-    """Rate intervals expanded to each UTC day they overlap."""
+def hour_of(ts: Column) -> Column:
+    """Whole hours since 1970 in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(ts.cast("timestamp")) / 3600)
+
+
+def rate_hours(rates: DataFrame) -> DataFrame:
+    """Rate intervals expanded to each hour they overlap; the open last one keeps its first hour."""
     intervals = rate_intervals(rates)
-    last_day = F.coalesce(F.to_date(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")),
-                          F.to_date("fetched_at"))
+    last = F.coalesce(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"), F.col("fetched_at"))
     return intervals.select(
         "symbol", "price", "fetched_at", "valid_to",
-        F.explode(F.sequence(F.to_date("fetched_at"), last_day)).alias("day"),
+        F.explode(F.sequence(hour_of(F.col("fetched_at")), hour_of(last))).alias("hour"),
     )
 
 
@@ -69,12 +71,6 @@ def symbol_for(currency: Column) -> Column:
     return out
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
-    if max_rows is not None and df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def with_fx_rate(
     df: DataFrame,
     rates: DataFrame,
@@ -82,34 +78,32 @@ def with_fx_rate(
     at: str,
     currency: str = "currency",
     rate_col: str = "fx_rate",
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``rate_col``: USD per unit of the row's currency at time ``at``.
 
     USD is 1 always.  No quote at or before the time, a NULL time, or an
     unknown currency gives NULL.  Rows are never dropped or repeated.
     """
-    days = rate_days(rates).select(
-        F.col("symbol").alias("_sym"), F.col("day").alias("_day"), F.col("price").alias("_price"),
+    hours = rate_hours(rates).select(
+        F.col("symbol").alias("_sym"), F.col("hour").alias("_hour"), F.col("price").alias("_price"),
         F.col("fetched_at").alias("_from"), F.col("valid_to").alias("_to"))
-    days = _maybe_broadcast(days, max_broadcast_rows)
     last = F.broadcast(last_rates(rates).withColumnRenamed("symbol", "_lsym"))  # one row per symbol
 
     t = F.col(at)
-    keyed = df.withColumn("_sym", symbol_for(F.col(currency))).withColumn("_day", F.to_date(t))
+    keyed = df.withColumn("_sym", symbol_for(F.col(currency))).withColumn("_hour", hour_of(t))
     cond = [
-        keyed["_sym"] == days["_sym"],
-        keyed["_day"] == days["_day"],
-        days["_from"] <= t,
-        days["_to"].isNull() | (t < days["_to"]),
+        keyed["_sym"] == hours["_sym"],
+        keyed["_hour"] == hours["_hour"],
+        hours["_from"] <= t,
+        hours["_to"].isNull() | (t < hours["_to"]),
     ]
-    joined = keyed.join(days, cond, "left").drop(days["_sym"], days["_day"])
+    joined = keyed.join(hours, cond, "left").drop(hours["_sym"], hours["_hour"])
     joined = joined.join(last, joined["_sym"] == last["_lsym"], "left")
     rate = (F.when(F.col(currency) == "USD", F.lit(1).cast(RATE_TYPE))
             .when(t.isNull(), F.lit(None).cast(RATE_TYPE))
             .otherwise(F.coalesce(F.col("_price"), F.when(t >= F.col("last_at"), F.col("last_price")))))
     return joined.withColumn(rate_col, rate.cast(RATE_TYPE)).drop(
-        "_sym", "_day", "_price", "_from", "_to", "_lsym", "last_at", "last_price")
+        "_sym", "_hour", "_price", "_from", "_to", "_lsym", "last_at", "last_price")
 
 
 def to_usd(amount, rate, scale_type: str = "decimal(14,2)") -> Column:
@@ -127,10 +121,8 @@ def convert_currency(
     at: str,
     currency: str = "currency",
     rate_col: str = "fx_rate",
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``<amount>_usd`` for each amount column at the row's as-of rate."""
     amounts = [amounts] if isinstance(amounts, str) else list(amounts)
-    out = with_fx_rate(df, rates, at=at, currency=currency, rate_col=rate_col,
-                       max_broadcast_rows=max_broadcast_rows)
+    out = with_fx_rate(df, rates, at=at, currency=currency, rate_col=rate_col)
     return out.withColumns({f"{a}_usd": to_usd(a, rate_col) for a in amounts})

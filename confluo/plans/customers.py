@@ -11,7 +11,7 @@ from confluo.operators.graph import connected_components, star_edges
 from confluo.operators.versions import change_history, distinct_versions, latest_per_key, scd2_periods, upsert
 from confluo.plans.inputs import conformed, current_rows, raw
 from confluo.session import checkpoint_root, run_folder
-from confluo.sources.tables import read_table, write_table
+from confluo.sources.tables import fs_and_path, path_exists, read_table, write_table
 
 CUSTOMER_KEY = ["_region", "customer_id"]
 TRACKED = ["email", "first_name", "last_name", "phone", "country_code", "is_active", "customer_segment"]
@@ -35,8 +35,7 @@ def upsert_table(spark: SparkSession, table: str, changes: DataFrame, keys, orde
 def upsert_customers(spark: SparkSession, root: str, cut_date: str = "2024-07-01") -> DataFrame:
     """Customers landed before ``cut_date`` as the stored table, merged with the later rows as changes.
 
-    The merge runs twice on a versioned table to show that replaying the
-    same changes leaves the table as it was; the result is read back.
+    The result is read back from the versioned table.
     """
     rows = conformed_customers(spark, root)
     cut = F.lit(cut_date).cast("date")
@@ -45,7 +44,6 @@ def upsert_customers(spark: SparkSession, root: str, cut_date: str = "2024-07-01
     table = run_folder(spark, "customers-upsert")
     write_table(target, table)
     upsert_table(spark, table, changes, CUSTOMER_KEY)
-    upsert_table(spark, table, changes, CUSTOMER_KEY)
     return read_table(spark, table)
 
 
@@ -97,22 +95,34 @@ def purge_expired(customers: DataFrame, as_of: str) -> DataFrame:
 
 
 def purge_customer_table(spark: SparkSession, table: str, purge_log: str, as_of: str) -> DataFrame:
-    """Rewrite a versioned customer table without expired personal data; log the purged ids."""
-    current = read_table(spark, table)
-    result = purge_expired(current, as_of).checkpoint()
+    """Rewrite a versioned customer table without expired personal data; log each purged id once.
+
+    The new snapshot holds none of it.  Earlier snapshots still do: whoever made them
+    deletes them when this function has returned.
+    """
+    result = purge_expired(read_table(spark, table), as_of).checkpoint()
     write_table(result.drop("purged"), table)
-    (result.where("purged").select("customer_id", F.lit(as_of).cast("date").alias("purged_as_of"))
+    purged = result.where("purged").select("customer_id").distinct()
+    if path_exists(spark, purge_log):
+        logged = spark.read.schema("customer_id bigint").parquet(purge_log)
+        purged = purged.join(logged, "customer_id", "left_anti")
+    (purged.withColumn("purged_as_of", F.lit(as_of).cast("date"))
      .write.mode("append").parquet(purge_log))
     return result
 
 
 def gdpr_retention_purge(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
-    """Current eu customers with personal data erased where retention has passed."""
+    """Current eu customers with personal data erased where retention has passed.
+
+    The snapshot written before the purge is deleted once the purged one is in force.
+    """
     checkpoint_root(spark)
     current = current_rows(spark, root, "eu", "customers", "customer_id")
     folder = run_folder(spark, "gdpr-purge")
-    write_table(current, f"{folder}/customers")
+    unpurged = write_table(current, f"{folder}/customers")
     result = purge_customer_table(spark, f"{folder}/customers", f"{folder}/purged_ids", as_of)
+    _, files, path = fs_and_path(spark, unpurged)
+    files.delete(path, True)
     return result.select("customer_id", "email", "first_name", "last_name", "phone",
                          "data_retention_until", "purged")
 

@@ -9,7 +9,6 @@ from confluo.functions.common import strip_whitespace
 from confluo.functions.dates import parse_timestamps
 from confluo.functions.privacy import MASKED_NAME, MASKED_PHONE, SHA256_HEX
 from confluo.functions.text import normalize_emails
-from confluo.operators.joins import broadcast_if_small
 from confluo.operators.quality import (
     ContractColumn,
     apply_contract,
@@ -66,7 +65,7 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     items = raw(spark, root, "asia_order_items")
     orders = raw(spark, root, "asia_orders")
     customers = raw(spark, root, "asia_customers")
-    variant_ids = broadcast_if_small(variants.select("variant_id").distinct())
+    variant_ids = variants.select("variant_id").distinct()
     return union_all([
         not_null_violations(products, "asia_products", "name", "product_id"),
         range_violations(items, "asia_order_items", "qty", "order_item_id", minimum=1),

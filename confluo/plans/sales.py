@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from confluo.operators.currency import to_usd, with_fx_rate
-from confluo.operators.joins import broadcast_if_small
 from confluo.operators.ranking import equal_groups, global_row_number
 from confluo.session import checkpoint_root
 from confluo.plans.inputs import (
@@ -212,9 +211,9 @@ def category_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     variants = current_raw(spark, root, "asia_variants", "variant_id", columns=["product_id"]).select(
         "variant_id", "product_id")
     products = current_raw(spark, root, "asia_products", "product_id", columns=["cat_id"]).select("product_id", F.col("cat_id").alias("category_id"))
-    catalogue = variants.join(broadcast_if_small(products), "product_id", "left").select("variant_id", "category_id")
+    catalogue = variants.join(products, "product_id", "left").select("variant_id", "category_id")
     joined = (lines.join(_asia_order_months(spark, root), "order_id")
-              .join(broadcast_if_small(catalogue), "variant_id", "left"))
+              .join(catalogue, "variant_id", "left"))
     return (joined.groupBy("category_id", "month")
             .agg(F.countDistinct("order_id").alias("orders"),
                  F.sum("qty").cast("bigint").alias("units"),
@@ -346,8 +345,7 @@ def campaign_attribution_by_month(spark: SparkSession, root: str) -> DataFrame:
     """
     orders = orders_in_usd(spark, root, amounts=("total_amount", "discount_amount"), regions=("asia",),
                            columns=["campaign_id"]).where(F.col("campaign_id").isNotNull())
-    campaigns = broadcast_if_small(conformed(spark, root, "asia", "marketing_campaigns")
-                                   .select("campaign_id", "campaign_name").distinct())
+    campaigns = conformed(spark, root, "asia", "marketing_campaigns").select("campaign_id", "campaign_name").distinct()
     return (orders.join(campaigns, "campaign_id")
             .groupBy("campaign_id", "campaign_name", month_of("order_timestamp").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),

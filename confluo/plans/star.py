@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confluo.operators.currency import to_usd, with_fx_rate
-from confluo.operators.joins import broadcast_if_small
 from confluo.operators.quality import union_all
 from confluo.plans.inputs import conformed, current_orders, current_raw, current_rows, fx_rates
 from confluo.session import run_folder
@@ -52,7 +51,7 @@ def dim_product(spark: SparkSession, root: str) -> DataFrame:
     products = conformed(spark, root, "asia", "products").select(
         "product_id", F.col("product_sku").alias("_psku"), "product_name", "category_id",
         F.col("price").alias("_price"), "weight_kg")
-    joined = variants.join(broadcast_if_small(products), "product_id", "left")
+    joined = variants.join(products, "product_id", "left")
     dim = joined.select(
         surrogate_key(F.col("_region"), F.col("variant_id")).alias("product_key"),
         "_region", "variant_id", "product_id", F.col("product_sku").alias("variant_sku"),
@@ -97,13 +96,14 @@ def _known(keys: DataFrame, on: list[str]) -> DataFrame:
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
     """One row per current order of every region with dimension keys, local and USD totals."""
-    orders = current_orders(spark, root)
+    orders = current_orders(spark, root, columns=[
+        "customer_id", "campaign_id", "order_timestamp", "order_status", "currency", "total_amount", "discount_amount"])
     usd = with_fx_rate(orders, fx_rates(spark, root), at="order_timestamp", rate_col="_rate")
     ids = union_all([current_rows(spark, root, r, "customers", "customer_id", columns=[]) for r in ("asia", "eu")])
     customers = _known(ids, ["_region", "customer_id"])
     campaigns = _known(conformed(spark, root, "asia", "marketing_campaigns"), ["_region", "campaign_id"])
     j = (usd.join(customers.withColumnRenamed("_known", "_kc"), ["_region", "customer_id"], "left")
-         .join(broadcast_if_small(campaigns.withColumnRenamed("_known", "_kk")), ["_region", "campaign_id"], "left"))
+         .join(campaigns.withColumnRenamed("_known", "_kk"), ["_region", "campaign_id"], "left"))
     return j.select(
         "_region", "order_id", "customer_id",
         F.when(F.col("_kc"), surrogate_key(F.col("_region"), F.col("customer_id"))).otherwise(F.lit(UNKNOWN_KEY))
@@ -119,12 +119,13 @@ def fact_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each current asia order line with product and date keys and its amount in yen and USD."""
-    lines = current_rows(spark, root, "asia", "order_items", "order_item_id")
+    lines = current_rows(spark, root, "asia", "order_items", "order_item_id",
+                         columns=["order_id", "variant_id", "quantity", "unit_price", "currency"])
     orders = current_orders(spark, root, regions=("asia",), columns=["order_timestamp"]).select(
         "order_id", F.col("order_timestamp").alias("_at"))
     variants = _known(current_raw(spark, root, "asia_variants", "variant_id", columns=[]), ["variant_id"])
     j = (lines.join(orders, "order_id", "left")
-         .join(broadcast_if_small(variants), "variant_id", "left"))
+         .join(variants, "variant_id", "left"))
     priced = with_fx_rate(j, fx_rates(spark, root), at="_at", rate_col="_rate")
     amount = (F.col("quantity") * F.col("unit_price")).cast("decimal(18,2)")
     return priced.select(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 _PREFIX = "v"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,13 +26,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    _, fs, hpath = _fs_and_path(spark, path)
+    _, fs, hpath = fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Snapshot numbers of ``table`` whose write completed, ascending."""
-    jvm, fs, hpath = _fs_and_path(spark, table)
+    jvm, fs, hpath = fs_and_path(spark, table)
     if not fs.exists(hpath):
         return []
     out = []
@@ -61,7 +61,7 @@ def write_table(df: DataFrame, table: str) -> str:
     """Write ``df`` as the next snapshot of ``table``; returns its path."""
     spark = df.sparkSession
     versions = committed_versions(spark, table)
-    _, fs, hpath = _fs_and_path(spark, table)
+    _, fs, hpath = fs_and_path(spark, table)
     taken = [int(s.getPath().getName()[1:]) for s in (fs.listStatus(hpath) if fs.exists(hpath) else [])
              if s.getPath().getName().startswith(_PREFIX) and s.getPath().getName()[1:].isdigit()]
     number = max(taken + versions + [0]) + 1

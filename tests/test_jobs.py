@@ -8,13 +8,14 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
 
 from confluo.operators.conform import conform
 from confluo.operators.drift import drift_report
-from confluo.plans.customers import scd2_merge
+from confluo.plans.customers import gdpr_retention_purge, purge_customer_table, scd2_merge
 from confluo.plans.loading import extract_regions, load_increment, replay_increments, stage_batch
 from confluo.sources.landed import MissingBatchError
 from confluo.sources.sinks import Warehouse, write_processed
@@ -90,6 +91,28 @@ def test_versioned_table_ignores_unfinished_snapshot(spark, scratch):
     assert [r.x for r in read_table(spark, table).collect()] == [2]
 
 
+def test_purge_logs_each_customer_once(spark, scratch):
+    rows = [(1, "a@example.com", "Ann", "Lee", "+1", T(2020, 1, 1)), (2, "b@example.com", "Bo", "Ray", "+2", None)]
+    schema = ("customer_id bigint, email string, first_name string, last_name string, phone string, "
+              "data_retention_until timestamp")
+    write_table(spark.createDataFrame(rows, schema), f"{scratch}/customers")
+    for _ in range(2):
+        purge_customer_table(spark, f"{scratch}/customers", f"{scratch}/log", "2025-01-01")
+    assert sorted(map(tuple, read_table(spark, f"{scratch}/customers").collect())) == [
+        (1, None, None, None, None, T(2020, 1, 1)), rows[1]]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/log").collect()] == [(1, dt.date(2025, 1, 1))]
+
+
+def test_purged_contact_data_is_in_no_file(spark, sf01):
+    tables = f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/gdpr-purge-*/customers"
+    before = set(glob(tables))
+    gdpr_retention_purge(spark, sf01)
+    (table,) = set(glob(tables)) - before
+    expired = spark.read.parquet(f"{table}/*").where("data_retention_until < '2025-01-01'")
+    assert expired.count() > 0
+    assert expired.where("coalesce(email, first_name, last_name, phone) IS NOT NULL").count() == 0
+
+
 def test_warehouse_requires_schema(spark, scratch):
     wh = Warehouse(scratch, {"asia": "asia"})
     with pytest.raises(KeyError):
