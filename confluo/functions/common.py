@@ -14,12 +14,6 @@ def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_int(c) -> Column:
-    """Text to int; empty or unreadable text gives NULL instead of failing."""
-    c = as_col(c)
-    return F.when(c != "", c).try_cast("int")
-
-
 def strip_whitespace(c) -> Column:
     """Remove leading and trailing white space of any kind (not only spaces)."""
     return F.regexp_replace(as_col(c), _OUTER_WHITESPACE, "")

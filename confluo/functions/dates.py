@@ -199,23 +199,3 @@ def parse_timestamps(c) -> Column:
     if isinstance(c, str):
         return F.expr(parse_timestamps_sql(quote_column(c)))
     return F.element_at(F.transform(F.array(date_fields(c)), timestamp_from_fields), 1)
-
-
-def cast_timestamp(c) -> Column:
-    """A typed time column to ``timestamp``.
-
-    Zoned values keep their instant; naive (``timestamp_ntz``) values and
-    dates are read as UTC wall time, which needs a UTC session (see
-    ``confluo.session.use_utc``).
-    """
-    return as_col(c).cast("timestamp")
-
-
-def utc_day(c) -> Column:
-    """The UTC calendar day of a timestamp (UTC session)."""
-    return F.to_date(as_col(c))
-
-
-def utc_month(c) -> Column:
-    """First day of the UTC month of a timestamp (UTC session)."""
-    return F.trunc(F.to_date(as_col(c)), "month")

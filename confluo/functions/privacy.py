@@ -215,11 +215,3 @@ def standardize_phones(c, *, default_calling_code: str = "1", plans=None) -> Col
     local = F.when(_national_valid(local_national, home),
                    F.concat(F.lit("+" + home.calling_code), local_national))
     return F.when(well_formed, F.when(international, intl).otherwise(local))
-
-
-def is_masked_name(c) -> Column:
-    return strip_whitespace(as_col(c)).rlike(MASKED_NAME)
-
-
-def is_masked_phone(c) -> Column:
-    return strip_whitespace(as_col(c)).rlike(MASKED_PHONE)

@@ -48,11 +48,6 @@ def normalize_emails(c) -> Column:
     return F.when(cleaned.rlike(EMAIL_SHAPE_LOWER), cleaned)
 
 
-def is_valid_email(c) -> Column:
-    """True when ``normalize_emails`` keeps the value; false for NULL."""
-    return F.coalesce(normalize_emails(c).isNotNull(), F.lit(False))
-
-
 def normalize_gender(c) -> Column:
     """m/male, f/female, o/other (any case, untrimmed) to Male/Female/Other; else NULL."""
     lowered = F.lower(as_col(c))

@@ -53,17 +53,6 @@ def upsert(target: DataFrame, changes: DataFrame, keys, order_by=("load_date",))
     return kept.unionByName(newest).select(*target.columns)
 
 
-def upsert_newer(target: DataFrame, changes: DataFrame, keys, order_by=("load_date",)) -> DataFrame:
-    """Merge keeping, per key, the greatest ``order_by`` among stored and changed rows.
-
-    Unlike ``upsert`` an older change never replaces a newer stored row, so
-    arrival order does not matter and replaying a batch changes nothing.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    both = target.unionByName(changes.select(*target.columns))
-    return latest_per_key(both, keys, order_by)
-
-
 def change_history(
     versions: DataFrame,
     key: str,

@@ -48,8 +48,3 @@ def latest_load_date(df: DataFrame):
     if row is None or row["d"] is None:
         raise MissingBatchError("table has no landed batches")
     return row["d"]
-
-
-def scan_latest_partition(df: DataFrame) -> DataFrame:
-    """Rows of the newest batch, found first so that the scan prunes by a literal."""
-    return df.where(F.col("load_date") == F.lit(latest_load_date(df)))

@@ -197,6 +197,8 @@ def revenue_batch(batch: DataFrame, batch_id: int, *, folder: str, staging: str,
     staged_progress = stage(spark, seen, staging, batch_id, "progress")
     replace_partitions(staged_orders, orders, BUCKET)
     replace_partitions(staged_windows, windows, "_day")
+    # the staged days, since a replay finds its changes already in place
+    days = [r[0] for r in staged_windows.select("_day").distinct().collect()]
     _refresh_final(spark, windows, final, staged_progress, days)
     staged_progress.write.mode("overwrite").parquet(progress)
 

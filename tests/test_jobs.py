@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from confluo.operators.conform import conform
 from confluo.operators.drift import drift_report
 from confluo.plans.customers import gdpr_retention_purge, purge_customer_table, scd2_merge
-from confluo.plans.loading import extract_regions, load_increment, replay_increments, stage_batch
+from confluo.plans.loading import (
+    extract_increment,
+    extract_regions,
+    load_batches,
+    load_increment,
+    replay_increments,
+    stage_batch,
+)
 from confluo.sources.landed import MissingBatchError
 from confluo.sources.sinks import Warehouse, write_processed
 from confluo.sources.tables import read_table, write_table
@@ -155,6 +162,39 @@ def test_incremental_replay_equals_batch_by_batch_load(spark, scratch):
                           (4, "pending", dt.date(2024, 1, 3)), (5, "new", dt.date(2024, 1, 5))}
 
 
+def test_loading_all_batches_survives_a_stop_before_the_cursor(spark, scratch):
+    from confluo.functions.dates import parse_timestamps
+
+    rows = spark.createDataFrame([r for b in _batches() for r in b], ORDERS_SCHEMA).withColumn(
+        "cursor_at", parse_timestamps("processed_date"))
+
+    def load(batches, cursors):
+        report = load_batches(spark, batches, key="order_id", target=f"{scratch}/target", cursors=cursors,
+                              region="asia", entity="orders")
+        target = {(r.order_id, r.status) for r in read_table(spark, f"{scratch}/target").collect()}
+        return target, sorted((r.load_date.day, r.rows, r.loaded, r.without_change_time, r.skipped)
+                              for r in report.collect())
+
+    load(rows.where("load_date < '2024-01-05'"), f"{scratch}/cursors")
+    target, report = load(rows.where("load_date >= '2024-01-05'"), f"{scratch}/cursors")
+    assert target == {(1, "shipped"), (3, "new"), (4, "pending"), (5, "new")}
+    assert report == [(5, 2, 1, 0, False), (6, 1, 0, 0, True)]
+    # The target is there, the cursor was never written: everything loads again.
+    again, report = load(rows, f"{scratch}/lost")
+    assert again == target
+    assert report == [(1, 3, 2, 1, False), (3, 4, 3, 0, False), (5, 2, 1, 0, False), (6, 1, 0, 0, True)]
+
+
+def test_extract_counts_rows_without_change_time(spark, scratch):
+    source = spark.createDataFrame([(1, T(2024, 1, 1)), (2, T(2024, 1, 2)), (3, None)], "id bigint, at timestamp")
+    for cursor, ids in ((None, [1, 2]), (T(2024, 1, 1), [2]), (T(2024, 1, 1), [2])):
+        landed = extract_increment(spark, source, F.col("at"), zone=f"{scratch}/zone", cursors=f"{scratch}/cursors",
+                                   region="asia", entity="orders", cursor=cursor)
+        assert sorted(r.id for r in landed.collect()) == ids
+    log = spark.read.parquet(f"{scratch}/zone/_extracts/asia_orders")
+    assert [r.without_change_time for r in log.collect()] == [1, 1]
+
+
 def test_scd2_merge_equals_full_history(spark):
     from confluo.operators.versions import scd2_periods
     from confluo.plans.customers import TRACKED
