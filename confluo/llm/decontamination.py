@@ -1,30 +1,25 @@
 """Finds benchmark items that stand in documents, exactly or with edits.
 
-A document window as long as an item is compared with the item by edit distance:
-
-1. Windows.  An item is cut into short pieces.  Edits can break only as many pieces as there are
-   edits, so a window close to the item still holds several whole pieces, each at about its
-   place.  One pass of a multi-string automaton over the whole text finds all pieces; a window is
-   placed wherever two pieces of an item agree on where the item would start.
-2. CGK embedding (Chakraborty, Goldenberg and Koucky 2016).  A shared random walk copies a text
-   letter by letter, repeating some letters, so texts a few edits apart fall back into step
-   and end up a small Hamming distance apart.
-3. Bit-sampling LSH.  Each table compares a few sampled places of the embeddings; the number of
-   tables follows from the wanted recall at the largest allowed distance.
-4. Candidates are verified by exact edit distance to the best-matching part of the window.
-
-The benchmark is read in blocks, so its automaton and embeddings stay small in every worker
-however many items there are; documents are never shuffled.
+No match within the allowed edits is lost, wherever the edits fall:
+
+1. Parts.  An item is cut into parts.  At least one part has no more than its share of the edits.
+2. Shared grams.  An edit breaks at most ``GRAM`` of a part's overlapping grams, so a known number of
+   them survives (the q-gram lemma, Jokinen and Ukkonen 1991).  Each says where the part would
+   start, and edits shift that by at most their number.  Places where enough grams agree are kept.
+3. Halves of a part fit into a machine word.  At least one half has no more than its share of the
+   part's edits, which a bit-parallel edit distance tests for many places at once.
+4. What is left is verified by the exact edit distance of the whole item to the text around it.
+
+The time grows with the number of items times the length of the texts.  The benchmark is read in
+blocks, so its tables stay small in every worker; documents are never shuffled.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,13 +27,14 @@ from pyspark.sql import functions as F
 
 from confluo.llm.tokens import once_per_worker
 
-PIECE = 9
-SAMPLED = 4
+GRAM = 4
+PART = 124  # most letters in a part; a half has to fit into 64 bits
+PARTS_AT_ONCE = 200
+BANDS = 3  # more are narrower: fewer places by chance, but more to count
 ITEMS_AT_ONCE = 20_000
-#: Share of the embedding's places at which texts at the allowed edit distance still agree.
-AGREE = 0.35
-PASSES = 4  # independent walks
-LETTERS = 1 << 12
+STEP = 4096  # letters whose grams are counted together
+LETTERS_AT_ONCE = 1 << 20
+PLACES_AT_ONCE = 2048
 
 
 _PLAIN = bytes(range(9)) + b"     " + bytes(range(14, 65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -49,42 +45,15 @@ def plain(text: str) -> str:
     return text.encode("utf-8", "surrogatepass").translate(_PLAIN).decode("utf-8", "surrogatepass")
 
 
-def tables_for(recall: float, agree: float = AGREE, sampled: int = SAMPLED) -> int:
-    """Tables that miss a pair with this agreement at most once in ``1 / (1 - recall)`` times."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - agree ** sampled))
-
-
-class Walks:
-    """CGK embeddings: at each step the walk writes the current letter and moves on, or not, by a random bit of it."""
-
-    def __init__(self, length: int, seed: int):
-        self.length = length
-        self.moves = np.random.default_rng(seed).integers(0, 2, (2 * length, LETTERS), dtype=np.uint8)
-
-    def embed(self, texts: list[str]) -> np.ndarray:
-        """One row for each text; places behind its end are 0."""
-        codes = np.zeros((len(texts), self.length + 1), np.int32)
-        for row, text in zip(codes, texts):
-            letters = np.frombuffer(text[:self.length].encode("utf-32-le", "surrogatepass"), "<u4") % LETTERS
-            row[:len(letters)] = letters
-        out = np.zeros((len(texts), 2 * self.length), np.int16)
-        at, rows = np.zeros(len(texts), np.int64), np.arange(len(texts))
-        for step, moves in enumerate(self.moves):
-            letter = codes[rows, at]
-            out[:, step] = letter
-            at = np.minimum(at + moves[letter], self.length)
-        return out
-
-
-def edits_within(item: str, window: str, most: int) -> int | None:
-    """Least edits that turn ``item`` into some part of ``window``, or None above ``most`` (bit-parallel, Myers 1999)."""
+def best_place(item: str, window: str) -> tuple[int, int]:
+    """Least edits that turn ``item`` into some part of ``window``, and where that part ends (bit-parallel, Myers 1999)."""
     m = len(item)
     at: dict[str, int] = defaultdict(int)
     for i, c in enumerate(item):
         at[c] |= 1 << i
     full, last = (1 << m) - 1, 1 << (m - 1)
-    up, down, score, best = full, 0, m, m
-    for c in window:
+    up, down, score, best = full, 0, m, (m, 0)
+    for end, c in enumerate(window, 1):
         eq = at.get(c, 0)
         cross = (((eq & up) + up) ^ up) | eq
         high = down | (full & ~(cross | up))
@@ -93,97 +62,198 @@ def edits_within(item: str, window: str, most: int) -> int | None:
         high, low = (high << 1) & full, (low << 1) & full
         eq |= down
         up, down = low | (full & ~(eq | high)), high & eq
-        best = min(best, score)
-    return best if best <= most else None
+        if score < best[0]:
+            best = score, end
+    return best
+
+
+def edits_within(item: str, window: str, most: int) -> int | None:
+    """Least edits that turn ``item`` into some part of ``window``, or None above ``most``."""
+    edits, _ = best_place(item, window)
+    return edits if edits <= most else None
+
+
+def cut(length: int, edits: int, most: int) -> list[tuple[int, int, int]]:
+    """(start, length, edits) of even parts of at most ``most`` letters; one of them has no more than these edits."""
+    n = -(-length // most)
+    bounds = [i * length // n for i in range(n + 1)]
+    return [(a, b - a, edits * (b - a) // length) for a, b in zip(bounds, bounds[1:])]
+
+
+def letters_of(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def grams_of(letters: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of the gram at each place; equal grams have equal ones."""
+    n = max(0, len(letters) - GRAM + 1)
+    mixed = np.zeros(n, np.uint32)
+    for i in range(GRAM):
+        mixed = (mixed + letters[i:i + n]) * np.uint32(0x9E3779B1)
+        mixed ^= mixed >> np.uint32(15)
+    return mixed >> np.uint32(16)
+
+
+class Grams:
+    """Counts, for some parts of items, the grams that a text shares with them at about the right places."""
+
+    def __init__(self, parts: list[tuple[np.ndarray, int]]):
+        """``parts`` are letters and allowed edits."""
+        self.before = max(len(t) for t, _ in parts)
+        self.slack = max(e for _, e in parts)
+        self.band = -(-self.slack // (BANDS - 1)) or 1  # places of one match lie in this many neighbouring bands
+        self.wide = (2 * BANDS - 1) * self.band
+        self.reach = self.before + self.wide + self.slack
+        self.bands = (STEP + self.reach + self.before) // self.band + BANDS
+        self.needed = np.array([[len(t) - GRAM + 1 - GRAM * e] for t, e in parts], np.int32)
+        codes = [grams_of(t) for t, _ in parts]
+        owners = np.repeat(np.arange(len(parts)), [len(c) for c in codes])
+        offsets = np.concatenate([np.arange(len(c)) for c in codes])
+        code = np.concatenate(codes)
+        order = np.argsort(code, kind="stable")
+        self.sizes = np.bincount(code, minlength=1 << 16)
+        self.firsts = np.cumsum(self.sizes) - self.sizes
+        self.places = (owners * self.bands * self.band + self.before - offsets)[order].astype(np.uint32)
+
+    def near(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(part, place): parts may start in the ``wide`` letters from there; for at most ``STEP + reach`` grams."""
+        sizes = self.sizes[grams]
+        shared = np.flatnonzero(sizes)
+        sizes = sizes[shared]
+        ends = np.cumsum(sizes)
+        which = np.repeat(self.firsts[grams[shared]] - ends + sizes, sizes)
+        which += np.arange(len(which))
+        bands = self.places[which]
+        bands += np.repeat(shared.astype(np.uint32), sizes)
+        bands //= np.uint32(self.band)
+        counts = np.bincount(bands, minlength=len(self.needed) * self.bands).astype(np.int32).reshape(-1, self.bands)
+        total = counts[:, BANDS - 1:].copy()
+        for i in range(BANDS - 1):
+            total += counts[:, i:i - BANDS + 1]
+        part, band = np.divmod(np.flatnonzero(total >= self.needed), total.shape[1])
+        # neighbouring bands count the same grams: one place stands for up to BANDS of them
+        new = np.ones(len(part), bool)
+        new[1:] = (np.diff(part) != 0) | (np.diff(band) != 1)
+        order = np.arange(len(part))
+        first = (order - np.maximum.accumulate(np.where(new, order, 0))) % BANDS == 0
+        return part[first], band[first] * self.band - self.before
+
+
+class Halves:
+    """Edit distances of short patterns to many places at once."""
+
+    def __init__(self, patterns: list[tuple[np.ndarray, int]]):
+        self.sizes = np.array([len(t) for t, _ in patterns], np.uint64)
+        self.most = np.array([e for _, e in patterns], np.uint64)
+        # patterns end at the highest bit; bits below a pattern match every letter and so cost nothing
+        self.unused = np.array([(1 << (64 - len(t))) - 1 for t, _ in patterns], np.uint64)
+        self.at = np.repeat(self.unused[:, None], 256, 1)  # letters that share a cell only add places to verify
+        for row, (letters, _) in zip(self.at, patterns):
+            for i, c in enumerate((letters & 255).tolist(), 64 - len(letters)):
+                row[c] |= np.uint64(1 << i)
+
+    def close(self, which: np.ndarray, starts: np.ndarray, width: int, letters: np.ndarray) -> np.ndarray:
+        """Whether a pattern stands within its edits in the ``width`` letters from a start on."""
+        one, top = np.uint64(1), np.uint64(63)
+        rows, flat = which * 256, self.at.ravel()
+        up, down = ~self.unused[which], np.zeros(len(which), np.uint64)
+        score = self.sizes[which]
+        best = score.copy()
+        for i in range(width):
+            eq = flat.take(rows + letters.take(starts + i, mode="clip"), mode="clip")
+            cross = (((eq & up) + up) ^ up) | eq
+            high, low = down | ~(cross | up), up & cross
+            score += high >> top
+            score -= low >> top
+            np.minimum(best, score, out=best)
+            high <<= one
+            low <<= one
+            eq |= down
+            up, down = low | ~(eq | high), high & eq
+        return best <= self.most[which]
 
 
 class Matcher:
     """Finds a block of items in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float, recall: float, seed: int = 11):
+    def __init__(self, items: list[tuple[int, str]], max_edits: float):
         self.items = [(i, plain(t)) for i, t in items if t]
-        self.max_edits = max_edits
-        places = defaultdict(list)
-        for k, (_, text) in enumerate(self.items):
-            for start in range(0, max(1, len(text) - PIECE + 1), PIECE):
-                places[text[start:start + PIECE]].append((k, start))
-        self.finder = ahocorasick.Automaton()
-        for piece, where in places.items():
-            self.finder.add_word(piece, (len(piece), where))
-        if places:
-            self.finder.make_automaton()
-        longest = max((len(t) for _, t in self.items), default=1)
-        rng = np.random.default_rng(seed)
-        self.walks = [Walks(longest, seed + p) for p in range(PASSES)]
-        self.codes = [w.embed([t for _, t in self.items]) for w in self.walks]
-        tables = -(-tables_for(recall) // PASSES)
-        self.samples = [rng.random((PASSES, tables, SAMPLED)) for _ in self.items]
-
-    def windows(self, text: str) -> set[tuple[int, int]]:
-        """(item, start) where two pieces of the item, or its only one, agree on the start."""
-        starts = defaultdict(set)
-        for end, (size, where) in self.finder.iter(text):
-            for k, offset in where:
-                starts[k].add((end + 1 - size - offset, offset))
-        found = set()
-        for k, hits in starts.items():
-            length = len(self.items[k][1])
-            slack = max(2, int(self.max_edits * length))
-            if length < 2 * PIECE:
-                found.update((k, s) for s, _ in hits)
+        self.most = [int(max_edits * len(t)) for _, t in self.items]
+        cuts = sorted((size, edits, k, start) for k, (_, text) in enumerate(self.items)
+                      for start, size, edits in cut(len(text), self.most[k], PART))  # those of one size share bands
+        parts, halves, self.offsets = [], [], []
+        for size, edits, k, start in cuts:
+            letters = letters_of(self.items[k][1][start:start + size])
+            parts.append((letters, edits))
+            for a, n, e in cut(size, edits, -(-size // 2)):
+                halves.append((letters[a:a + n], e))
+                self.offsets.append(a)
+        self.owners = np.array([(k, start) for _, _, k, start in cuts])
+        self.offsets = np.array(self.offsets)
+        self.halves = Halves(halves)
+        self.grams = [Grams(parts[i:i + PARTS_AT_ONCE]) for i in range(0, len(parts), PARTS_AT_ONCE)]
+
+    def windows(self, letters: np.ndarray) -> list[tuple[int, int, int]]:
+        """(item, from, to): stretches that hold every match, sorted, those of one item apart."""
+        codes, low, found = grams_of(letters), (letters & 255).astype(np.int64), []
+        for g, grams in enumerate(self.grams):
+            near = [(part + g * PARTS_AT_ONCE, start + at) for at in range(0, len(codes), STEP)
+                    for part, start in [grams.near(codes[at:at + STEP + grams.reach])]]
+            if not near:
                 continue
-            ordered = sorted(hits)
-            for (s, o), (s2, o2) in zip(ordered, ordered[1:]):
-                if s2 - s <= slack and o != o2:
-                    found |= {(k, s), (k, s2)}
-        return found
-
-    def similar(self, asked: list[tuple[int, str]]) -> np.ndarray:
-        """Which (item, window text) pairs agree in some table of sampled places."""
-        hit = np.zeros(len(asked), bool)
-        which = np.array([k for k, _ in asked])
-        for p, walks in enumerate(self.walks):
-            for i in range(0, len(asked), 4096):
-                block = which[i:i + 4096]
-                codes = walks.embed([t for _, t in asked[i:i + 4096]])
-                sizes = np.array([len(self.items[k][1]) for k in block])
-                at = (np.stack([self.samples[k][p] for k in block]) * (1.8 * sizes)[:, None, None]).astype(int)
-                rows = np.arange(len(block))[:, None, None]
-                same = codes[rows, at] == self.codes[p][block[:, None, None], at]
-                hit[i:i + 4096] |= same.all(2).any(1)
-        return hit
+            parts, starts = map(np.concatenate, zip(*near))
+            for i in range(0, len(parts), PLACES_AT_ONCE):
+                part, start = parts[i:i + PLACES_AT_ONCE], starts[i:i + PLACES_AT_ONCE]
+                close = np.zeros(len(part), bool)
+                for half in range(2):
+                    left = np.flatnonzero(~close)
+                    which = 2 * part[left] + half
+                    close[left] = self.halves.close(which, start[left] + self.offsets[which] - grams.slack,
+                                                    grams.wide + 2 * grams.slack + (grams.before + 1) // 2, low)
+                found += [(k, s - offset, s - offset + grams.wide)
+                          for (k, offset), s in zip(self.owners[part[close]].tolist(), start[close].tolist())]
+        merged: list[tuple[int, int, int]] = []
+        for k, a, b in sorted((k, a - self.most[k], b + len(self.items[k][1]) + 2 * self.most[k]) for k, a, b in found):
+            if merged and merged[-1][0] == k and a <= merged[-1][2]:
+                merged[-1] = k, merged[-1][1], max(b, merged[-1][2])
+            else:
+                merged.append((k, a, b))
+        return merged
 
     def find(self, texts: list[str | None]) -> list[tuple[int, int, int, int]]:
-        """(text position, item id, start, edits), the best window of each text and item."""
-        asked, where = [], []
+        """(text position, item id, start, edits), the best place of each text and item."""
         plains = [plain(t) if t else "" for t in texts]
-        if not self.items:
-            return []
+        found, first, size = [], 0, 0
         for n, text in enumerate(plains):
-            for k, start in self.windows(text):
-                start = max(0, start)
-                asked.append((k, text[start:start + len(self.items[k][1])]))
-                where.append((n, start))
-        if not asked:
-            return []
+            size += len(text) + 1
+            if size >= LETTERS_AT_ONCE or n == len(plains) - 1:
+                found += [(first + i, *rest) for i, *rest in self._find(plains[first:n + 1])]
+                first, size = n + 1, 0
+        return found
+
+    def _find(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
+        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for i in np.flatnonzero(self.similar(asked)):
-            (k, _), (n, start) = asked[i], where[i]
+        for k, a, b in self.windows(letters_of("\0".join(texts))):
             item_id, item = self.items[k]
-            most = int(self.max_edits * len(item))
-            edits = edits_within(item, plains[n][max(0, start - most):start + len(item) + most], most)
-            if edits is not None:
-                best[n, item_id] = min(best.get((n, item_id), (edits, start)), (edits, start))
+            for n in range(max(0, int(np.searchsorted(starts, a, "right")) - 1), int(np.searchsorted(starts[:-1], b))):
+                at = max(0, a - int(starts[n]))
+                window = texts[n][at:b - int(starts[n])]
+                edits, end = best_place(item, window)
+                if edits <= self.most[k]:
+                    _, size = best_place(item[::-1], window[:end][::-1])
+                    place = edits, at + end - size
+                    best[n, item_id] = min(best.get((n, item_id), place), place)
         return [(n, item_id, start, edits) for (n, item_id), (edits, start) in best.items()]
 
 
 def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
-               item_id: str = "item_id", item_text: str = "text", *, max_edits: float = 0.2, recall: float = 0.99,
+               item_id: str = "item_id", item_text: str = "text", *, max_edits: float = 0.2,
                least_length: int = 20) -> DataFrame:
     """``docs`` with a column ``matches``: an array of ``item_id, start, edits``, empty for clean documents.
 
     An item matches where its text stands in the document with at most ``max_edits`` edits per
-    letter; case and kind of white space don't count.  Items under ``least_length`` letters
+    letter, and every such item is found, with its best place; case and kind of white space don't count.  Items under ``least_length`` letters
     would match by chance and are left out, as are null ones.  Null and empty texts match
     nothing.  Repeated rows each get their matches; a column named ``matches`` is replaced.
     """
@@ -195,7 +265,7 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
         @F.pandas_udf("array<struct<item_id:long,start:long,edits:long>>")
         def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            matcher = once_per_worker(("items", name), lambda: Matcher(shared.value, max_edits, recall))
+            matcher = once_per_worker(("items", name), lambda: Matcher(shared.value, max_edits))
             for texts in batches:
                 out: list[list] = [[] for _ in range(len(texts))]
                 for n, item, start, edits in matcher.find(list(texts)):
