@@ -23,13 +23,20 @@ from confluo.session import checkpoint_root
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IPV4 = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,2}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+#: Without country code or brackets, separators and a usual grouping tell a phone number from other numbers.
+_NATIONAL = (r"(?=\d)(?<![\w+.-])(?:(?:1[ .-])?[2-9]\d\d[ .-]\d{3}[ .-]\d{4}|0\d{1,4}[ ./-]\d{3,4}[ .-]?\d{3,4}|0\d(?:[ .-]\d\d){4})"
+             r"(?![ .-]?\d)")
+PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,2}(?!\d)"
+         r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|" + _NATIONAL)
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\d)"
-SECRET = r"""(?<=(?i:password|passwd|token|secret|api_key)[ ]{0,2}[=:][ ]{0,2}["']?)[A-Za-z0-9+/_-]{8,}|(?<!\w)AKIA[0-9A-Z]{12,}"""
+#: A credential reaches to its closing quote, or to white space; the first look back is there for speed.
+SECRET = (r"""(?<=[=: "'])(?<=(?i:password|passwd|token|secret|api_key)["']?[ ]{0,2}[=:][ ]{0,2}["']?)"""
+          r"""(?:(?<=")[^"\n]+(?:(?<=\\)"[^"\n]*)*(?=")|(?<=')[^'\n]+(?=')|(?=\S*[\p{L}\p{N}])[^\s"']\S*(?<![.,;:)}\]"']))"""
+          r"""|(?<!\w)AKIA[0-9A-Z]{12,}""")
 #: Titles by gender; a name follows.
 FEMALE, MALE = "Mrs|Ms|Miss|Madam|Frau|Mme|Señora|Sra|Госпожа|г-жа", "Mr|Sir|Herr|Monsieur|Señor|Sr|Господин|г-н"
 NAME = rf"(?<![\p{{L}}])(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}"
-FOUND = "|".join((EMAIL, IPV4, PHONE, CARD, SECRET, NAME))
+FOUND = "|".join((SECRET, EMAIL, IPV4, PHONE, CARD, NAME))  # a credential may hold what looks like another kind
 
 #: Given names and syllables of family names, by gender and script.
 GIVEN = {
@@ -49,9 +56,8 @@ def _digits(value: Column) -> Column:
 
 
 def _kind(value: Column) -> Column:
-    return (F.when(value.contains("@"), "email").when(value.rlike(rf"^{IPV4}$"), "ipv4")
-            .when(value.rlike(r"^[+(]"), "phone").when(value.rlike(r"^\d[\d -]*$"), "card")
-            .when(value.rlike(rf"^(?:{FEMALE}|{MALE})\.? "), "name").otherwise("secret"))
+    kinds = {"email": EMAIL, "ipv4": IPV4, "phone": PHONE, "card": CARD, "name": NAME}
+    return F.coalesce(*(F.when(value.rlike(rf"^(?:{pattern})$"), kind) for kind, pattern in kinds.items()), F.lit("secret"))
 
 
 def _canonical(kind: Column, value: Column) -> Column:
@@ -59,7 +65,7 @@ def _canonical(kind: Column, value: Column) -> Column:
     digits = _digits(value)
     gender = F.when(value.rlike(rf"^(?:{FEMALE})\.? "), "f").otherwise("m")
     return (F.when(kind == "email", F.lower(value)).when(kind == "card", digits)
-            .when(kind == "phone", F.when(F.length(digits) == 10, F.concat(F.lit("1"), digits)).otherwise(digits))
+            .when(kind == "phone", F.when(digits.rlike("^[1-9][0-9]{9}$"), F.concat(F.lit("1"), digits)).otherwise(digits))
             .when(kind == "name", F.concat(gender, F.regexp_replace(value, r"^\S+", ""))).otherwise(value))
 
 
@@ -75,7 +81,8 @@ def _same_shape(value: Column, noise: Column) -> Column:
                        .otherwise(F.substr(noise, at, F.lit(1))))
                 .when(c.rlike("[a-z]"), F.substr(letters, at, F.lit(1)))
                 .when(c.rlike("[A-Z]"), F.upper(F.substr(letters, at, F.lit(1))))
-                .when(c.rlike("[0-9]"), F.substr(F.translate(noise, "abcdef", "274953"), at, F.lit(1))).otherwise(c))
+                .when(c.rlike("[0-9]"), F.substr(F.translate(noise, "abcdef", "274953"), at, F.lit(1)))
+                .when(c.rlike(r"[\p{L}\p{N}]"), F.substr(letters, at, F.lit(1))).otherwise(c))
 
     return F.array_join(F.transform(F.split(value, ""), swapped), "")
 
@@ -117,8 +124,11 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
             full = F.concat(full, _one_of(SYLLABLES[script], noise, 61), _one_of(SYLLABLES[script], noise, 65))
         fits = value.startswith(gender) & (value.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"))
         name = F.when(fits, full) if name is None else name.when(fits, full)
+    secret = F.when(value.rlike(r"[\p{L}\p{N}]"), _same_shape(value, noise)).otherwise(F.substring(noise, 1, 12))
+    if attempt > 2:  # short credentials can use up all others of their shape
+        secret = F.concat(secret, F.substring(noise, 65, 2 * attempt))
     return (F.when(kind == "email", email).when(kind == "ipv4", ipv4).when(kind == "phone", phone)
-            .when(kind == "card", card).when(kind == "name", name).otherwise(_same_shape(value, noise)))
+            .when(kind == "card", card).when(kind == "name", name).otherwise(secret))
 
 
 def _in_format(kind: Column, mention: Column, surrogate: Column) -> Column:
