@@ -12,6 +12,7 @@ reduced to the one number by which it moves the score, and a word's number is wo
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -24,23 +25,31 @@ from confluo.llm.tokens import REMEMBERED, once_per_worker
 
 BUCKETS = 1 << 18
 GRAMS = (3, 4)
+BLOCK = 1 << 20  # letters
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_buckets(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of words and of their character n-grams (over bytes, with word ends marked), and whose each is."""
-    marked = [b"<" + w[:64] + b">" for w in words]
-    letters = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64)
-    at = np.repeat(np.arange(len(words)), [len(m) for m in marked])
+def word_buckets(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of words and of their character n-grams (over bytes, with word ends marked), and whose each is.
+
+    They come in blocks, which bounds the memory for words of any length.
+    """
+    letters = np.frombuffer(b"".join(b"<" + w + b">" for w in words), np.uint8)
+    ends = np.cumsum([len(w) + 2 for w in words])
     buckets, owners = [np.array([crc32(w) % BUCKETS for w in words], np.int64)], [np.arange(len(words))]
-    for n in GRAMS:
-        inside = np.flatnonzero(at[:-n + 1] == at[n - 1:])  # n-grams that stay in their word
-        gram = np.full(len(inside), n, np.uint64)
-        for i in range(n):
-            gram = (gram << np.uint64(8)) | letters[inside + i]
-        buckets.append(((gram * _PAIR) >> np.uint64(40)).astype(np.int64) % BUCKETS)
-        owners.append(at[inside])
-    return np.concatenate(buckets), np.concatenate(owners)
+    for start in range(0, len(letters), BLOCK):
+        block = letters[start:start + BLOCK + max(GRAMS) - 1].astype(np.uint64)
+        at = np.searchsorted(ends, np.arange(start, start + len(block)), "right")
+        for n in GRAMS:
+            inside = np.flatnonzero(at[:-n + 1] == at[n - 1:])  # n-grams that stay in their word
+            inside = inside[inside < BLOCK]
+            gram = np.full(len(inside), n, np.uint64)
+            for i in range(n):
+                gram = (gram << np.uint64(8)) | block[inside + i]
+            buckets.append(((gram * _PAIR) >> np.uint64(40)).astype(np.int64) % BUCKETS)
+            owners.append(at[inside])
+        yield np.concatenate(buckets), np.concatenate(owners)
+        buckets, owners = [], []
 
 
 def pair_buckets(hashes: np.ndarray) -> np.ndarray:
@@ -59,11 +68,13 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     counts: dict[bytes, int] = {}
     for w in words:
         counts[w] = counts.get(w, 0) + 1
-    own, owners = word_buckets(list(counts))
-    times = np.array(list(counts.values()))[owners]
+    times = np.array(list(counts.values()))
     pairs = pair_buckets(hashes)
-    buckets, where = np.unique(np.concatenate([own, pairs]), return_inverse=True)
-    return buckets, np.bincount(where, np.concatenate([times, np.ones(len(pairs))])).astype(np.int64)
+    total = np.bincount(pairs, minlength=BUCKETS)
+    for own, owners in word_buckets(list(counts)):
+        total += np.bincount(own, times[owners], BUCKETS).astype(np.int64)
+    buckets = np.flatnonzero(total)
+    return buckets, total[buckets]
 
 
 @dataclass
@@ -112,9 +123,11 @@ class Scorer:
         """Works out each word's pull, its number of buckets and its hash."""
         for i in range(0, len(words), 10_000):
             some = words[i:i + 10_000]
-            buckets, owners = word_buckets(some)
-            pulls = np.bincount(owners, self.model.pull[buckets]).tolist()
-            self._words.update(zip(some, zip(pulls, np.bincount(owners).tolist(), map(crc32, some))))
+            pulls, sizes = np.zeros(len(some)), np.zeros(len(some), np.int64)
+            for buckets, owners in word_buckets(some):
+                pulls += np.bincount(owners, self.model.pull[buckets], len(some))
+                sizes += np.bincount(owners, minlength=len(some))
+            self._words.update(zip(some, zip(pulls.tolist(), sizes.tolist(), map(crc32, some))))
 
     def score(self, text: str | None) -> float:
         """Probability of class 1; a text without words gets the output's constant."""
