@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from confluo.llm import chat_format, decontamination, line_dedup, packing, quality_classifier, quality_rules
-from confluo.llm import simhash, surrogates, token_counts, token_files
+from confluo.llm import chat_format, chunk_dedup, decontamination, hard_negatives, line_dedup, packing, phrases
+from confluo.llm import quality_classifier, quality_rules, simhash, surrogates, token_counts, token_files
 from confluo.session import run_folder
 
 
@@ -87,3 +87,28 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it is over 2048 tokens."""
     docs = documents(spark, root).select("doc_id", "text")
     return token_counts.with_token_counts(docs, tokenizer_path("word_bpe_49k.json")).drop("text")
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 best phrases of two to four words of each language."""
+    return phrases.mine_phrases(documents(spark, root).select("lang", "text"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with the same text, and which document of each stays."""
+    docs = documents(spark, root).select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return chunk_dedup.exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh row gets a wrong label to learn from.
+
+    Components are taken in steps of 1/256, so that scores are whole numbers.
+    """
+    x = F.col("embedding").cast("array<double>")
+    finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").where(finite).select(
+        F.col("vec_id").alias("id"), wrong.alias("label"), F.transform(x, lambda c: F.floor(256 * c)).alias("v"),
+        (F.col("vec_id") % 50 == 0).alias("is_anchor"))
+    return hard_negatives.mine_hard_negatives(rows)
