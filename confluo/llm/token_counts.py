@@ -13,17 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from confluo.llm.tokens import REMEMBERED, once_per_worker, read_tokenizer_file
+from confluo.llm.tokens import LAST_LATIN, REMEMBERED, SIGNS, Remembered, byte_letters
+from confluo.llm.tokens import once_per_worker, read_tokenizer_file
 
 WORD_END = "</w>"
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter by which byte-level vocabularies write each byte: itself if printable, else from U+0100 on."""
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in own)}
-
-
 def whole_words(tokenizer: Tokenizer) -> frozenset[str]:
     """Pre-tokens (in byte letters) that the library encodes alone as one token, each tried once."""
     letters = byte_letters()
@@ -49,27 +44,28 @@ class TokenCounter:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.whole, self.remembered = whole, remembered
+        self.whole = whole
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.drops_spaces = not self.tokenizer.encode(" ", add_special_tokens=False).ids
-        counter = self
-
-        class Words(dict):
-            def __missing__(self, word: str) -> int:
-                self[word] = n = counter.merged(word)
-                return n
-
-        self._words = Words({"": 0})
+        self._letters = {b: c for c, b in byte_letters().items()}
+        self._words = Remembered(self.merged, remembered)
 
     def merged(self, text: str) -> int:
         """Tokens of a text: one for each whole word, the library's merges for other pre-tokens."""
         if not text:
             return 0
+        if self.drops_spaces and not text.isalpha():
+            word = text.rstrip(SIGNS)
+            if word != text and word.isalpha():  # all vocabularies split letters from signs
+                return self._words[word] + self._words[text[len(word):]]
         if any(s in text for s in self.special):
             return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if self.tokenizer.normalizer is not None:
             text = self.tokenizer.normalizer.normalize_str(text)
-        parts = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        if self.drops_spaces and text.isalpha() and max(text) <= LAST_LATIN:  # Latin letters are one pre-token
+            parts = ["".join(map(self._letters.__getitem__, text.encode()))]
+        else:
+            parts = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         return sum(1 if p in self.whole else len(self.tokenizer.model.tokenize(p)) for p in parts)
 
     def count(self, text: str | None) -> int:
@@ -78,8 +74,7 @@ class TokenCounter:
             return 0
         if not self.drops_spaces:
             return self.merged(text)
-        if len(self._words) > self.remembered:
-            self._words.clear()
+        self._words.shrink()
         return sum(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
