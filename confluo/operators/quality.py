@@ -51,8 +51,10 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
 
 def repeated_rows(df: DataFrame, table_name: str, batch_col: str = "load_date") -> DataFrame:
     """Batches that hold rows equal in every column: rows, distinct rows and repeats per batch."""
-    # null fields are missing from the row's text, unlike empty ones
-    digest = F.sha2(F.to_json(F.struct(*df.columns)), 256).alias("_row")
+    # lengths keep neighbouring values apart; null has a mark of its own
+    text = [F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-"))
+            for v in (F.col(c).cast("string") for c in df.columns)]
+    digest = F.sha2(F.concat(*text), 256).alias("_row")
     per_row = df.select(batch_col, digest).groupBy(batch_col, "_row").agg(F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy(batch_col)
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

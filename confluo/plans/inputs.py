@@ -6,7 +6,7 @@ tables, and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from confluo.operators.conform import combine_regions, conform, source_columns
@@ -72,15 +72,29 @@ def current_conformed(raw_rows: DataFrame, entity: str, region: str, columns=Non
     return out.select(*dict.fromkeys([*names, "_region"]))
 
 
+#: What decides between different rows of one order in its newest batch, greatest first.
+ORDER_RANK = ["updated_at", "created_at", *(c for c in ENTITIES["orders"].column_names
+                                            if c not in ("order_id", "updated_at", "created_at"))]
+
+
+def newest_orders(raw_rows: DataFrame, region: str, by=()) -> DataFrame:
+    """The current row of each order of one region, conformed; of each order and ``by`` where given.
+
+    Orders are brought together once.  Only rows of an order's newest batch are then
+    conformed and compared, nearly always exact repeats.
+    """
+    newest = Window.partitionBy("order_id", *by)
+    rows = raw_rows.withColumn("_newest", F.max("load_date").over(newest)).where("load_date = _newest")
+    return latest_per_key(conform(rows, "orders", region, keep=by), ["order_id", *by], ORDER_RANK)
+
+
 def current_orders(spark: SparkSession, root: str, regions=ORDER_REGIONS, columns=None) -> DataFrame:
     """One row per ``(_region, order_id)``: the version from the greatest ``load_date``.
 
-    ``columns`` limits the output (besides ``_region`` and ``order_id``) to
-    what the caller needs, and the scans read only their sources.
+    Every report sees the same whole row, whichever ``columns`` (besides ``_region`` and ``order_id``) it asks for.
     """
-    frames = [current_conformed(raw(spark, root, RAW_TABLE_NAMES[(r, "orders")]), "orders", r, columns)
-              for r in regions]
-    return combine_regions(frames)
+    orders = combine_regions([newest_orders(raw(spark, root, RAW_TABLE_NAMES[(r, "orders")]), r) for r in regions])
+    return orders if columns is None else orders.select(*dict.fromkeys(["order_id", *columns, "_region"]))
 
 
 def current_rows(spark: SparkSession, root: str, region: str, entity: str, key: str, columns=None) -> DataFrame:

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from confluo.functions.dates import parse_timestamps
 from confluo.operators.conform import conform
 from confluo.operators.versions import latest_per_key
+from confluo.plans.inputs import ORDER_RANK
 from confluo.sources.fx import parse_quotes
 from confluo.sources.tables import path_exists
-from confluo.streaming.state import BUCKET, bucket_of, read_partitions, replace_partitions, stage
+from confluo.streaming.state import BUCKET, Stage, bucket_of, read_partitions, replace_partitions
 
 DEFAULT_BUCKET_WIDTH = 1_000_000
 WATERMARK = "2 days"
@@ -78,7 +78,9 @@ def upsert_batch(batch: DataFrame, batch_id: int, *, table: str, staging: str, k
         return
     stored = read_partitions(spark, table, BUCKET, touched, rows.schema)
     merged = latest_per_key(stored.unionByName(rows), key, order_by=order_by)
-    replace_partitions(stage(spark, merged, staging, batch_id, "upsert"), table, BUCKET)
+    staged = Stage(spark, staging, batch_id)
+    replace_partitions(staged.write(merged, "upsert"), table, BUCKET)
+    staged.clear()
 
 
 def read_state(spark: SparkSession, table: str) -> DataFrame:
@@ -134,7 +136,8 @@ def stream_fx_rates(spark: SparkSession, source: str, schema: StructType, histor
 
 # ---------------------------------------------------------------- hourly revenue by event time
 
-ORDER_STATE_SCHEMA = "order_id bigint, load_date date, event_at timestamp, total_jpy decimal(12,0), _bucket bigint"
+# An order's current row by the same rule as in every report, of which its time and total count.
+ORDER_STATE = ["order_id", "load_date", *ORDER_RANK]
 WINDOW_SCHEMA = "window_start timestamp, orders bigint, revenue_jpy decimal(22,0), _day date"
 
 
@@ -150,32 +153,30 @@ def revenue_batch(batch: DataFrame, batch_id: int, *, folder: str, staging: str,
     (``orders``) records what each order currently contributes; a newer
     version retracts the old contribution and adds the new one, so only the
     hours touched by changed orders are rewritten in ``windows``.  The
-    watermark trails the latest event time seen by two days; ``final``
+    watermark trails the latest event time of any row seen by two days; ``final``
     holds exactly the windows behind it, restated when a late version
     changes one of them.
     """
     spark = batch.sparkSession
     orders, windows, final, progress = (f"{folder}/{n}" for n in ("orders", "windows", "final", "progress"))
-    rows = batch.select(
-        "order_id", "load_date", parse_timestamps("order_time").alias("event_at"), "total_jpy")
-    newest = latest_per_key(rows, "order_id").withColumn(BUCKET, bucket_of(F.col("order_id"), bucket_width))
+    rows = conform(batch, "orders", "asia", keep=("load_date",)).select(*ORDER_STATE)
+    newest = latest_per_key(rows, "order_id", ORDER_STATE[1:]).withColumn(
+        BUCKET, bucket_of(F.col("order_id"), bucket_width))
     touched = [r[0] for r in newest.select(BUCKET).distinct().collect()]  # one value per touched key range
     if not touched:
         return
-    schema = spark.createDataFrame([], ORDER_STATE_SCHEMA).schema
-    stored = read_partitions(spark, orders, BUCKET, touched, schema)
-    merged = latest_per_key(stored.unionByName(newest.select(*schema.names)), "order_id")
+    stored = read_partitions(spark, orders, BUCKET, touched, newest.schema)
+    merged = latest_per_key(stored.unionByName(newest), "order_id", ORDER_STATE[1:])
 
     old = stored.join(newest.select("order_id"), "order_id").alias("o")
     new = merged.join(newest.select("order_id"), "order_id").alias("n")
     changed = old.join(new, "order_id", "full_outer").where(
-        ~F.struct("o.load_date", "o.event_at", "o.total_jpy").eqNullSafe(
-            F.struct("n.load_date", "n.event_at", "n.total_jpy")))
-    deltas = (changed.select(_hour("o.event_at").alias("w"), F.lit(-1).alias("d"),
-                             (-F.coalesce("o.total_jpy", F.lit(0))).alias("r"))
+        ~F.struct("o.order_timestamp", "o.total_amount").eqNullSafe(F.struct("n.order_timestamp", "n.total_amount")))
+    deltas = (changed.select(_hour("o.order_timestamp").alias("w"), F.lit(-1).alias("d"),
+                             (-F.coalesce("o.total_amount", F.lit(0))).alias("r"))
               .where(F.col("w").isNotNull())
-              .unionByName(changed.select(_hour("n.event_at").alias("w"), F.lit(1).alias("d"),
-                                          F.coalesce("n.total_jpy", F.lit(0)).alias("r"))
+              .unionByName(changed.select(_hour("n.order_timestamp").alias("w"), F.lit(1).alias("d"),
+                                          F.coalesce("n.total_amount", F.lit(0)).alias("r"))
                            .where(F.col("w").isNotNull()))
               .groupBy("w").agg(F.sum("d").alias("d"), F.sum("r").alias("r")))
     days = [r[0] for r in deltas.select(F.to_date("w")).distinct().collect()]  # days touched by this batch
@@ -187,20 +188,21 @@ def revenue_batch(batch: DataFrame, batch_id: int, *, folder: str, staging: str,
                        (F.coalesce("revenue_jpy", F.lit(0)) + F.coalesce("r", F.lit(0))).cast("decimal(22,0)")
                        .alias("revenue_jpy"),
                        F.to_date("window_start").alias("_day")))
-    seen = newest.agg(F.max("event_at").alias("m"))
+    seen = rows.agg(F.max("order_timestamp").alias("m"))
     if path_exists(spark, progress):
         seen = seen.unionByName(spark.read.parquet(progress).select("m"))
     seen = seen.agg(F.max("m").alias("m"))
     # A day partition is rewritten whole; an hour whose orders all moved away keeps a zero row.
-    staged_orders = stage(spark, merged, staging, batch_id, "orders")
-    staged_windows = stage(spark, updated, staging, batch_id, "windows")
-    staged_progress = stage(spark, seen, staging, batch_id, "progress")
+    staged = Stage(spark, staging, batch_id)
+    staged_orders, staged_windows, staged_progress = (
+        staged.write(frame, name) for frame, name in ((merged, "orders"), (updated, "windows"), (seen, "progress")))
     replace_partitions(staged_orders, orders, BUCKET)
     replace_partitions(staged_windows, windows, "_day")
     # the staged days, since a replay finds its changes already in place
     days = [r[0] for r in staged_windows.select("_day").distinct().collect()]
     _refresh_final(spark, windows, final, staged_progress, days)
     staged_progress.write.mode("overwrite").parquet(progress)
+    staged.clear()
 
 
 def _refresh_final(spark: SparkSession, windows: str, final: str, progress: DataFrame, touched_days: list) -> None:

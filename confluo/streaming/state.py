@@ -8,7 +8,7 @@ pruning), merges, and replaces exactly those partitions.  The merged rows
 are first staged under the micro-batch id; if the job stops after staging,
 the replayed micro-batch reuses the staged rows instead of re-merging
 against half-replaced partitions, so every micro-batch takes effect exactly
-once.
+once.  Staged rows are deleted when they are in place.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from confluo.sources.tables import path_exists
+from confluo.sources.tables import fs_and_path, path_exists
 
 BUCKET = "_bucket"
 
@@ -37,12 +37,26 @@ def _staged(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def stage(spark: SparkSession, rows: DataFrame, staging: str, batch_id: int, name: str) -> DataFrame:
-    """Write ``rows`` once per micro-batch id and return them read back from the stage."""
-    path = f"{staging.rstrip('/')}/{name}/batch={batch_id}"
-    if not _staged(spark, path):
-        rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+class Stage:
+    """Rows that one micro-batch writes before it puts them in place."""
+
+    def __init__(self, spark: SparkSession, staging: str, batch_id: int):
+        self.spark, self.folder, self.batch_id = spark, staging.rstrip("/"), batch_id
+        self._written: list[str] = []
+
+    def write(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write ``rows`` once per micro-batch id and return them read back."""
+        path = f"{self.folder}/{name}/batch={self.batch_id}"
+        if not _staged(self.spark, path):
+            self._written.append(path)
+            rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def clear(self) -> None:
+        """Delete what this run staged, once all of it is in place: handling the batch again then changes nothing."""
+        for path in self._written:
+            _, files, folder = fs_and_path(self.spark, path)
+            files.delete(folder, True)
 
 
 def replace_partitions(rows: DataFrame, table: str, part_col: str) -> None:

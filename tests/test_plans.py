@@ -46,13 +46,10 @@ def test_batch_scan_pushes_load_date(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*load_date", formatted)
 
 
-def test_reports_read_only_needed_columns(spark, sf001):
-    formatted = formatted_plan(spark, sales.regional_sales(spark, sf001))
-    schemas = read_schemas(formatted)
-    orders = [s for s in schemas if "order_id" in s]
-    assert orders, formatted
-    for s in orders:
-        assert "order_no" not in s and "shipping_addr_id" not in s and "billing_address_id" not in s
+def test_reports_bring_orders_together_once(spark, sf001):
+    """Choosing the current row of an order takes one shuffle by order id for each region."""
+    plan = plan_of(sales.order_status_funnel(spark, sf001))
+    assert len(re.findall(r"hashpartitioning\(order_id", plan)) == 3
 
 
 def test_small_rate_table_is_broadcast(spark, sf001):
