@@ -15,7 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from confluo.operators.quality import conform_to_schema
 
@@ -64,8 +64,15 @@ def drift_report(log: DataFrame) -> DataFrame:
             .where(F.col("change").isNotNull()))
 
 
+def widest_schema(spark: SparkSession, log: DataFrame) -> StructType:
+    """Every column of any snapshot of one table, each with its type in the earliest snapshot that has it."""
+    first = F.min(F.struct("load_date", "position", "data_type"))
+    columns = log.groupBy("column_name").agg(first.alias("f")).orderBy("f.load_date", "f.position", "column_name").collect()
+    return spark.createDataFrame([], ", ".join(f"`{c.column_name}` {c.f.data_type}" for c in columns)).schema
+
+
 def read_snapshots(spark: SparkSession, table_path: str, log: DataFrame, target: StructType) -> DataFrame:
-    """All snapshots of a ``load_date``-partitioned table read under ``target``.
+    """All snapshots of a ``load_date``-partitioned table read under ``target``, with their ``load_date``.
 
     Snapshots with the same logged schema are read together, each group
     once; the groups are then aligned to ``target`` and unioned.
@@ -78,5 +85,5 @@ def read_snapshots(spark: SparkSession, table_path: str, log: DataFrame, target:
     for g in groups:  # one entry per distinct schema, not per snapshot
         paths = [f"{table_path.rstrip('/')}/load_date={d.isoformat()}" for d in g["dates"]]
         df = spark.read.option("basePath", table_path).parquet(*paths)
-        frames.append(conform_to_schema(df, target))
+        frames.append(conform_to_schema(df, StructType([*target.fields, StructField("load_date", DateType())])))
     return reduce(lambda a, b: a.unionByName(b), frames)

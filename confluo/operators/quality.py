@@ -104,6 +104,29 @@ def foreign_key_violations(df: DataFrame, table: str, column: str, key: str,
     return _findings(dangling, table, "foreign_key", column, key)
 
 
+def count_violations(df: DataFrame, key: str, *, lengths: dict[str, int], required=(), unique=(),
+                     batch_col: str = "load_date") -> DataFrame:
+    """``rule, column_name, rows, violations`` of each constraint of one table, unbroken ones included.
+
+    ``length`` and ``not_null`` look at single rows and are counted in one pass.  ``primary_key`` is broken by
+    all rows that share an id within one batch, ``unique`` by all rows whose value another id has too.
+    """
+    rules = ([("length", c, F.length(c) > most) for c, most in lengths.items()]
+             + [("not_null", c, F.col(c).isNull()) for c in required])
+    counts = df.agg(F.count("*").alias("rows"), *(F.count_if(broken).alias(f"_{i}") for i, (_, _, broken) in enumerate(rules)))
+    shared = df.groupBy(key, batch_col).agg(F.count("*").alias("_n")).where("_n > 1").agg(F.sum("_n").alias("_key"))
+    counts = counts.join(shared)  # one row each
+    for i, c in enumerate(unique):
+        held = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count("*").alias("_n"), F.min(key).alias("_a"), F.max(key).alias("_b"))
+                .where("_a <> _b").agg(F.sum("_n").alias(f"_unique{i}")))
+        counts = counts.join(held)
+    found = [(rule, c, F.col(f"_{i}")) for i, (rule, c, _) in enumerate(rules)]
+    found += [("primary_key", key, F.col("_key"))] + [("unique", c, F.col(f"_unique{i}")) for i, c in enumerate(unique)]
+    each = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"),
+                                        F.coalesce(n, F.lit(0)).cast("bigint").alias("violations")) for rule, c, n in found)))
+    return counts.select("rows", each.alias("f")).select("f.rule", "f.column_name", "rows", "f.violations")
+
+
 @dataclass(frozen=True)
 class ContractColumn:
     """A target column: name, Spark type and the default used only when the input lacks it."""

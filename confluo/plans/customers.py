@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confluo.functions.text import normalize_emails
 from confluo.operators.conform import combine_regions
 from confluo.operators.graph import connected_components, star_edges
 from confluo.operators.versions import change_history, distinct_versions, latest_per_key, scd2_periods, upsert
-from confluo.plans.inputs import conformed, current_rows, raw
+from confluo.plans.inputs import conformed, current_orders, current_rows, raw
 from confluo.session import checkpoint_root, run_folder
 from confluo.sources.tables import fs_and_path, path_exists, read_table, write_table
 
@@ -144,3 +144,34 @@ def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("cust_id"), F.col("component").alias("cluster_id"), "cluster_size")
+
+
+#: Details of which each has its own best value in a merged record.
+MERGED = ["email", "first_name", "last_name", "phone", "birth_date", "gender", "customer_segment"]
+
+
+def merge_records(rows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record per cluster: of each detail the newest value known of any of its customers.
+
+    ``rows`` are conformed customers with ``load_date``; ``clusters`` has ``cust_id, cluster_id, cluster_size``.
+    NULL and empty values are passed over; ties go to the smaller id, then to the greater value.
+    """
+    def best(name: str) -> Column:
+        known = F.col(name).isNotNull() & (F.col(name).cast("string") != "")
+        return F.max(F.when(known, F.struct("load_date", -F.col("customer_id"), F.col(name).alias("value")))).alias(name)
+
+    members = rows.join(clusters.withColumnRenamed("cust_id", "customer_id"), "customer_id")
+    return (members.groupBy("cluster_id", "cluster_size").agg(*map(best, MERGED))
+            .select(F.col("cluster_id").alias("customer_id"), F.col("cluster_size").alias("merged_customers"),
+                    *(F.col(f"{c}.value").alias(c) for c in MERGED)))
+
+
+def merge_customer_records(spark: SparkSession, root: str) -> DataFrame:
+    """Asia customers found to be one person as one record, with the orders of all of them."""
+    clusters = customer_identity_resolution(spark, root).checkpoint()
+    merged = merge_records(conformed(spark, root, "asia", "customers", keep=("load_date",)), clusters)
+    orders = current_orders(spark, root, ("asia",), ["customer_id", "total_amount"])
+    bought = (orders.join(clusters.withColumnRenamed("cust_id", "customer_id"), "customer_id")
+              .groupBy(F.col("cluster_id").alias("customer_id")).agg(F.count("*").alias("orders"), F.sum("total_amount").alias("revenue")))
+    return merged.join(bought, "customer_id", "left").withColumns({
+        "orders": F.coalesce("orders", F.lit(0)).cast("bigint"), "revenue": F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)")})

@@ -9,9 +9,11 @@ from confluo.functions.common import strip_whitespace
 from confluo.functions.dates import parse_timestamps
 from confluo.functions.privacy import MASKED_NAME, MASKED_PHONE, SHA256_HEX
 from confluo.functions.text import normalize_emails
+from confluo.operators.entities import ENTITIES
 from confluo.operators.quality import (
     ContractColumn,
     apply_contract,
+    count_violations,
     foreign_key_violations,
     not_null_violations,
     profile_columns,
@@ -75,6 +77,42 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
+#: Longest texts that the target tables take, in characters, by (region, entity).
+TEXT_LENGTHS = {
+    ("asia", "customers"): {"email": 255, "first_name": 100, "last_name": 100, "acquisition_channel": 100, "phone": 50,
+                            "customer_segment": 50, "gender": 20},
+    ("eu", "customers"): {"email": 64, "first_name": 100, "last_name": 100, "acquisition_channel": 100, "phone": 20,
+                          "customer_segment": 50, "country_code": 2},
+    ("asia", "products"): {"product_sku": 30, "product_name": 255},
+    ("asia", "product_variants"): {"product_sku": 100, "variant_name": 100, "variant_value": 100, "variant_type": 50},
+    ("asia", "orders"): {"order_reference": 60, "order_status": 30},
+    ("eu", "orders"): {"order_reference": 50, "order_status": 20},
+    ("us", "orders"): {"order_reference": 50, "order_status": 20},
+    ("asia", "order_items"): {},
+    ("asia", "payments"): {"payment_method": 50, "payment_status": 20, "transaction_id": 255},
+    ("asia", "shipments"): {"tracking_number": 100, "carrier": 100, "shipping_method": 100, "shipment_status": 20},
+}
+REQUIRED = {
+    ("eu", "orders"): ["order_reference", "subtotal", "total_amount"],
+    ("us", "orders"): ["order_reference", "subtotal", "total_amount"],
+    ("asia", "order_items"): ["quantity", "unit_price", "total_price"],
+    ("asia", "payments"): ["payment_amount"],
+}
+UNIQUE = {("eu", "orders"): ["order_reference"], ("us", "orders"): ["order_reference"], ("asia", "products"): ["product_sku"]}
+
+
+def validate_target_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and violations of every constraint that the target tables declare, over all conformed rows."""
+    frames = []
+    for (region, entity), lengths in TEXT_LENGTHS.items():
+        rows = conformed(spark, root, region, entity, keep=("load_date",))
+        frames.append(count_violations(
+            rows, ENTITIES[entity].key, lengths=lengths, required=REQUIRED.get((region, entity), ()),
+            unique=UNIQUE.get((region, entity), ())).select(
+                F.lit(region).alias("_region"), F.lit(entity).alias("entity"), "rule", "column_name", "rows", "violations"))
+    return union_all(frames)
+
+
 def apply_product_contract(spark: SparkSession, root: str) -> DataFrame:
     """Conformed asia products cast to the standardized target types and order."""
     return apply_contract(conformed(spark, root, "asia", "products"), PRODUCT_CONTRACT)

@@ -251,3 +251,32 @@ def test_stream_revenue_counts_latest_versions(spark, scratch):
     final = {(r.window_start, r.orders, r.revenue_jpy)
              for r in jobs.read_hourly_revenue(spark, f"{folder}/final").collect()}
     assert final == {(T(2024, 1, 5, 10), 1, D(50)), (T(2024, 1, 5, 11), 1, D(300))}
+
+
+@pytest.mark.parametrize("stopped_at", ["orders", "windows", "final"])
+def test_final_windows_survive_a_stop(spark, scratch, monkeypatch, stopped_at):
+    """The job stops just before it puts a table in place, and starts again from its checkpoint."""
+    def at(row, time):
+        return row[:4] + (time,) + row[5:]
+
+    first = [at(order(i, "a", None, dt.date(2024, 1, 9), total=i), f"2024-01-{i:02d} 10:30:00") for i in range(1, 9)]
+    first += [at(order(1, "a", None, dt.date(2024, 1, 2)), "2024-01-20 00:00:00")]  # superseded, but moves the watermark
+    later = [at(order(2, "b", None, dt.date(2024, 2, 1), total=900), "2024-01-05 10:59:59")]
+    src, folder, ckpt = f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt"
+    put, stops = jobs.replace_partitions, [stopped_at, stopped_at]
+
+    def stopping(rows, table, part_col):
+        if len(stops) > stopping.wave and table.endswith(stopped_at):
+            stops.pop()
+            raise RuntimeError("stopped by the test")
+        put(rows, table, part_col)
+
+    monkeypatch.setattr(jobs, "replace_partitions", stopping)
+    for stopping.wave, rows in ((1, first), (0, later)):
+        df = spark.createDataFrame(rows, ORDERS_SCHEMA)
+        df.write.parquet(f"{src}/{len(stops)}")
+        with pytest.raises(Exception, match="stopped by the test"):
+            jobs.stream_revenue_by_hour(spark, f"{src}/*", df.schema, folder, ckpt)
+        jobs.stream_revenue_by_hour(spark, f"{src}/*", df.schema, folder, ckpt)
+    final = {(r.window_start, r.orders, r.revenue_jpy) for r in jobs.read_hourly_revenue(spark, f"{folder}/final").collect()}
+    assert final == {(T(2024, 1, i, 10), 1 + (i == 5), D(i + 900 * (i == 5))) for i in range(1, 9) if i != 2}

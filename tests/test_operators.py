@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from confluo.operators.currency import convert_currency
 from confluo.operators.graph import connected_components, star_edges
-from confluo.operators.quality import ContractColumn, apply_contract, profile_columns, repeated_rows
+from confluo.operators.quality import ContractColumn, apply_contract, count_violations, profile_columns, repeated_rows
 from confluo.operators.ranking import equal_groups, global_row_number
 from confluo.operators.versions import latest_per_key, scd2_periods, upsert
 from confluo.sources.fx import parse_quotes, rate_history
@@ -224,3 +224,14 @@ def test_components_settle_on_long_chains(spark):
     nodes = spark.createDataFrame([(i,) for i in range(1, 202)], "node long")
     got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {**dict.fromkeys(range(1, 201), 1), 201: 201}
+
+
+def test_every_kind_of_violation_is_counted(spark):
+    rows = [(1, "a", None, "2024-01-01"), (1, "a", 5, "2024-01-01"), (1, "b", 5, "2024-01-02"), (2, "b", 5, "2024-01-02"),
+            (3, "\U0001f600" * 3, 5, "2024-01-02"), (4, "abcd", None, "2024-01-03"), (5, None, 5, "2024-01-03")]
+    df = spark.createDataFrame(rows, "id long, code string, price int, load_date string")
+    rules = dict(key="id", lengths={"code": 3}, required=["price", "id"], unique=["code"])
+    out = {(r.rule, r.column_name): (r.rows, r.violations) for r in count_violations(df, **rules).collect()}
+    assert out == {("length", "code"): (7, 1), ("not_null", "price"): (7, 2), ("not_null", "id"): (7, 0),
+                   ("primary_key", "id"): (7, 2), ("unique", "code"): (7, 2)}
+    assert {r.violations for r in count_violations(df.limit(0), **rules).collect()} == {0}
