@@ -127,6 +127,24 @@ def count_violations(df: DataFrame, key: str, *, lengths: dict[str, int], requir
     return counts.select("rows", each.alias("f")).select("f.rule", "f.column_name", "rows", "f.violations")
 
 
+def count_wrong_values(loaded: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``_region``: rows of both tables, and values of ``loaded`` that differ from the known ones.
+
+    NULL equals NULL; numbers with a fraction in binary are compared to six places.  A row that only one table has counts
+    all its values but the NULLs.
+    """
+    def value(side: str, f) -> Column:
+        c = F.col(f"{side}.{f.name}")
+        return F.round(c, 6) if f.dataType.simpleString() == "double" else c
+
+    rest = [f for f in loaded.schema.fields if f.name not in keys]
+    pairs = (loaded.select(F.struct(*keys).alias("key"), F.struct(*loaded.columns).alias("l"))
+             .join(known.select(F.struct(*keys).alias("key"), F.struct(*loaded.columns).alias("k")), "key", "full_outer"))
+    wrong = sum(((~value("l", f).eqNullSafe(value("k", f))).cast("int") for f in rest), F.lit(0))
+    return (pairs.groupBy("key._region").agg(
+        F.count("k").alias("source_rows"), F.count("l").alias("loaded_rows"), F.sum(wrong).cast("bigint").alias("wrong_values")))
+
+
 @dataclass(frozen=True)
 class ContractColumn:
     """A target column: name, Spark type and the default used only when the input lacks it."""

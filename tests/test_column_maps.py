@@ -9,266 +9,143 @@ import pytest
 
 from confluo.operators.conform import combine_regions, conform
 from confluo.operators.entities import ENTITIES
+from confluo.sources.schemas import SOURCE_COLUMNS
 
 AT, LATER = dt.datetime(2024, 3, 5, 10, 11, 12), dt.datetime(2024, 4, 6, 1, 2, 3)
 AT_TEXT, LATER_TEXT = "2024-03-05T10:11:12", "2024-04-06 01:02:03"
 DAY, NEXT = dt.date(2024, 3, 5), dt.date(2024, 3, 6)
 DAY_AT, NEXT_AT = dt.datetime(2024, 3, 5), dt.datetime(2024, 3, 6)
 
-#: entity -> region -> schema and row of the source, expected values in canonical order without lineage.
+#: entity -> region -> row of the source, expected values in canonical order without lineage.
 MAPS = {
     "categories": {
-        "asia": ("cat_id int, name string, parent_id int, path string, active_flag string, create_time string, "
-                 "modify_time timestamp_ntz",
-                 (7, "gReen TEA", 3, "/food", "Y", AT_TEXT, LATER),
+        "asia": ((7, "gReen TEA", 3, "/food", "Y", AT_TEXT, LATER),
                  (7, "Green Tea", None, 3, "/food", True, None, AT, LATER)),
-        "eu": ("category_id int, category_name string, category_name_local string, parent_category_id int, "
-               "category_path string, is_active int, gdpr_sensitive boolean, created_at timestamp, updated_at timestamp",
-               (7, "green tea", "grüner TEE", 3, "/food", 0, True, AT, LATER),
+        "eu": ((7, "green tea", "grüner TEE", 3, "/food", 0, True, AT, LATER),
                (7, "Green Tea", "Grüner Tee", 3, "/food", False, True, AT, LATER)),
-        "us": ("category_id int, category_name string, parent_category_id int, category_path string, "
-               "is_active boolean, created_at timestamp_ntz, updated_at timestamp_ntz",
-               (7, "green tea", 3, "/food", True, AT, LATER),
+        "us": ((7, "green tea", 3, "/food", True, AT, LATER),
                (7, "Green Tea", None, 3, "/food", True, None, AT, LATER)),
     },
     "products": {
-        "asia": ("product_id int, item_code string, name string, description string, cat_id int, "
-                 "price_jpy decimal(12,0), cost_jpy decimal(12,0), weight_g decimal(10,1), size_info string, "
-                 "active_status string, create_date string",
-                 (8, " AB-1 ", "oolong", "leaf", 3, D(900), D(400), D("160.5"), "155mm x 76mm x 8mm", "Active", AT_TEXT),
+        "asia": ((8, " AB-1 ", "oolong", "leaf", 3, D(900), D(400), D("160.5"), "155mm x 76mm x 8mm", "Active", AT_TEXT),
                  (8, "AB-1", "Oolong", "leaf", 3, D(900), D(400), "JPY", None, D("0.1605"), 15.5, 7.6, 0.8, None, True,
                   AT, None)),
-        "eu": ("product_id int, product_sku string, product_name string, product_description string, category_id int, "
-               "base_price_eur decimal(10,2), vat_rate decimal(5,2), cost_price_eur decimal(10,2), "
-               "weight_kg decimal(8,3), length_cm decimal(8,2), width_cm decimal(8,2), height_cm decimal(8,2), "
-               "energy_rating string, is_active int, created_at timestamp, updated_at timestamp",
-               (8, "AB", "oolong", "leaf", 3, D("9.5"), D(19), D(4), D("0.25"), D("1.5"), D("2.5"), D("3.5"), "A", 1,
+        "eu": ((8, "AB", "oolong", "leaf", 3, D("9.5"), D(19), D(4), D("0.25"), D("1.5"), D("2.5"), D("3.5"), "A", 1,
                 AT, LATER),
                (8, "AB", "Oolong", "leaf", 3, D("9.5"), D(4), "EUR", D(19), D("0.25"), 1.5, 2.5, 3.5, "A", True,
                 AT, LATER)),
-        "us": ("product_id int, product_code string, product_name string, product_description string, category_id int, "
-               "base_price_usd decimal(10,2), cost_price_usd decimal(10,2), weight_lbs decimal(8,3), "
-               "dimensions_inches string, is_active boolean, created_at timestamp_ntz, updated_at timestamp_ntz",
-               (8, "AB", "oolong", "leaf", 3, D("9.5"), D(4), D("2.5"), "2X4", False, AT, LATER),
+        "us": ((8, "AB", "oolong", "leaf", 3, D("9.5"), D(4), D("2.5"), "2X4", False, AT, LATER),
                (8, "AB", "Oolong", "leaf", 3, D("9.5"), D(4), "USD", None, D("1.1340"), 5.08, 10.16, None, None, False,
                 AT, LATER)),
     },
     "product_variants": {
-        "asia": ("variant_id int, product_id int, sku string, variant_name string, variant_type string, "
-                 "variant_value string, price_diff_jpy decimal(10,0), status string, created string",
-                 (9, 8, "AB-L", "Large", "size", "L", D(50), "INACTIVE", AT_TEXT),
+        "asia": ((9, 8, "AB-L", "Large", "size", "L", D(50), "INACTIVE", AT_TEXT),
                  (9, 8, "AB-L", "Large", "size", "L", D(50), "JPY", False, AT)),
-        "eu": ("variant_id int, product_id int, sku string, variant_name string, variant_type string, "
-               "variant_value string, price_adjustment_eur decimal(10,2), is_active int, created_at timestamp",
-               (9, 8, "AB-L", "Large", "size", "L", D("0.5"), 1, AT),
+        "eu": ((9, 8, "AB-L", "Large", "size", "L", D("0.5"), 1, AT),
                (9, 8, "AB-L", "Large", "size", "L", D("0.5"), "EUR", True, AT)),
-        "us": ("variant_id int, product_id int, sku string, variant_name string, variant_type string, "
-               "variant_value string, price_adjustment_usd decimal(10,2), is_active boolean, created_at timestamp_ntz",
-               (9, 8, "AB-L", "Large", "size", "L", D("0.5"), False, AT),
+        "us": ((9, 8, "AB-L", "Large", "size", "L", D("0.5"), False, AT),
                (9, 8, "AB-L", "Large", "size", "L", D("0.5"), "USD", False, AT)),
     },
     "inventory": {
-        "asia": ("inventory_id int, variant_id int, warehouse string, qty_available int, qty_reserved int, "
-                 "reorder_point int, last_restock string, updated string",
-                 (1, 9, "Osaka", 30, 4, 5, AT_TEXT, LATER_TEXT), (1, 9, "Osaka", 30, 4, 5, AT, LATER)),
-        "eu": ("inventory_id int, variant_id int, warehouse_location string, quantity_available int, "
-               "quantity_reserved int, reorder_level int, last_restocked_at timestamp, updated_at timestamp",
-               (1, 9, "Ulm", 30, 4, 5, AT, LATER), (1, 9, "Ulm", 30, 4, 5, AT, LATER)),
-        "us": ("inventory_id int, variant_id int, warehouse_location string, quantity_available int, "
-               "quantity_reserved int, reorder_level int, last_restocked_at timestamp_ntz, updated_at timestamp_ntz",
-               (1, 9, "Reno", 30, 4, 5, AT, LATER), (1, 9, "Reno", 30, 4, 5, AT, LATER)),
+        "asia": ((1, 9, "Osaka", 30, 4, 5, AT_TEXT, LATER_TEXT), (1, 9, "Osaka", 30, 4, 5, AT, LATER)),
+        "eu": ((1, 9, "Ulm", 30, 4, 5, AT, LATER), (1, 9, "Ulm", 30, 4, 5, AT, LATER)),
+        "us": ((1, 9, "Reno", 30, 4, 5, AT, LATER), (1, 9, "Reno", 30, 4, 5, AT, LATER)),
     },
     "customers": {
-        "asia": ("cust_id int, email string, fname string, lname string, phone string, birth_date string, sex string, "
-                 "reg_date string, login_time string, segment string, source string, created timestamp_ntz",
-                 (5, " Ann@Example.COM ", "ann", "LEE", "+81 90-1234-5678", "1990-02-03", "FEMALE", AT_TEXT, LATER_TEXT,
+        "asia": ((5, " Ann@Example.COM ", "ann", "LEE", "+81 90-1234-5678", "1990-02-03", "FEMALE", AT_TEXT, LATER_TEXT,
                   "gold", "web", AT),
                  (5, "ann@example.com", "Ann", "Lee", "+819012345678", dt.datetime(1990, 2, 3), "Female", None, AT,
                   LATER, None, "gold", None, None, "web", AT, None)),
-        "eu": ("customer_id int, email_hash string, first_name_masked string, last_name_masked string, "
-               "phone_masked string, country_code string, registration_date timestamp, last_login_at timestamp, "
-               "status_code int, customer_tier string, gdpr_consent_date timestamp, data_retention_until date, "
-               "acquisition_channel string, created_at timestamp, updated_at timestamp",
-               (5, "a@b.co", "élise", "J***", "+49-30-12345678", "DE", AT, LATER, 2, "gold", AT, DAY, "web", AT, LATER),
+        "eu": ((5, "a@b.co", "élise", "J***", "+49-30-12345678", "DE", AT, LATER, 2, "gold", AT, DAY, "web", AT, LATER),
                (5, "80305c9bb1bb2480e03894350e0a8a366dcbdeb302e69e0817aa0743abd77054", "É***", "J***",
                 "+49-***-***-5678", None, None, "DE", AT, LATER, False, "gold", AT, DAY_AT, "web", AT, LATER)),
-        "us": ("customer_id int, email string, first_name string, last_name string, phone string, date_of_birth date, "
-               "gender string, registration_date timestamp_ntz, last_login_at timestamp_ntz, is_active boolean, "
-               "customer_segment string, acquisition_channel string, created_at timestamp_ntz, updated_at timestamp_ntz",
-               (5, "ann@example", "ann", "lee", "(202) 555-0142", DAY, "M", AT, LATER, True, "gold", "web", AT, LATER),
+        "us": ((5, "ann@example", "ann", "lee", "(202) 555-0142", DAY, "M", AT, LATER, True, "gold", "web", AT, LATER),
                (5, None, "Ann", "Lee", "+12025550142", DAY_AT, "Male", None, AT, LATER, True, "gold", None, None,
                 "web", AT, LATER)),
     },
     "customer_addresses": {
-        "asia": ("addr_id int, cust_id int, addr_type string, street string, city string, prefecture string, "
-                 "postal string, country string, is_default string, created timestamp_ntz",
-                 (6, 5, "HOME", "1 sakura", "kobe", "hyogo", "650", "japan", "N", AT),
+        "asia": ((6, 5, "HOME", "1 sakura", "kobe", "hyogo", "650", "japan", "N", AT),
                  (6, 5, "Home", "1 sakura", "Kobe", "Hyogo", "650", "Japan", False, AT)),
-        "eu": ("address_id int, customer_id int, address_type string, street_address string, city string, "
-               "region string, postal_code string, country_code string, is_default boolean, created_at timestamp",
-               (6, 5, "home", "Weg 1", "Ulm", "Bavaria", "890", "DE", True, AT),
+        "eu": ((6, 5, "home", "Weg 1", "Ulm", "Bavaria", "890", "DE", True, AT),
                (6, 5, "home", "Weg 1", "Ulm", "Bavaria", "890", "DE", True, AT)),
-        "us": ("address_id int, customer_id int, address_type string, street_address string, city string, "
-               "state string, zip_code string, country string, is_default boolean, created_at timestamp_ntz",
-               (6, 5, "home", "1 Main St", "Reno", "NV", "89501", "USA", True, AT),
+        "us": ((6, 5, "home", "1 Main St", "Reno", "NV", "89501", "USA", True, AT),
                (6, 5, "home", "1 Main St", "Reno", "NV", "89501", "USA", True, AT)),
     },
     "marketing_campaigns": {
-        "asia": ("campaign_id int, name string, type string, channel string, start_dt string, end_dt string, "
-                 "budget_jpy decimal(12,0), target string, status string, created string",
-                 (4, "Spring", "sale", "mail", AT_TEXT, LATER_TEXT, D(1000), "all", "done", AT_TEXT),
+        "asia": ((4, "Spring", "sale", "mail", AT_TEXT, LATER_TEXT, D(1000), "all", "done", AT_TEXT),
                  (4, "Spring", "sale", "mail", AT, LATER, D(1000), "JPY", "all", "done", None, AT)),
-        "eu": ("campaign_id int, campaign_name string, campaign_type string, channel string, start_date date, "
-               "end_date date, budget_eur decimal(12,2), target_audience string, campaign_status string, "
-               "gdpr_compliant boolean, created_at timestamp",
-               (4, "Spring", "sale", "mail", DAY, NEXT, D("10.5"), "all", "done", True, AT),
+        "eu": ((4, "Spring", "sale", "mail", DAY, NEXT, D("10.5"), "all", "done", True, AT),
                (4, "Spring", "sale", "mail", DAY_AT, NEXT_AT, D("10.5"), "EUR", "all", "done", True, AT)),
-        "us": ("campaign_id int, campaign_name string, campaign_type string, channel string, start_date date, "
-               "end_date date, budget_usd decimal(12,2), target_audience string, campaign_status string, "
-               "created_at timestamp_ntz",
-               (4, "Spring", "sale", "mail", DAY, NEXT, D("10.5"), "all", "done", AT),
+        "us": ((4, "Spring", "sale", "mail", DAY, NEXT, D("10.5"), "all", "done", AT),
                (4, "Spring", "sale", "mail", DAY_AT, NEXT_AT, D("10.5"), "USD", "all", "done", None, AT)),
     },
     "discounts": {
-        "asia": ("discount_id int, code string, name string, type string, value decimal(10,2), "
-                 "min_order_jpy decimal(12,0), max_discount_jpy decimal(12,0), usage_limit int, usage_count int, "
-                 "start_dt string, end_dt string, active string, created string",
-                 (3, "TEN", "Ten off", "percent", D(10), D(500), D(900), 7, 2, AT_TEXT, LATER_TEXT, "no", AT_TEXT),
+        "asia": ((3, "TEN", "Ten off", "percent", D(10), D(500), D(900), 7, 2, AT_TEXT, LATER_TEXT, "no", AT_TEXT),
                  (3, "TEN", "Ten off", "percent", D(10), D(500), D(900), "JPY", 7, 2, AT, LATER, False, AT)),
-        "eu": ("discount_id int, discount_code string, discount_name string, discount_type string, "
-               "discount_value decimal(10,2), minimum_order_amount_eur decimal(10,2), "
-               "maximum_discount_amount_eur decimal(10,2), usage_limit int, usage_count int, start_date timestamp, "
-               "end_date timestamp, is_active int, created_at timestamp",
-               (3, "TEN", "Ten off", "percent", D(10), D(5), D(9), 7, 2, AT, LATER, 1, AT),
+        "eu": ((3, "TEN", "Ten off", "percent", D(10), D(5), D(9), 7, 2, AT, LATER, 1, AT),
                (3, "TEN", "Ten off", "percent", D(10), D(5), D(9), "EUR", 7, 2, AT, LATER, True, AT)),
-        "us": ("discount_id int, discount_code string, discount_name string, discount_type string, "
-               "discount_value decimal(10,2), minimum_order_amount_usd decimal(10,2), "
-               "maximum_discount_amount_usd decimal(10,2), usage_limit int, usage_count int, start_date timestamp_ntz, "
-               "end_date timestamp_ntz, is_active boolean, created_at timestamp_ntz",
-               (3, "TEN", "Ten off", "percent", D(10), D(5), D(9), 7, 2, AT, LATER, False, AT),
+        "us": ((3, "TEN", "Ten off", "percent", D(10), D(5), D(9), 7, 2, AT, LATER, False, AT),
                (3, "TEN", "Ten off", "percent", D(10), D(5), D(9), "USD", 7, 2, AT, LATER, False, AT)),
     },
     "shopping_carts": {
-        "asia": ("cart_id int, cust_id int, session_id string, created string, updated string, abandoned string",
-                 (2, 5, "s1", AT_TEXT, LATER_TEXT, "2024-03-06"), (2, 5, "s1", AT, LATER, NEXT_AT, None)),
-        "eu": ("cart_id int, customer_id int, session_id string, created_at timestamp, updated_at timestamp, "
-               "abandoned_at timestamp, is_abandoned int",
-               (2, 5, "s1", AT, LATER, NEXT_AT, 1), (2, 5, "s1", AT, LATER, NEXT_AT, True)),
-        "us": ("cart_id int, customer_id int, session_id string, created_at timestamp_ntz, updated_at timestamp_ntz, "
-               "abandoned_at timestamp_ntz, is_abandoned boolean",
-               (2, 5, "s1", AT, LATER, None, False), (2, 5, "s1", AT, LATER, None, False)),
+        "asia": ((2, 5, "s1", AT_TEXT, LATER_TEXT, "2024-03-06"), (2, 5, "s1", AT, LATER, NEXT_AT, None)),
+        "eu": ((2, 5, "s1", AT, LATER, NEXT_AT, 1), (2, 5, "s1", AT, LATER, NEXT_AT, True)),
+        "us": ((2, 5, "s1", AT, LATER, None, False), (2, 5, "s1", AT, LATER, None, False)),
     },
     "cart_items": {
-        "asia": ("cart_item_id int, cart_id int, variant_id int, qty int, unit_price_jpy decimal(10,0), added string, "
-                 "updated string",
-                 (1, 2, 9, 3, D(900), AT_TEXT, LATER_TEXT), (1, 2, 9, 3, D(900), "JPY", AT, LATER)),
-        "eu": ("cart_item_id int, cart_id int, variant_id int, quantity int, unit_price_eur decimal(10,2), "
-               "added_at timestamp, updated_at timestamp",
-               (1, 2, 9, 3, D("9.5"), AT, LATER), (1, 2, 9, 3, D("9.5"), "EUR", AT, LATER)),
-        "us": ("cart_item_id int, cart_id int, variant_id int, quantity int, unit_price_usd decimal(10,2), "
-               "added_at timestamp_ntz, updated_at timestamp_ntz",
-               (1, 2, 9, 3, D("9.5"), AT, LATER), (1, 2, 9, 3, D("9.5"), "USD", AT, LATER)),
+        "asia": ((1, 2, 9, 3, D(900), AT_TEXT, LATER_TEXT), (1, 2, 9, 3, D(900), "JPY", AT, LATER)),
+        "eu": ((1, 2, 9, 3, D("9.5"), AT, LATER), (1, 2, 9, 3, D("9.5"), "EUR", AT, LATER)),
+        "us": ((1, 2, 9, 3, D("9.5"), AT, LATER), (1, 2, 9, 3, D("9.5"), "USD", AT, LATER)),
     },
     "orders": {
-        "asia": ("order_id int, order_no string, cust_id int, status string, order_time string, "
-                 "subtotal_jpy decimal(12,0), tax_jpy decimal(12,0), shipping_jpy decimal(12,0), "
-                 "discount_jpy decimal(12,0), total_jpy decimal(12,0), billing_addr_id int, shipping_addr_id int, "
-                 "campaign_id int, discount_id int, processed_date string",
-                 (1, "A-1", 5, "paid", AT_TEXT, D(100), D(10), D(20), D(5), D(125), 11, 12, 4, 3, LATER_TEXT),
+        "asia": ((1, "A-1", 5, "paid", AT_TEXT, D(100), D(10), D(20), D(5), D(125), 11, 12, 4, 3, LATER_TEXT),
                  (1, "A-1", 5, "paid", AT, D(100), D(10), D(20), D(5), D(125), "JPY", 11, 12, 4, 3, None, LATER, None)),
-        "eu": ("order_id int, order_reference string, customer_id int, order_status string, order_timestamp timestamp, "
-               "subtotal_eur decimal(12,2), vat_amount_eur decimal(10,2), shipping_eur decimal(10,2), "
-               "discount_eur decimal(10,2), total_eur decimal(12,2), billing_address_id int, shipping_address_id int, "
-               "campaign_id int, discount_id int, invoice_required boolean, created_at timestamp, updated_at timestamp",
-               (1, "E-1", 5, "paid", AT, D(100), D(10), D(20), D(5), D(125), 11, 12, 4, 3, True, AT, LATER),
+        "eu": ((1, "E-1", 5, "paid", AT, D(100), D(10), D(20), D(5), D(125), 11, 12, 4, 3, True, AT, LATER),
                (1, "E-1", 5, "paid", AT, D(100), D(10), D(20), D(5), D(125), "EUR", 11, 12, 4, 3, True, AT, LATER)),
-        "us": ("order_id int, order_number string, customer_id int, order_status string, order_date timestamp_ntz, "
-               "subtotal_usd decimal(12,2), tax_amount_usd decimal(10,2), shipping_amount_usd decimal(10,2), "
-               "discount_amount_usd decimal(10,2), total_amount_usd decimal(12,2), billing_address_id int, "
-               "shipping_address_id int, campaign_id int, discount_id int, created_at timestamp_ntz, "
-               "updated_at timestamp_ntz",
-               (1, "U-1", 5, "paid", AT, D(100), D(10), D(20), D(5), D(125), 11, 12, 4, 3, AT, LATER),
+        "us": ((1, "U-1", 5, "paid", AT, D(100), D(10), D(20), D(5), D(125), 11, 12, 4, 3, AT, LATER),
                (1, "U-1", 5, "paid", AT, D(100), D(10), D(20), D(5), D(125), "USD", 11, 12, 4, 3, None, AT, LATER)),
     },
     "order_items": {
-        "asia": ("order_item_id int, order_id int, variant_id int, qty int, unit_price_jpy decimal(10,0), "
-                 "total_price_jpy decimal(10,0), created string",
-                 (2, 1, 9, 3, D(900), D(2700), AT_TEXT), (2, 1, 9, 3, D(900), None, D(2700), "JPY", AT)),
-        "eu": ("order_item_id int, order_id int, variant_id int, quantity int, unit_price_eur decimal(10,2), "
-               "vat_rate decimal(5,2), total_price_eur decimal(10,2), created_at timestamp",
-               (2, 1, 9, 3, D("9.5"), D(19), D("28.5"), AT), (2, 1, 9, 3, D("9.5"), D(19), D("28.5"), "EUR", AT)),
-        "us": ("order_item_id int, order_id int, variant_id int, quantity int, unit_price_usd decimal(10,2), "
-               "total_price_usd decimal(10,2), created_at timestamp_ntz",
-               (2, 1, 9, 3, D("9.5"), D("28.5"), AT), (2, 1, 9, 3, D("9.5"), None, D("28.5"), "USD", AT)),
+        "asia": ((2, 1, 9, 3, D(900), D(2700), AT_TEXT), (2, 1, 9, 3, D(900), None, D(2700), "JPY", AT)),
+        "eu": ((2, 1, 9, 3, D("9.5"), D(19), D("28.5"), AT), (2, 1, 9, 3, D("9.5"), D(19), D("28.5"), "EUR", AT)),
+        "us": ((2, 1, 9, 3, D("9.5"), D("28.5"), AT), (2, 1, 9, 3, D("9.5"), None, D("28.5"), "USD", AT)),
     },
     "payments": {
-        "asia": ("payment_id int, order_id int, method string, status string, amount_jpy decimal(12,0), "
-                 "payment_time string, transaction_ref string, gateway_resp string, created string",
-                 (3, 1, "card", "completed", D(125), AT_TEXT, "t1", "ok", LATER_TEXT),
+        "asia": ((3, 1, "card", "completed", D(125), AT_TEXT, "t1", "ok", LATER_TEXT),
                  (3, 1, "card", "completed", D(125), "JPY", AT, "t1", "ok", None, LATER)),
-        "eu": ("payment_id int, order_id int, payment_method string, payment_status string, "
-               "payment_amount_eur decimal(12,2), payment_timestamp timestamp, transaction_id string, "
-               "gateway_response string, psd2_compliant boolean, created_at timestamp",
-               (3, 1, "card", "completed", D("12.5"), AT, "t1", "ok", True, LATER),
+        "eu": ((3, 1, "card", "completed", D("12.5"), AT, "t1", "ok", True, LATER),
                (3, 1, "card", "completed", D("12.5"), "EUR", AT, "t1", "ok", True, LATER)),
-        "us": ("payment_id int, order_id int, payment_method string, payment_status string, "
-               "payment_amount_usd decimal(12,2), payment_date timestamp_ntz, transaction_id string, "
-               "gateway_response string, created_at timestamp_ntz",
-               (3, 1, "card", "completed", D("12.5"), AT, "t1", "ok", LATER),
+        "us": ((3, 1, "card", "completed", D("12.5"), AT, "t1", "ok", LATER),
                (3, 1, "card", "completed", D("12.5"), "USD", AT, "t1", "ok", None, LATER)),
     },
     "shipments": {
-        "asia": ("shipment_id int, order_id int, tracking_no string, carrier string, method string, "
-                 "shipped_time string, est_delivery string, actual_delivery string, status string, created string, "
-                 "updated string",
-                 (4, 1, "n1", "Post", "air", AT_TEXT, "2024-03-06", LATER_TEXT, "sent", AT_TEXT, LATER_TEXT),
+        "asia": ((4, 1, "n1", "Post", "air", AT_TEXT, "2024-03-06", LATER_TEXT, "sent", AT_TEXT, LATER_TEXT),
                  (4, 1, "n1", "Post", "air", AT, NEXT_AT, LATER, "sent", AT, LATER)),
-        "eu": ("shipment_id int, order_id int, tracking_number string, carrier string, shipping_method string, "
-               "shipped_timestamp timestamp, estimated_delivery_date date, actual_delivery_timestamp timestamp, "
-               "shipment_status string, created_at timestamp, updated_at timestamp",
-               (4, 1, "n1", "Post", "air", AT, NEXT, LATER, "sent", AT, LATER),
+        "eu": ((4, 1, "n1", "Post", "air", AT, NEXT, LATER, "sent", AT, LATER),
                (4, 1, "n1", "Post", "air", AT, NEXT_AT, LATER, "sent", AT, LATER)),
-        "us": ("shipment_id int, order_id int, tracking_number string, carrier string, shipping_method string, "
-               "shipped_date timestamp_ntz, estimated_delivery_date date, actual_delivery_date timestamp_ntz, "
-               "shipment_status string, created_at timestamp_ntz, updated_at timestamp_ntz",
-               (4, 1, "n1", "Post", "air", AT, NEXT, LATER, "sent", AT, LATER),
+        "us": ((4, 1, "n1", "Post", "air", AT, NEXT, LATER, "sent", AT, LATER),
                (4, 1, "n1", "Post", "air", AT, NEXT_AT, LATER, "sent", AT, LATER)),
     },
     "returns": {
-        "asia": ("return_id int, order_id int, reason string, status string, return_time string, "
-                 "refund_jpy decimal(10,0), refund_time string, created string",
-                 (5, 1, "torn", "open", AT_TEXT, D(125), LATER_TEXT, AT_TEXT),
+        "asia": ((5, 1, "torn", "open", AT_TEXT, D(125), LATER_TEXT, AT_TEXT),
                  (5, 1, "torn", "open", AT, D(125), "JPY", LATER, None, AT)),
-        "eu": ("return_id int, order_id int, return_reason string, return_status string, return_timestamp timestamp, "
-               "refund_amount_eur decimal(10,2), refund_timestamp timestamp, cooling_off_period_days int, "
-               "created_at timestamp",
-               (5, 1, "torn", "open", AT, D("12.5"), LATER, 14, AT),
+        "eu": ((5, 1, "torn", "open", AT, D("12.5"), LATER, 14, AT),
                (5, 1, "torn", "open", AT, D("12.5"), "EUR", LATER, 14, AT)),
-        "us": ("return_id int, order_id int, return_reason string, return_status string, return_date timestamp_ntz, "
-               "refund_amount_usd decimal(10,2), refund_date timestamp_ntz, created_at timestamp_ntz",
-               (5, 1, "torn", "open", AT, D("12.5"), LATER, AT),
+        "us": ((5, 1, "torn", "open", AT, D("12.5"), LATER, AT),
                (5, 1, "torn", "open", AT, D("12.5"), "USD", LATER, None, AT)),
     },
     "product_reviews": {
-        "asia": ("review_id int, product_id int, cust_id int, order_id int, rating int, title string, "
-                 "review_text string, verified string, helpful_count int, created timestamp_ntz",
-                 (6, 8, 5, 1, 4, "Good", "Nice tea", "yes", 2, AT),
+        "asia": ((6, 8, 5, 1, 4, "Good", "Nice tea", "yes", 2, AT),
                  (6, 8, 5, 1, 4, "Good", "Nice tea", True, 2, None, AT)),
-        "eu": ("review_id int, product_id int, customer_id int, order_id int, rating int, review_title string, "
-               "review_text string, is_verified_purchase boolean, helpful_votes int, moderation_status string, "
-               "created_at timestamp",
-               (6, 8, 5, 1, 4, "Good", "Nice tea", False, 2, "approved", AT),
+        "eu": ((6, 8, 5, 1, 4, "Good", "Nice tea", False, 2, "approved", AT),
                (6, 8, 5, 1, 4, "Good", "Nice tea", False, 2, "approved", AT)),
-        "us": ("review_id int, product_id int, customer_id int, order_id int, rating int, review_title string, "
-               "review_text string, is_verified_purchase boolean, helpful_votes int, created_at timestamp_ntz",
-               (6, 8, 5, 1, 4, "Good", "Nice tea", True, 2, AT),
+        "us": ((6, 8, 5, 1, 4, "Good", "Nice tea", True, 2, AT),
                (6, 8, 5, 1, 4, "Good", "Nice tea", True, 2, None, AT)),
     },
     "wishlists": {
-        "asia": ("wishlist_id int, cust_id int, product_id int, added string", (7, 5, 8, AT_TEXT), (7, 5, 8, AT)),
-        "eu": ("wishlist_id int, customer_id int, product_id int, added_at timestamp", (7, 5, 8, AT), (7, 5, 8, AT)),
-        "us": ("wishlist_id int, customer_id int, product_id int, added_at timestamp_ntz",
-               (7, 5, 8, AT), (7, 5, 8, AT)),
+        "asia": ((7, 5, 8, AT_TEXT), (7, 5, 8, AT)),
+        "eu": ((7, 5, 8, AT), (7, 5, 8, AT)),
+        "us": ((7, 5, 8, AT), (7, 5, 8, AT)),
     },
 }
 
@@ -279,10 +156,10 @@ def test_every_column_map_has_a_row():
 
 @pytest.mark.parametrize("entity", MAPS)
 def test_column_maps(spark, entity):
-    rows = combine_regions([conform(spark.createDataFrame([row], schema), entity, region)
-                            for region, (schema, row, _) in MAPS[entity].items()])
+    rows = combine_regions([conform(spark.createDataFrame([row], SOURCE_COLUMNS[region, entity]), entity, region)
+                            for region, (row, _) in MAPS[entity].items()])
     got = {r["_region"]: tuple(r) for r in rows.collect()}
-    for region, (_, _, expected) in MAPS[entity].items():
+    for region, (_, expected) in MAPS[entity].items():
         want = (*expected, region, "postgres")
         assert got[region] == tuple(pytest.approx(v) if isinstance(v, float) else v for v in want)
 

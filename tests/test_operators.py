@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from confluo.operators.currency import convert_currency
 from confluo.operators.graph import connected_components, star_edges
-from confluo.operators.quality import ContractColumn, apply_contract, count_violations, profile_columns, repeated_rows
+from confluo.operators.quality import ContractColumn, apply_contract, count_violations, count_wrong_values, profile_columns, repeated_rows
 from confluo.operators.ranking import equal_groups, global_row_number
 from confluo.operators.versions import latest_per_key, scd2_periods, upsert
 from confluo.sources.fx import parse_quotes, rate_history
@@ -235,3 +235,12 @@ def test_every_kind_of_violation_is_counted(spark):
     assert out == {("length", "code"): (7, 1), ("not_null", "price"): (7, 2), ("not_null", "id"): (7, 0),
                    ("primary_key", "id"): (7, 2), ("unique", "code"): (7, 2)}
     assert {r.violations for r in count_violations(df.limit(0), **rules).collect()} == {0}
+
+
+def test_wrong_missing_and_surplus_values_are_counted(spark):
+    known = spark.createDataFrame([("eu", 1, "a", 1.5), ("eu", 2, None, None), ("us", 1, "b", 2.0), ("us", 2, "x", 1.0)],
+                                  "_region string, id int, name string, size double")
+    loaded = spark.createDataFrame([("eu", 1, "a", 1.5000000001), ("eu", 2, None, 3.0), ("us", 1, "c", None), ("us", 3, None, 1.0)],
+                                   known.schema)
+    out = {r._region: tuple(r)[1:] for r in count_wrong_values(loaded, known, ["_region", "id"]).collect()}
+    assert out == {"eu": (2, 2, 1), "us": (2, 2, 2 + 2 + 1)}
