@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from confluo.llm.columns import helper_columns
 from confluo.session import checkpoint_root
 
 SPACES = b" \t\n\x0b\x0c\r"
@@ -167,6 +168,7 @@ def _without():
     return drop
 
 
+@helper_columns("_digest", "_known", "_gone", "_r")
 def drop_shared_lines(docs: DataFrame, text: str = "text", *, min_documents: int = 10) -> DataFrame:
     """``docs`` with the lines gone whose key is in ``min_documents`` documents or more.
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from confluo.llm.columns import helper_columns
 from confluo.session import checkpoint_root, run_folder
 
 SYMBOLS = b"#*$%&|<>"
@@ -94,6 +95,7 @@ def host_rates(judged: DataFrame, suspect_rate: float) -> DataFrame:
                         (posterior >= suspect_rate).alias("host_suspect"))
 
 
+@helper_columns("_m", "_host", "_known", "_failed")
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", *,
                     limits: Limits = Limits(), keep_text: bool = True) -> DataFrame:
     """``docs`` with the measures, ``base_failed``, ``host_failure_rate``, ``host_suspect`` and ``kept``.

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from confluo.llm.columns import helper_columns
 from confluo.session import checkpoint_root
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -143,7 +144,8 @@ def _in_format(kind: Column, mention: Column, surrogate: Column) -> Column:
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """``kind, canonical, surrogate`` for distinct ``kind, canonical``: all different, none among the values."""
-    real = values.select(F.col("canonical").alias("surrogate")).distinct()
+    own = F.when(F.col("kind") == "name", F.expr("substring(canonical, 2)")).otherwise(F.col("canonical"))  # without the gender
+    real = values.select(own.alias("surrogate")).distinct()
     given, waiting, attempt = None, values, 0
     while True:
         drawn = (waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("canonical"), key, attempt))
@@ -159,10 +161,12 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+@helper_columns("_digest", "_of", "_written", "_found", "_parts")
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in the texts, and ``n_replaced``, the number of places.
 
-    Null and empty texts stay, with 0.  Every row is kept, repeats are treated alike, and a
+    A name is found behind a title.  A phone number has one surrogate with and without the country code only where
+    that is +1.  Null and empty texts stay, with 0.  Every row is kept, repeats are treated alike, and a
     column named ``n_replaced`` is replaced.
     """
     checkpoint_root(docs.sparkSession)
