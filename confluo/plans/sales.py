@@ -231,7 +231,8 @@ def basket_pairs(spark: SparkSession, root: str, min_orders: int = 5) -> DataFra
     order id belong to no basket.
     """
     lines = current_asia_lines(spark, root).where(F.col("order_id").isNotNull()).select("order_id", "variant_id")
-    per_order = lines.groupBy("order_id").agg(F.collect_set("variant_id").alias("items"))
+    checkpoint_root(spark)  # baskets are gathered once and read three times
+    per_order = lines.groupBy("order_id").agg(F.collect_set("variant_id").alias("items")).checkpoint()
     n_baskets = F.lit(per_order.count())
     item_counts = (per_order.select(F.explode("items").alias("variant_id"))
                    .groupBy("variant_id").agg(F.count(F.lit(1)).alias("baskets")))

@@ -14,8 +14,19 @@ from pyspark.sql import functions as F
 
 from confluo.operators.currency import to_usd, with_fx_rate
 from confluo.operators.quality import union_all
-from confluo.plans.inputs import conformed, current_orders, current_raw, current_rows, fx_rates
+from confluo.operators.versions import latest_per_key, scd2_periods
+from confluo.plans.inputs import (
+    ORDER_RANK,
+    conformed,
+    current_orders,
+    current_raw,
+    current_rows,
+    fx_rates,
+    newest_orders,
+    raw,
+)
 from confluo.session import run_folder
+from confluo.sources.tables import latest_version_path, read_table, write_table
 
 UNKNOWN_KEY = -1
 ID_BITS = 40
@@ -76,9 +87,12 @@ def date_key(ts: Column) -> Column:
     return F.coalesce((F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int"), F.lit(UNKNOWN_KEY))
 
 
-def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """Every UTC day from the first to the last order day, gaps included, plus the unknown day."""
-    orders = current_orders(spark, root, columns=["order_timestamp"])
+def dim_date(spark: SparkSession, root: str, orders: DataFrame | None = None) -> DataFrame:
+    """Every UTC day from the first to the last order day, gaps included, plus the unknown day.
+
+    ``orders`` are the current orders, where they are at hand; so too in the facts.
+    """
+    orders = orders or current_orders(spark, root, columns=["order_timestamp"])
     span = orders.agg(F.min(F.to_date("order_timestamp")).alias("a"), F.max(F.to_date("order_timestamp")).alias("b"))
     days = span.where(F.col("a").isNotNull()).select(F.explode(F.sequence("a", "b")).alias("date"))
     dim = days.select(
@@ -90,14 +104,16 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
     return _with_unknown(dim, {"date_key": UNKNOWN_KEY})
 
 
+FACT_COLUMNS = ["customer_id", "campaign_id", "order_timestamp", "order_status", "currency", "total_amount", "discount_amount"]
+
+
 def _known(keys: DataFrame, on: list[str]) -> DataFrame:
     return keys.select(*on).distinct().withColumn("_known", F.lit(True))
 
 
-def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+def fact_orders(spark: SparkSession, root: str, orders: DataFrame | None = None) -> DataFrame:
     """One row per current order of every region with dimension keys, local and USD totals."""
-    orders = current_orders(spark, root, columns=[
-        "customer_id", "campaign_id", "order_timestamp", "order_status", "currency", "total_amount", "discount_amount"])
+    orders = orders or current_orders(spark, root, columns=FACT_COLUMNS)
     usd = with_fx_rate(orders, fx_rates(spark, root), at="order_timestamp", rate_col="_rate")
     ids = union_all([current_rows(spark, root, r, "customers", "customer_id", columns=[]) for r in ("asia", "eu")])
     customers = _known(ids, ["_region", "customer_id"])
@@ -117,12 +133,12 @@ def fact_orders(spark: SparkSession, root: str) -> DataFrame:
         to_usd("discount_amount", "_rate").alias("discount_amount_usd"))
 
 
-def fact_order_lines(spark: SparkSession, root: str) -> DataFrame:
+def fact_order_lines(spark: SparkSession, root: str, orders: DataFrame | None = None) -> DataFrame:
     """Each current asia order line with product and date keys and its amount in yen and USD."""
     lines = current_rows(spark, root, "asia", "order_items", "order_item_id",
                          columns=["order_id", "variant_id", "quantity", "unit_price", "currency"])
-    orders = current_orders(spark, root, regions=("asia",), columns=["order_timestamp"]).select(
-        "order_id", F.col("order_timestamp").alias("_at"))
+    orders = (orders or current_orders(spark, root, regions=("asia",), columns=["order_timestamp"])).where(
+        "_region = 'asia'").select("order_id", F.col("order_timestamp").alias("_at"))
     variants = _known(current_raw(spark, root, "asia_variants", "variant_id", columns=[]), ["variant_id"])
     j = (lines.join(orders, "order_id", "left")
          .join(variants, "variant_id", "left"))
@@ -137,22 +153,24 @@ def fact_order_lines(spark: SparkSession, root: str) -> DataFrame:
         to_usd(amount, F.col("_rate"), "decimal(18,2)").alias("line_amount_usd"))
 
 
-def build_star_schema(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def build_star_schema(spark: SparkSession, root: str, orders: DataFrame) -> dict[str, DataFrame]:
     return {
         "dim_customer": dim_customer(spark, root),
         "dim_product": dim_product(spark, root),
         "dim_campaign": dim_campaign(spark, root),
-        "dim_date": dim_date(spark, root),
-        "fact_orders": fact_orders(spark, root),
-        "fact_order_lines": fact_order_lines(spark, root),
+        "dim_date": dim_date(spark, root, orders),
+        "fact_orders": fact_orders(spark, root, orders),
+        "fact_order_lines": fact_order_lines(spark, root, orders),
     }
 
 
 def star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Write all dimensions and facts as Parquet tables; report rows and orphan counts per table."""
     folder = run_folder(spark, "star-schema")
+    current_orders(spark, root, columns=FACT_COLUMNS).write.parquet(f"{folder}/current_orders")
+    orders = spark.read.parquet(f"{folder}/current_orders")
     reports = []
-    for name, df in build_star_schema(spark, root).items():
+    for name, df in build_star_schema(spark, root, orders).items():
         path = f"{folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
@@ -164,3 +182,47 @@ def star_schema(spark: SparkSession, root: str) -> DataFrame:
         reports.append(written.agg(F.count(F.lit(1)).alias("rows"), F.count_if(orphan).alias("unknown_refs"))
                        .select(F.lit(name).alias("table_name"), "rows", "unknown_refs"))
     return union_all(reports)
+
+
+# ---------------------------------------------------------------- customer history
+
+HISTORY = ["cust_id", "valid_from", "customer_segment"]
+
+
+def merge_star(spark: SparkSession, customers: DataFrame, orders: DataFrame, folder: str) -> None:
+    """Merge batches of landed asia customers and orders into ``dim_customer`` and ``fact_orders`` under ``folder``.
+
+    The dimension has a row for each period in which a customer's segment stayed the same; its key
+    is made of customer and first day, so later merges keep it.  Every order is tied anew to the
+    period of its own day: also one that landed before its customer.  Merging a batch again changes nothing.
+    """
+    dim, fact = f"{folder}/dim_customer", f"{folder}/fact_orders"
+    versions = customers.select("cust_id", F.col("load_date").alias("valid_from"), F.col("segment").alias("customer_segment"))
+    current = newest_orders(orders, "asia")
+    batch_of = orders.groupBy("order_id").agg(F.max("load_date").alias("load_date"))
+    current = current.join(batch_of, "order_id")
+    if latest_version_path(spark, dim):
+        versions = read_table(spark, dim).select(*HISTORY).unionByName(versions)
+        current = latest_per_key(read_table(spark, f"{folder}/orders").unionByName(current), "order_id", ["load_date", *ORDER_RANK])
+    one_a_day = versions.groupBy("cust_id", "valid_from").agg(F.max("customer_segment").alias("customer_segment"))
+    periods = scd2_periods(one_a_day.withColumnRenamed("valid_from", "day"), "cust_id", "day", ["customer_segment"])
+    write_table(periods.select(F.xxhash64("cust_id", "valid_from").alias("customer_key"), *HISTORY, "valid_to", "is_current"), dim)
+    write_table(current, f"{folder}/orders")
+
+    period = F.struct("valid_from", "customer_segment", "is_current", "customer_key")
+    known = read_table(spark, dim).groupBy(F.col("cust_id").alias("customer_id")).agg(
+        F.sort_array(F.collect_list(period)).alias("periods"))  # at most one for each batch
+    begun = F.filter("periods", lambda p: F.col("order_timestamp").isNull() | (p["valid_from"] <= F.to_date("order_timestamp")))
+    tied = F.coalesce(F.try_element_at(begun, F.lit(-1)), F.try_element_at("periods", F.lit(1))).alias("p")
+    write_table(read_table(spark, f"{folder}/orders").join(known, "customer_id", "left")
+                .select("order_id", "customer_id", "order_timestamp", "total_amount", tied)
+                .select("order_id", "customer_id", "order_timestamp", "total_amount", "p.*"), fact)
+
+
+def load_star_with_history(spark: SparkSession, root: str, cut_date: str = "2024-07-01") -> DataFrame:
+    """Asia orders with the segment that their customer had then, merged in two batches."""
+    customers, orders = raw(spark, root, "asia_customers"), raw(spark, root, "asia_orders")
+    folder, early = run_folder(spark, "star-history"), F.col("load_date") < F.lit(cut_date).cast("date")
+    for part in (early, ~early):
+        merge_star(spark, customers.where(part), orders.where(part), folder)
+    return read_table(spark, f"{folder}/fact_orders").drop("customer_key")
