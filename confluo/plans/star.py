@@ -153,7 +153,7 @@ def fact_order_lines(spark: SparkSession, root: str, orders: DataFrame | None =
         to_usd(amount, F.col("_rate"), "decimal(18,2)").alias("line_amount_usd"))
 
 
-def build_star_schema(spark: SparkSession, root: str, orders: DataFrame) -> dict[str, DataFrame]:
+def build_star_schema(spark: SparkSession, root: str, orders: DataFrame | None = None) -> dict[str, DataFrame]:
     return {
         "dim_customer": dim_customer(spark, root),
         "dim_product": dim_product(spark, root),
