@@ -88,12 +88,17 @@ def newest_orders(raw_rows: DataFrame, region: str, by=()) -> DataFrame:
     return latest_per_key(conform(rows, "orders", region, keep=by), ["order_id", *by], ORDER_RANK)
 
 
-def current_orders(spark: SparkSession, root: str, regions=ORDER_REGIONS, columns=None) -> DataFrame:
+def current_orders(spark: SparkSession, root: str, regions=ORDER_REGIONS, columns=None,
+                   landed_before: str | None = None) -> DataFrame:
     """One row per ``(_region, order_id)``: the version from the greatest ``load_date``.
 
     Every report sees the same whole row, whichever ``columns`` (besides ``_region`` and ``order_id``) it asks for.
+    With ``landed_before``, the orders are those known before that day.
     """
-    orders = combine_regions([newest_orders(raw(spark, root, RAW_TABLE_NAMES[(r, "orders")]), r) for r in regions])
+    landed = {r: raw(spark, root, RAW_TABLE_NAMES[(r, "orders")]) for r in regions}
+    if landed_before is not None:
+        landed = {r: rows.where(F.col("load_date") < F.lit(landed_before).cast("date")) for r, rows in landed.items()}
+    orders = combine_regions([newest_orders(rows, r) for r, rows in landed.items()])
     return orders if columns is None else orders.select(*dict.fromkeys(["order_id", *columns, "_region"]))
 
 
