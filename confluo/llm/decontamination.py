@@ -10,6 +10,8 @@ No match within the allowed edits is lost, wherever the edits fall:
    part's edits, which a bit-parallel edit distance tests for many places at once.
 4. What is left is verified by the exact edit distance of the whole item to the text around it.
 
+Short items would match ordinary prose, so they are found only where they are a whole line.
+
 The time grows with the number of items times the length of the texts.  The benchmark is read in
 blocks, so its tables stay small in every worker; documents are never shuffled.
 """
@@ -176,8 +178,12 @@ class Halves:
 class Matcher:
     """Finds a block of items in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float):
-        self.items = [(i, plain(t)) for i, t in items if t]
+    def __init__(self, items: list[tuple[int, str]], max_edits: float, least_length: int = 0):
+        self.items = [(i, plain(t)) for i, t in items if t and len(t) >= least_length]
+        self.lines: dict[str, list[int]] = defaultdict(list)  # items that have to be a whole line
+        for i, t in items:
+            if t and len(t) < least_length and plain(t).strip(" "):
+                self.lines[plain(t).strip(" ")].append(i)
         self.most = [int(max_edits * len(t)) for _, t in self.items]
         cuts = sorted((size, edits, k, start) for k, (_, text) in enumerate(self.items)
                       for start, size, edits in cut(len(text), self.most[k], PART))  # those of one size share bands
@@ -220,10 +226,22 @@ class Matcher:
                 merged.append((k, a, b))
         return merged
 
+    def whole_lines(self, text: str) -> dict[int, int]:
+        """The first place of each short item that is a line of ``text``."""
+        longest, start, found = max(map(len, self.lines), default=0), 0, {}
+        for line in text.split("\n") if self.lines else ():
+            words = line.strip(" \t\v\f\r")
+            if 0 < len(words) <= longest:
+                for i in self.lines.get(plain(words), ()):
+                    found.setdefault(i, start + line.index(words))
+            start += len(line) + 1
+        return found
+
     def find(self, texts: list[str | None]) -> list[tuple[int, int, int, int]]:
         """(text position, item id, start, edits), the best place of each text and item."""
+        found = [(n, i, start, 0) for n, t in enumerate(texts) for i, start in self.whole_lines(t or "").items()]
         plains = [plain(t) if t else "" for t in texts]
-        found, first, size = [], 0, 0
+        first, size = 0, 0
         for n, text in enumerate(plains):
             size += len(text) + 1
             if size >= LETTERS_AT_ONCE or n == len(plains) - 1:
@@ -254,7 +272,7 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
     An item matches where its text stands in the document with at most ``max_edits`` edits per
     letter, and every such item is found, with its best place; case and kind of white space don't count.  Items under ``least_length`` letters
-    would match by chance and are left out, as are null ones.  Null and empty texts match
+    match where they are a whole line, without edits.  Blank and null items and null and empty texts match
     nothing.  Repeated rows each get their matches; a column named ``matches`` is replaced.
     """
     spark = docs.sparkSession
@@ -265,7 +283,7 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
         @F.pandas_udf("array<struct<item_id:long,start:long,edits:long>>")
         def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            matcher = once_per_worker(("items", name), lambda: Matcher(shared.value, max_edits))
+            matcher = once_per_worker(("items", name), lambda: Matcher(shared.value, max_edits, least_length))
             for texts in batches:
                 out: list[list] = [[] for _ in range(len(texts))]
                 for n, item, start, edits in matcher.find(list(texts)):
@@ -275,7 +293,7 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
         return matches(F.col(text))
 
     usable = items.select(F.col(item_id).cast("long").alias("i"), F.col(item_text).alias("t")).where(
-        F.col("i").isNotNull() & (F.length("t") >= least_length))
+        F.col("i").isNotNull() & (F.length("t") > 0))
     for row in usable.toLocalIterator():
         block.append((row["i"], row["t"]))
         if len(block) == ITEMS_AT_ONCE:
