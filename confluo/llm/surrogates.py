@@ -1,7 +1,8 @@
 """Replaces personal data and credentials by keyed surrogates of the same kind, with Spark functions only.
 
 Found are e-mail addresses, IPv4 addresses, phone and card numbers, credentials behind a word like
-``password=``, access keys, and names behind a title.  A surrogate keeps what a reader
+``password=``, access keys, US social security numbers, street addresses, and names behind a title or
+starting with a common given name.  A surrogate keeps what a reader
 or parser relies on: an address stays an address, a number keeps its punctuation, country code and
 valid check digit, a name keeps its title, gender and script.
 
@@ -36,8 +37,19 @@ SECRET = (r"""(?<=[=: "'])(?<=(?i:password|passwd|token|secret|api_key)["']?[ ]{
           r"""|(?<!\w)AKIA[0-9A-Z]{12,}""")
 #: Titles by gender; a name follows.
 FEMALE, MALE = "Mrs|Ms|Miss|Madam|Frau|Mme|Señora|Sra|Госпожа|г-жа", "Mr|Sir|Herr|Monsieur|Señor|Sr|Господин|г-н"
-NAME = rf"(?<![\p{{L}}])(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}"
-FOUND = "|".join((SECRET, EMAIL, IPV4, PHONE, CARD, NAME))  # a credential may hold what looks like another kind
+#: Common given names that are no other words; with a family name behind them they need no title.
+WOMEN = ("Alice|Amanda|Amy|Anna|Anne|Barbara|Carmen|Carol|Catherine|Claire|Deborah|Elena|Elizabeth|Emily|Emma|Hannah|Ingrid|Isabel|"
+         "Jane|Jennifer|Jessica|Julia|Karen|Laura|Linda|Lisa|Maria|María|Marie|Mary|Michelle|Monika|Nancy|Olga|Patricia|Rachel|"
+         "Sabine|Sandra|Sarah|Sofia|Sophie|Susan|Ursula|Анна|Елена|Ирина|Мария|Наталья|Ольга|Светлана|Татьяна")
+MEN = ("Alexander|Andrew|Anthony|Brian|Carlos|Charles|Christopher|Daniel|David|Edward|François|George|Hans|Henry|Ivan|James|Jean|"
+       "John|José|Joseph|Juan|Jürgen|Kevin|Klaus|Luis|Matthew|Michael|Miguel|Nicholas|Paul|Peter|Pierre|Richard|Robert|Stephen|"
+       "Steven|Thomas|Timothy|William|Wolfgang|Александр|Алексей|Андрей|Владимир|Дмитрий|Иван|Михаил|Николай|Сергей")
+NAME = (rf"(?<![\p{{L}}])(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}"
+        rf"|(?=\p{{Lu}})(?<![\p{{L}}])(?:{WOMEN}|{MEN}) \p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})")
+SSN = r"(?<![\w.+-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
+ADDRESS = (r"(?<![\w.,-])[1-9]\d{0,4} (?:\p{Lu}\p{Ll}+ ){1,3}"
+           r"(?:Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Square|Terrace|Way)(?!\p{L})")
+FOUND = "|".join((SECRET, EMAIL, IPV4, SSN, PHONE, CARD, ADDRESS, NAME))  # a credential may hold what looks like another kind
 
 #: Given names and syllables of family names, by gender and script.
 GIVEN = {
@@ -52,22 +64,27 @@ SYLLABLES = {
 }
 
 
+_TITLED = rf"^(?:{FEMALE}|{MALE})\.? "
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
 def _kind(value: Column) -> Column:
-    kinds = {"email": EMAIL, "ipv4": IPV4, "phone": PHONE, "card": CARD, "name": NAME}
+    kinds = {"email": EMAIL, "ipv4": IPV4, "ssn": SSN, "address": ADDRESS, "phone": PHONE, "card": CARD, "name": NAME}
     return F.coalesce(*(F.when(value.rlike(rf"^(?:{pattern})$"), kind) for kind, pattern in kinds.items()), F.lit("secret"))
 
 
 def _canonical(kind: Column, value: Column) -> Column:
     """What two spellings of one thing share; a name carries its gender."""
     digits = _digits(value)
-    gender = F.when(value.rlike(rf"^(?:{FEMALE})\.? "), "f").otherwise("m")
-    return (F.when(kind == "email", F.lower(value)).when(kind == "card", digits)
+    gender = F.when(value.rlike(rf"^(?:(?:{FEMALE})\.?|{WOMEN}) "), "f").otherwise("m")
+    return (F.when(kind == "email", F.lower(value)).when(kind.isin("card", "ssn"), digits)
+            .when(kind == "address", F.regexp_replace(value, r" \S+$", ""))
             .when(kind == "phone", F.when(digits.rlike("^[1-9][0-9]{9}$"), F.concat(F.lit("1"), digits)).otherwise(digits))
-            .when(kind == "name", F.concat(gender, F.regexp_replace(value, r"^\S+", ""))).otherwise(value))
+            .when(kind == "name", F.concat(gender, F.when(value.rlike(_TITLED), F.regexp_replace(value, r"^\S+", ""))
+                                           .otherwise(F.concat(F.lit(" "), value)))).otherwise(value))
 
 
 def _same_shape(value: Column, noise: Column) -> Column:
@@ -114,6 +131,12 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     check = F.filter(F.array(*(F.lit(str(d)) for d in range(10))),
                      lambda d: F.call_function("luhn_check", F.concat(body, d)) == F.call_function("luhn_check", value))
     card = F.concat(body, F.element_at(check, F.pmod(octets[0], F.size(check)) + 1))
+    # groups up to 49 behind a 9 were never given to anyone
+    ssn = F.concat(F.lit("9"), F.substring(digits, 1, 2), F.translate(F.substring(digits, 3, 1), "56789", "01234"),
+                   F.translate(F.substring(digits, 4, 1), "0", "1"), F.substring(digits, 5, 4))
+    number = F.length(F.regexp_extract(value, r"^\d+", 0))
+    address = F.concat(F.translate(F.substring(digits, 1, 1), "0", "1"), F.substr(digits, F.lit(2), number - 1), F.lit(" "),
+                       F.initcap(F.concat(*(_one_of(SYLLABLES["latin"], noise, 4 * i + 9) for i in range(4)))))
     name = None
     for (gender, script), given in GIVEN.items():
         family = keyed(F.lit("family"), F.regexp_extract(value, r"(\S+)$", 1))
@@ -129,17 +152,20 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     if attempt > 2:  # short credentials can use up all others of their shape
         secret = F.concat(secret, F.substring(noise, 65, 2 * attempt))
     return (F.when(kind == "email", email).when(kind == "ipv4", ipv4).when(kind == "phone", phone)
-            .when(kind == "card", card).when(kind == "name", name).otherwise(secret))
+            .when(kind == "card", card).when(kind == "ssn", ssn).when(kind == "address", address)
+            .when(kind == "name", name).otherwise(secret))
 
 
 def _in_format(kind: Column, mention: Column, surrogate: Column) -> Column:
-    """The surrogate in the mention's own format: its punctuation, or its title."""
+    """The surrogate in the mention's own format: its punctuation, its title, or its kind of street."""
     def digit(c: Column, i: Column) -> Column:
         behind = F.length(_digits(F.substr(mention, i + 2)))
         return F.when(c.rlike(r"\d"), F.substr(surrogate, F.length(surrogate) - behind, F.lit(1))).otherwise(c)
 
-    return (F.when(kind.isin("phone", "card"), F.array_join(F.transform(F.split(mention, ""), digit), ""))
-            .when(kind == "name", F.concat(F.regexp_extract(mention, r"^(\S+)", 1), surrogate)).otherwise(surrogate))
+    return (F.when(kind.isin("phone", "card", "ssn"), F.array_join(F.transform(F.split(mention, ""), digit), ""))
+            .when(kind == "address", F.concat_ws(" ", surrogate, F.regexp_extract(mention, r"(\S+)$", 1)))
+            .when((kind == "name") & mention.rlike(_TITLED), F.concat(F.regexp_extract(mention, r"^(\S+)", 1), surrogate))
+            .when(kind == "name", F.ltrim(surrogate)).otherwise(surrogate))
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -165,7 +191,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in the texts, and ``n_replaced``, the number of places.
 
-    A name is found behind a title.  A phone number has one surrogate with and without the country code only where
+    A name is found behind a title, or where it starts with one of ``WOMEN`` or ``MEN``.  A phone number has one surrogate with and without the country code only where
     that is +1.  Null and empty texts stay, with 0.  Every row is kept, repeats are treated alike, and a
     column named ``n_replaced`` is replaced.
     """
