@@ -43,36 +43,37 @@ def unpaid_batch(batch: DataFrame, batch_id: int, *, folder: str, staging: str,
     """
     spark = batch.sparkSession
     orders, payments, progress = (f"{folder}/{n}" for n in ("orders", "payments", "progress"))
+    # Everything is staged before any table changes, since each part is computed from the tables as they were.
+    # What arrived is staged too: its texts are then parsed once, however often a later step reads it.
+    staged = Stage(spark, staging, batch_id)
     landed = conform(batch.where("order IS NOT NULL").select("order.*"), "orders", "asia", keep=("load_date",))
     landed = landed.select("order_id", F.struct(*VERSION).alias("version"))
     paid = latest_per_key(batch.where("payment IS NOT NULL").select("payment.*").select(
         "payment_id", "load_date", "order_id", _plain("status").alias("status")), "payment_id", PAYMENT_VERSION)
-    paid = paid.withColumn(BUCKET, bucket_of(F.col("payment_id"), bucket_width))
+    paid = staged.write(paid.withColumn(BUCKET, bucket_of(F.col("payment_id"), bucket_width)), "new_payments")
 
     known = read_partitions(spark, payments, BUCKET, _buckets(paid, "payment_id", bucket_width), paid.schema)
-    current = latest_per_key(known.unionByName(paid), "payment_id", PAYMENT_VERSION)
+    current = staged.write(latest_per_key(known.unionByName(paid), "payment_id", PAYMENT_VERSION), "payments")
     changed = [rows.join(paid.select("payment_id"), "payment_id").select("order_id", "status", F.lit(sign).alias("n"))
                for rows, sign in ((known, -1), (current, 1))]
     counts = (changed[0].unionByName(changed[1]).where("order_id IS NOT NULL").groupBy("order_id")
               .agg(F.sum(F.when(F.col("status").isin("completed", "refunded"), F.col("n")).otherwise(0)).alias("paid"),
                    F.sum(F.when(F.col("status") == "failed", F.col("n")).otherwise(0)).alias("failed")))
-    news = (landed.withColumns({"paid": F.lit(0).cast("long"), "failed": F.lit(0).cast("long")})
-            .unionByName(counts, allowMissingColumns=True)
-            .withColumn(BUCKET, bucket_of(F.col("order_id"), bucket_width)))
+    news = staged.write(landed.withColumns({"paid": F.lit(0).cast("long"), "failed": F.lit(0).cast("long")})
+                        .unionByName(counts, allowMissingColumns=True)
+                        .withColumn(BUCKET, bucket_of(F.col("order_id"), bucket_width)), "new_orders")
     touched = _buckets(news, "order_id", bucket_width)
-    merged = (read_partitions(spark, orders, BUCKET, touched, news.schema).unionByName(news).groupBy("order_id", BUCKET)
-              .agg(F.max("version").alias("version"), F.sum("paid").alias("paid"), F.sum("failed").alias("failed")))
-    seen = landed.agg(F.max("version.order_timestamp").alias("latest"))
+    merged = staged.write(
+        read_partitions(spark, orders, BUCKET, touched, news.schema).unionByName(news).groupBy("order_id", BUCKET)
+        .agg(F.max("version").alias("version"), F.sum("paid").alias("paid"), F.sum("failed").alias("failed")), "orders")
+    seen = news.agg(F.max("version.order_timestamp").alias("latest"))
     if path_exists(spark, progress):
         seen = seen.unionByName(spark.read.parquet(progress)).agg(F.max("latest").alias("latest"))
+    seen = staged.write(seen, "progress")
 
-    # everything is staged before any table changes, since each part is computed from the tables as they were
-    staged = Stage(spark, staging, batch_id)
-    staged_payments, staged_orders, staged_progress = (
-        staged.write(rows, name) for rows, name in ((current, "payments"), (merged, "orders"), (seen, "progress")))
-    replace_partitions(staged_payments, payments, BUCKET)
-    replace_partitions(staged_orders, orders, BUCKET)
-    staged_progress.write.mode("overwrite").parquet(progress)
+    replace_partitions(current, payments, BUCKET)
+    replace_partitions(merged, orders, BUCKET)
+    seen.write.mode("overwrite").parquet(progress)
     staged.clear()
 
 

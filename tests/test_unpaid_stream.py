@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from confluo.streaming import unpaid
 from tests.test_jobs import ORDERS_SCHEMA, order
@@ -64,3 +65,21 @@ def test_unpaid_orders(spark, scratch, monkeypatch, stopped_at, waves):
     got = unpaid.read_unpaid_orders(spark, f"{scratch}/state").collect()
     assert {r.order_id: r.failed_payments for r in got} == UNPAID and len(got) == len(UNPAID)
     assert {r.order_id: r.total_amount for r in got} == {i: D(10 * i) for i in UNPAID}
+
+
+def test_arriving_texts_are_read_once(spark, scratch):
+    seen = {name: spark.sparkContext.accumulator(0) for name in ("order", "payment")}
+
+    def counted(name):
+        def read(status):
+            seen[name].add(1)
+            return status
+        return F.udf(read, "string")
+
+    orders = spark.createDataFrame(ORDERS[0], ORDERS_SCHEMA).withColumn("status", counted("order")("status"))
+    payments = spark.createDataFrame(PAID[0], PAYMENTS).withColumn("status", counted("payment")("status"))
+    batch = orders.select(F.struct("*").alias("order")).unionByName(
+        payments.select(F.struct("*").alias("payment")), allowMissingColumns=True)
+    unpaid.unpaid_batch(batch, 0, folder=f"{scratch}/state", staging=f"{scratch}/staging")
+    assert {name: n.value for name, n in seen.items()} == {"order": len(ORDERS[0]), "payment": len(PAID[0])}
+    assert {r.order_id for r in unpaid.read_unpaid_orders(spark, f"{scratch}/state").collect()} == {2, 4, 5}
