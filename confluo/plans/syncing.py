@@ -45,6 +45,11 @@ def sync_table(spark: SparkSession, rows: DataFrame, folder: str, table: str, lo
     key, target, cursors = rows.columns[0], f"{folder}/targets/{table}", f"{folder}/cursors/{table}"
     cursor = read_cursor(spark, cursors, "sync", "", table)
     start = F.lit(cursor).cast("timestamp")
+    since = f"since={'start' if cursor is None else cursor.strftime('%Y%m%dT%H%M%S%f')}"
+    log, read = f"{folder}/log/{table}/{since}", f"{folder}/read/{table}/{since}"
+    # written first, so that change times given as text are parsed once and not again for each count
+    rows.write.mode("overwrite").parquet(read)
+    rows = spark.read.parquet(read)
     per_batch = rows.groupBy("load_date").agg(F.max("cursor_at").alias("high"))
     so_far = Window.orderBy("load_date")  # one row per batch
     cuts = (per_batch.withColumn("after", F.greatest(F.max("high").over(so_far), start))
@@ -53,7 +58,6 @@ def sync_table(spark: SparkSession, rows: DataFrame, folder: str, table: str, lo
         f"cursor_at IS NOT NULL AND (before IS NULL OR cursor_at > before - INTERVAL {lookback})"))
     stored = read_table(spark, target) if latest_version_path(spark, target) else None
 
-    log = f"{folder}/log/{table}/since={'start' if cursor is None else cursor.strftime('%Y%m%dT%H%M%S%f')}"
     if not path_exists(spark, f"{log}/_SUCCESS"):
         version = F.struct("cursor_at", "load_date")
         best = judged.where("taken").groupBy(F.col(key).alias("id"), "load_date", "before").agg(F.max(version).alias("v"))

@@ -115,3 +115,16 @@ def test_merged_customers_keep_the_newest_details(spark, sf001):
     assert set(out) == set(cluster.values()) and sum(r.merged_customers for r in out.values()) == len(cluster)
     assert all(r[c] == best.get((i, c), (None,))[-1] for i, r in out.items() for c in customers.MERGED)
     assert all(r.orders == orders[i] for i, r in out.items())
+
+
+def test_change_times_are_worked_out_once_a_row(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp")
+    def counted(time):
+        seen.add(1)
+        return time
+
+    rows = [(i % 20, dt.datetime(2024, 1, 1 + i % 9), dt.date(2024, 1, 2 + i % 9)) for i in range(60)]
+    frame = spark.createDataFrame(rows, "id long, changed timestamp, load_date date").withColumn("cursor_at", counted("changed"))
+    assert sum(r.rows for r in syncing.sync_table(spark, frame, scratch, "t").collect()) == seen.value == 60
