@@ -2,18 +2,22 @@
 
 No match within the allowed edits is lost, wherever the edits fall:
 
-1. Parts.  An item is cut into parts.  At least one part has no more than its share of the edits.
-2. Shared grams.  An edit breaks at most ``GRAM`` of a part's overlapping grams, so a known number of
-   them survives (the q-gram lemma, Jokinen and Ukkonen 1991).  Each says where the part would
-   start, and edits shift that by at most their number.  Places where enough grams agree are kept.
-3. Halves of a part fit into a machine word.  At least one half has no more than its share of the
-   part's edits, which a bit-parallel edit distance tests for many places at once.
+1. Pieces.  An item is cut into one piece more than it may have edits.  In every match, some piece then stands
+   without edits, it and the next piece have one edit at most, it and the next two have two, and so on to the
+   item's end: edits minus pieces, summed from the item's start, fall below zero at its end, so they have a last
+   highest point, and that piece follows it (the pigeonring principle, Qin and Xiao 2018).
+2. Seeds.  If a piece has no edit and the next has one at most, then the next either begins as it should, or
+   has its edit there and goes on as it should, at most one letter off.  Either way a fixed choice of letters agrees, which
+   hash tables find.
+3. Stretches of more and more pieces from there on fit into a machine word.  A bit-parallel edit distance tests
+   them for many places at once.
 4. What is left is verified by the exact edit distance of the whole item to the text around it.
 
 Short items would match ordinary prose, so they are found only where they are a whole line.
 
-The time grows with the number of items times the length of the texts.  The benchmark is read in
-blocks, so its tables stay small in every worker; documents are never shuffled.
+Looking a text up takes the same time for few and many items; the places that agree by chance grow with
+their number.  The benchmark is read in blocks, so its tables stay small in every worker; documents are
+never shuffled.
 """
 
 from __future__ import annotations
@@ -29,14 +33,12 @@ from pyspark.sql import functions as F
 
 from confluo.llm.tokens import once_per_worker
 
-GRAM = 4
-PART = 124  # most letters in a part; a half has to fit into 64 bits
-PARTS_AT_ONCE = 200
-BANDS = 3  # more are narrower: fewer places by chance, but more to count
-ITEMS_AT_ONCE = 20_000
-STEP = 4096  # letters whose grams are counted together
+ITEMS_AT_ONCE = 5_000
+STEP = 1 << 17  # letters looked up together
 LETTERS_AT_ONCE = 1 << 20
-PLACES_AT_ONCE = 2048
+PLACES_AT_ONCE = 1 << 15
+CHECKS = (32, 10), (32, 17), (64, 49)  # bits of a word, and most letters tested in it: 15 fewer at least
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 _PLAIN = bytes(range(9)) + b"     " + bytes(range(14, 65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -75,104 +77,129 @@ def edits_within(item: str, window: str, most: int) -> int | None:
     return edits if edits <= most else None
 
 
-def cut(length: int, edits: int, most: int) -> list[tuple[int, int, int]]:
-    """(start, length, edits) of even parts of at most ``most`` letters; one of them has no more than these edits."""
-    n = -(-length // most)
-    bounds = [i * length // n for i in range(n + 1)]
-    return [(a, b - a, edits * (b - a) // length) for a, b in zip(bounds, bounds[1:])]
-
-
 def letters_of(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-
-
-def grams_of(letters: np.ndarray) -> np.ndarray:
-    """A 16-bit hash of the gram at each place; equal grams have equal ones."""
-    n = max(0, len(letters) - GRAM + 1)
-    mixed = np.zeros(n, np.uint32)
-    for i in range(GRAM):
-        mixed = (mixed + letters[i:i + n]) * np.uint32(0x9E3779B1)
-        mixed ^= mixed >> np.uint32(15)
-    return mixed >> np.uint32(16)
-
-
-class Grams:
-    """Counts, for some parts of items, the grams that a text shares with them at about the right places."""
-
-    def __init__(self, parts: list[tuple[np.ndarray, int]]):
-        """``parts`` are letters and allowed edits."""
-        self.before = max(len(t) for t, _ in parts)
-        self.slack = max(e for _, e in parts)
-        self.band = -(-self.slack // (BANDS - 1)) or 1  # places of one match lie in this many neighbouring bands
-        self.wide = (2 * BANDS - 1) * self.band
-        self.reach = self.before + self.wide + self.slack
-        self.bands = (STEP + self.reach + self.before) // self.band + BANDS
-        self.needed = np.array([[len(t) - GRAM + 1 - GRAM * e] for t, e in parts], np.int32)
-        codes = [grams_of(t) for t, _ in parts]
-        owners = np.repeat(np.arange(len(parts)), [len(c) for c in codes])
-        offsets = np.concatenate([np.arange(len(c)) for c in codes])
-        code = np.concatenate(codes)
-        order = np.argsort(code, kind="stable")
-        self.sizes = np.bincount(code, minlength=1 << 16)
-        self.firsts = np.cumsum(self.sizes) - self.sizes
-        self.places = (owners * self.bands * self.band + self.before - offsets)[order].astype(np.uint32)
-
-    def near(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(part, place): parts may start in the ``wide`` letters from there; for at most ``STEP + reach`` grams."""
-        sizes = self.sizes[grams]
-        shared = np.flatnonzero(sizes)
-        sizes = sizes[shared]
-        ends = np.cumsum(sizes)
-        which = np.repeat(self.firsts[grams[shared]] - ends + sizes, sizes)
-        which += np.arange(len(which))
-        bands = self.places[which]
-        bands += np.repeat(shared.astype(np.uint32), sizes)
-        bands //= np.uint32(self.band)
-        counts = np.bincount(bands, minlength=len(self.needed) * self.bands).astype(np.int32).reshape(-1, self.bands)
-        total = counts[:, BANDS - 1:].copy()
-        for i in range(BANDS - 1):
-            total += counts[:, i:i - BANDS + 1]
-        part, band = np.divmod(np.flatnonzero(total >= self.needed), total.shape[1])
-        # neighbouring bands count the same grams: one place stands for up to BANDS of them
-        new = np.ones(len(part), bool)
-        new[1:] = (np.diff(part) != 0) | (np.diff(band) != 1)
-        order = np.arange(len(part))
-        first = (order - np.maximum.accumulate(np.where(new, order, 0))) % BANDS == 0
-        return part[first], band[first] * self.band - self.before
-
-
-class Halves:
-    """Edit distances of short patterns to many places at once."""
-
-    def __init__(self, patterns: list[tuple[np.ndarray, int]]):
-        self.sizes = np.array([len(t) for t, _ in patterns], np.uint64)
-        self.most = np.array([e for _, e in patterns], np.uint64)
-        # patterns end at the highest bit; bits below a pattern match every letter and so cost nothing
-        self.unused = np.array([(1 << (64 - len(t))) - 1 for t, _ in patterns], np.uint64)
-        self.at = np.repeat(self.unused[:, None], 256, 1)  # letters that share a cell only add places to verify
-        for row, (letters, _) in zip(self.at, patterns):
-            for i, c in enumerate((letters & 255).tolist(), 64 - len(letters)):
-                row[c] |= np.uint64(1 << i)
-
-    def close(self, which: np.ndarray, starts: np.ndarray, width: int, letters: np.ndarray) -> np.ndarray:
-        """Whether a pattern stands within its edits in the ``width`` letters from a start on."""
-        one, top = np.uint64(1), np.uint64(63)
-        rows, flat = which * 256, self.at.ravel()
-        up, down = ~self.unused[which], np.zeros(len(which), np.uint64)
-        score = self.sizes[which]
-        best = score.copy()
-        for i in range(width):
-            eq = flat.take(rows + letters.take(starts + i, mode="clip"), mode="clip")
-            cross = (((eq & up) + up) ^ up) | eq
-            high, low = down | ~(cross | up), up & cross
-            score += high >> top
-            score -= low >> top
-            np.minimum(best, score, out=best)
+    """The lowest byte of each letter; letters that share it only add places to verify."""
+    return (np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4") & 255).astype(np.uint8)
+
+
+def eights_of(letters: np.ndarray) -> np.ndarray:
+    """The eight letters from each place on as one number, the first in its lowest byte; zeros follow the end."""
+    padded = np.concatenate([letters, np.zeros(7, np.uint8)])
+    return np.ndarray(len(letters), "<u8", padded, strides=(1,)).copy()
+
+
+def first_of(eights: np.ndarray, n: int) -> np.ndarray:
+    return eights & np.uint64((1 << 8 * n) - 1)
+
+
+def hashes_of(eights: np.ndarray, n: int) -> np.ndarray:
+    """A 32-bit hash of the first ``n`` letters of each number; high bits depend on all letters."""
+    return ((first_of(eights, n) << np.uint64(8 * (8 - n) % 64)) * MIX >> np.uint64(32)).astype(np.uint32)
+
+
+def in_blocks(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs in arrays of about ``PLACES_AT_ONCE``."""
+    held, size = [], 0
+    for pair in found:
+        held.append(pair)
+        size += len(pair[0])
+        if size >= PLACES_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+class Seeds:
+    """Pieces by their last ``first`` letters and ``then`` letters of the next piece, which a text has after a ``gap``."""
+
+    def __init__(self, first: int, gap: int, then: int, eights: np.ndarray, skipped: np.ndarray, pieces: np.ndarray,
+                 begins: np.ndarray, offsets: np.ndarray):
+        """``pieces`` start at ``begins`` in ``eights``, their seeds ``offsets`` later, with ``skipped`` letters for the gap."""
+        self.first, self.second, self.then = first, first + gap, then
+        bits = min(22, (64 * len(pieces)).bit_length())
+        self.shift = np.uint32(32 - bits)
+        here, later = eights[begins + offsets], eights.take(begins + offsets + first + skipped, mode="clip")
+        slots = (hashes_of(here, first) + hashes_of(later, then)) >> self.shift
+        order = np.argsort(slots, kind="stable")
+        self.codes, self.pieces, self.offsets = self.code(here, later)[order], pieces[order], offsets[order]
+        self.used = np.zeros(1 << bits, np.uint8)
+        self.used[slots] = 1
+        self.sizes = np.bincount(slots >> 4, minlength=1 << bits - 4)  # fewer slots stay in the processor's cache
+        self.ends = np.cumsum(self.sizes)
+
+    def code(self, here: np.ndarray, later: np.ndarray) -> np.ndarray:
+        return first_of(here, self.first) | first_of(later, self.then) << np.uint64(8 * self.first)
+
+    def slots(self, hashes: dict[int, np.ndarray], n: int) -> np.ndarray:
+        """The slot in ``used`` of each of the first ``n`` places of a text."""
+        slots = hashes[self.first][:n] + hashes[self.then][self.second:self.second + n]
+        slots >>= self.shift
+        return slots.astype(np.int64)
+
+    def near(self, eights: np.ndarray, at: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(piece, where it starts) for the seeds that stand at some places, in blocks."""
+        codes, sizes, ends = self.code(eights[at], eights[at + self.second]), self.sizes[slots >> 4], self.ends[slots >> 4]
+        for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(sizes) // PLACES_AT_ONCE)) + 1):
+            n = sizes[some]
+            which, places = np.repeat(ends[some] - np.cumsum(n), n) + np.arange(n.sum()), np.repeat(some, n)
+            same = self.codes[which] == codes[places]
+            which = which[same]
+            yield self.pieces[which], at[places[same]] - self.offsets[which]
+
+
+class Stretches:
+    """Edit distances of stretches of the items to many places at once."""
+
+    def __init__(self, letters: np.ndarray):
+        # from each 16th letter on, the places of each letter among the next 64; letters that share a cell only add places
+        at, place = np.zeros((len(letters) // 16 + 1) * 32, np.uint64), np.arange(len(letters))
+        for back in range(4):
+            cell = (place // 16 - back) * 32 + (letters & 31)
+            np.bitwise_or.at(at, cell[cell >= 0], np.uint64(1) << (place % 16 + 16 * back).astype(np.uint64)[cell >= 0])
+        self.at = {32: at.astype(np.uint32), 64: at}
+
+    def close(self, begins: np.ndarray, sizes: np.ndarray, most: np.ndarray, eights: np.ndarray, starts: np.ndarray,
+              bits: int) -> np.ndarray:
+        """Whether a stretch stands right at a start with at most so many edits (bit-parallel, as in ``best_place``)."""
+        at = self.at[bits]
+        word = at.dtype.type
+        one, rows = word(1), (begins // 16 * 32).astype(np.uint64)
+        shift = (bits - sizes - begins % 16).astype(word)
+        used = ~word(0) << (bits - sizes).astype(word)  # stretches end at the highest bit
+        up, down, best = used, np.zeros(len(rows), word), sizes.astype(np.int16)
+        first = int((sizes - most).min(initial=bits))
+        for i in range(int((sizes + most).max(initial=0))):
+            if i % 8 == 0:
+                ahead = eights.take(starts + i, mode="clip")
+            cell = ahead & np.uint64(31)
+            cell += rows
+            ahead >>= np.uint64(8)
+            eq = at.take(cell.view(np.int64), mode="clip")
+            eq <<= shift
+            eq &= used
+            high = eq & up
+            high += up
+            high ^= up
+            high |= eq
+            low = up & high
+            high |= up
+            np.invert(high, out=high)
+            high |= down
             high <<= one
+            high |= one  # the stretch starts right here: each letter before it is an edit
             low <<= one
             eq |= down
-            up, down = low | ~(eq | high), high & eq
-        return best <= self.most[which]
+            down = high & eq
+            eq |= high
+            up = np.invert(eq, out=eq)
+            up |= low
+            if i + 1 >= first:
+                edits = np.bitwise_count(up & used).astype(np.int16)
+                edits -= np.bitwise_count(down & used)
+                edits += i + 1
+                np.minimum(best, edits, out=best)
+        return best <= most
 
 
 class Matcher:
@@ -185,41 +212,75 @@ class Matcher:
             if t and len(t) < least_length and plain(t).strip(" "):
                 self.lines[plain(t).strip(" ")].append(i)
         self.most = [int(max_edits * len(t)) for _, t in self.items]
-        cuts = sorted((size, edits, k, start) for k, (_, text) in enumerate(self.items)
-                      for start, size, edits in cut(len(text), self.most[k], PART))  # those of one size share bands
-        parts, halves, self.offsets = [], [], []
-        for size, edits, k, start in cuts:
-            letters = letters_of(self.items[k][1][start:start + size])
-            parts.append((letters, edits))
-            for a, n, e in cut(size, edits, -(-size // 2)):
-                halves.append((letters[a:a + n], e))
-                self.offsets.append(a)
-        self.owners = np.array([(k, start) for _, _, k, start in cuts])
-        self.offsets = np.array(self.offsets)
-        self.halves = Halves(halves)
-        self.grams = [Grams(parts[i:i + PARTS_AT_ONCE]) for i in range(0, len(parts), PARTS_AT_ONCE)]
+        self.seeds: list[Seeds] = []
+        if self.items:
+            self._cut(letters_of("".join(t for _, t in self.items)))
+
+    def _cut(self, letters: np.ndarray) -> None:
+        lengths, n = np.array([len(t) for _, t in self.items]), np.array(self.most) + 1
+        self.owners = np.repeat(np.arange(len(n)), n)
+        order, last = np.arange(len(self.owners)), (np.cumsum(n) - 1)[self.owners]
+        # nothing behind the last piece can be compared, so it is longer
+        even = (lengths - np.minimum(7, lengths // 16))[self.owners]
+        self.offsets = (order - last + n[self.owners] - 1) * even // n[self.owners]
+        self.begins = self.offsets + (np.cumsum(lengths) - lengths)[self.owners]
+        ends = np.append(self.begins[1:], len(letters))
+        sizes = ends - self.begins
+        self.stretches, self.checks = Stretches(letters), []
+        for bits, longest in CHECKS:
+            upto = np.maximum(order, np.minimum(last, np.searchsorted(ends, self.begins + longest, "right") - 1))
+            self.checks.append((bits, np.minimum(ends[upto] - self.begins, longest), upto - order))
+
+        following = np.where(order < last, np.append(sizes[1:], 0), 0)
+        begin = np.minimum(2, following // 2)
+        then = np.minimum(2, following - begin)
+        whole, part, none, edited = np.minimum(sizes, 7 - begin), np.minimum(sizes, 7 - then), 0 * begin, begin > 0
+        shapes = [(order, whole + begin, none, none, sizes - whole)]
+        shapes += [tuple(x[edited] for x in (order, part, begin + more, then, sizes - part)) for more in (-1, 0, 1)]
+        eights = eights_of(letters)
+        for pieces, first, gap, second, offsets in shapes:
+            kinds = first * 256 + gap * 16 + second
+            for kind in np.unique(kinds).tolist():
+                own = kinds == kind
+                p = pieces[own]
+                self.seeds.append(Seeds(kind // 256, kind // 16 % 16, kind % 16, eights, begin[p], p, self.begins[p], offsets[own]))
+
+    def near(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(piece, where it starts) for all seeds in a text."""
+        for at in range(0, len(letters), STEP):
+            n = min(STEP, len(letters) - at)
+            eights = eights_of(np.concatenate([letters[at:at + n + 32], np.zeros(32, np.uint8)]))
+            hashes = {k: hashes_of(eights, k) for k in {k for s in self.seeds for k in (s.first, s.then)}}
+            for i in range(0, len(self.seeds), 8):
+                some = self.seeds[i:i + 8]
+                slots, marks = [s.slots(hashes, n) for s in some], np.zeros(n, np.uint8)
+                for k, s in enumerate(some):
+                    marks |= s.used.take(slots[k], mode="clip") << k
+                marked = np.flatnonzero(marks != 0)
+                marks = marks[marked]
+                for k, s in enumerate(some):
+                    own = marked[marks & 1 << k != 0]
+                    for pieces, starts in s.near(eights, own, slots[k][own]):
+                        yield pieces, starts + at
+
+    def close(self, found: Iterator[tuple[np.ndarray, np.ndarray]], eights: np.ndarray, bits: int, sizes: np.ndarray,
+              most: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Those places where a piece and what follows it stand with few enough edits."""
+        for pieces, starts in in_blocks(found):
+            close = self.stretches.close(self.begins[pieces], sizes[pieces], most[pieces], eights, starts, bits)
+            yield pieces[close], starts[close]
 
     def windows(self, letters: np.ndarray) -> list[tuple[int, int, int]]:
         """(item, from, to): stretches that hold every match, sorted, those of one item apart."""
-        codes, low, found = grams_of(letters), (letters & 255).astype(np.int64), []
-        for g, grams in enumerate(self.grams):
-            near = [(part + g * PARTS_AT_ONCE, start + at) for at in range(0, len(codes), STEP)
-                    for part, start in [grams.near(codes[at:at + STEP + grams.reach])]]
-            if not near:
-                continue
-            parts, starts = map(np.concatenate, zip(*near))
-            for i in range(0, len(parts), PLACES_AT_ONCE):
-                part, start = parts[i:i + PLACES_AT_ONCE], starts[i:i + PLACES_AT_ONCE]
-                close = np.zeros(len(part), bool)
-                for half in range(2):
-                    left = np.flatnonzero(~close)
-                    which = 2 * part[left] + half
-                    close[left] = self.halves.close(which, start[left] + self.offsets[which] - grams.slack,
-                                                    grams.wide + 2 * grams.slack + (grams.before + 1) // 2, low)
-                found += [(k, s - offset, s - offset + grams.wide)
-                          for (k, offset), s in zip(self.owners[part[close]].tolist(), start[close].tolist())]
+        if not self.items:
+            return []
+        found, eights = self.near(letters), eights_of(letters)
+        for check in self.checks:
+            found = self.close(found, eights, *check)
+        places = {place for pieces, starts in found
+                  for place in zip(self.owners[pieces].tolist(), (starts - self.offsets[pieces]).tolist())}
         merged: list[tuple[int, int, int]] = []
-        for k, a, b in sorted((k, a - self.most[k], b + len(self.items[k][1]) + 2 * self.most[k]) for k, a, b in found):
+        for k, a, b in sorted((k, a - self.most[k], a + len(self.items[k][1]) + self.most[k]) for k, a in places):
             if merged and merged[-1][0] == k and a <= merged[-1][2]:
                 merged[-1] = k, merged[-1][1], max(b, merged[-1][2])
             else:
