Read arriving orders once in stream_revenue_by_hour

Symptom: Every micro-batch read and parsed its arriving order rows, and the orders stored so far, several times over.
Evidence: At the large size the job read 8.92 million rows in 175 stages, used 196 CPU seconds in executors' JVMs and shuffled 410 MB; joins between old, new and merged orders were computed once to list the changed days and again for the new windows.
Fix: Arriving rows are conformed once and staged. Orders are merged in one aggregation, and hourly changes are the sums after the merge minus the sums before it, so the joins are gone. Each day of windows is written as one file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1672 -> 901 s, shuffle 4.30 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 1.91 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 445 -> 117 MB; at 6 GB of input CPU 5777 -> 2420 s, shuffle 26.19 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 22.27 -> 11.23 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 1748 -> 758 s, shuffle 4.24 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 1.92 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 445 -> 117 MB.

@@ -145,57 +145,53 @@ def _hour(c) -> F.Column:
     return F.date_trunc("hour", c)
 
 
+def _by_hour(orders: DataFrame, sign: int) -> DataFrame:
+    """What each order adds to its hour, or with ``sign`` -1 takes from it."""
+    return orders.where("order_id IS NOT NULL AND order_timestamp IS NOT NULL").select(
+        _hour("order_timestamp").alias("window_start"), F.lit(sign).cast("bigint").alias("orders"),
+        (F.lit(sign) * F.coalesce("total_amount", F.lit(0))).alias("revenue_jpy"))
+
+
 def revenue_batch(batch: DataFrame, batch_id: int, *, folder: str, staging: str,
                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> None:
     """Fold a micro-batch of order rows into hourly order counts and yen revenue.
 
     Each order counts once, with its latest version.  The per-order state
-    (``orders``) records what each order currently contributes; a newer
-    version retracts the old contribution and adds the new one, so only the
-    hours touched by changed orders are rewritten in ``windows``.  The
+    (``orders``) records what each order currently contributes.  What the
+    touched key ranges contributed before is taken from their hours and what
+    they contribute now is added, so only days that have changed hours are
+    rewritten in ``windows``.  The
     watermark trails the latest event time of any row seen by two days; ``final``
     holds exactly the windows behind it, restated when a late version
     changes one of them.
     """
     spark = batch.sparkSession
     orders, windows, final, progress = (f"{folder}/{n}" for n in ("orders", "windows", "final", "progress"))
-    rows = conform(batch, "orders", "asia", keep=("load_date",)).select(*ORDER_STATE)
-    newest = latest_per_key(rows, "order_id", ORDER_STATE[1:]).withColumn(
-        BUCKET, bucket_of(F.col("order_id"), bucket_width))
-    touched = [r[0] for r in newest.select(BUCKET).distinct().collect()]  # one value per touched key range
+    staged = Stage(spark, staging, batch_id)
+    # What arrived is staged too: its texts are then parsed once, however often a later step reads it.
+    arrived = staged.write(conform(batch, "orders", "asia", keep=("load_date",)).select(*ORDER_STATE).withColumn(
+        BUCKET, bucket_of(F.col("order_id"), bucket_width)), "arrived")
+    touched = [r[0] for r in arrived.select(BUCKET).distinct().collect()]  # one value per touched key range
     if not touched:
+        staged.clear()
         return
-    stored = read_partitions(spark, orders, BUCKET, touched, newest.schema)
-    merged = latest_per_key(stored.unionByName(newest), "order_id", ORDER_STATE[1:])
-
-    old = stored.join(newest.select("order_id"), "order_id").alias("o")
-    new = merged.join(newest.select("order_id"), "order_id").alias("n")
-    changed = old.join(new, "order_id", "full_outer").where(
-        ~F.struct("o.order_timestamp", "o.total_amount").eqNullSafe(F.struct("n.order_timestamp", "n.total_amount")))
-    deltas = (changed.select(_hour("o.order_timestamp").alias("w"), F.lit(-1).alias("d"),
-                             (-F.coalesce("o.total_amount", F.lit(0))).alias("r"))
-              .where(F.col("w").isNotNull())
-              .unionByName(changed.select(_hour("n.order_timestamp").alias("w"), F.lit(1).alias("d"),
-                                          F.coalesce("n.total_amount", F.lit(0)).alias("r"))
-                           .where(F.col("w").isNotNull()))
-              .groupBy("w").agg(F.sum("d").alias("d"), F.sum("r").alias("r")))
-    days = [r[0] for r in deltas.select(F.to_date("w")).distinct().collect()]  # days touched by this batch
-    wschema = spark.createDataFrame([], WINDOW_SCHEMA).schema
-    current = read_partitions(spark, windows, "_day", days, wschema)
-    updated = (current.join(deltas.withColumnRenamed("w", "window_start"), "window_start", "full_outer")
-               .select("window_start",
-                       (F.coalesce("orders", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("orders"),
-                       (F.coalesce("revenue_jpy", F.lit(0)) + F.coalesce("r", F.lit(0))).cast("decimal(22,0)")
-                       .alias("revenue_jpy"),
-                       F.to_date("window_start").alias("_day")))
-    seen = rows.agg(F.max("order_timestamp").alias("m"))
+    stored = read_partitions(spark, orders, BUCKET, touched, arrived.schema)
+    staged_orders = staged.write(latest_per_key(stored.unionByName(arrived), "order_id", ORDER_STATE[1:]), "orders")
+
+    # At most one row for each hour; kept, since both the days and their new windows are read from it.
+    changes = (_by_hour(stored, -1).unionByName(_by_hour(staged_orders, 1)).groupBy("window_start")
+               .agg(F.sum("orders").alias("orders"), F.sum("revenue_jpy").alias("revenue_jpy"))
+               .where("orders <> 0 OR revenue_jpy <> 0").withColumn("_day", F.to_date("window_start")).checkpoint())
+    days = [r[0] for r in changes.select("_day").distinct().collect()]  # days touched by this batch
+    current = read_partitions(spark, windows, "_day", days, spark.createDataFrame([], WINDOW_SCHEMA).schema)
+    # A day partition is rewritten whole, as one file; an hour whose orders all moved away keeps a zero row.
+    updated = (current.unionByName(changes).repartition("_day").groupBy("window_start", "_day")
+               .agg(F.sum("orders").alias("orders"), F.sum("revenue_jpy").cast("decimal(22,0)").alias("revenue_jpy")))
+    seen = arrived.agg(F.max("order_timestamp").alias("m"))
     if path_exists(spark, progress):
         seen = seen.unionByName(spark.read.parquet(progress).select("m"))
     seen = seen.agg(F.max("m").alias("m"))
-    # A day partition is rewritten whole; an hour whose orders all moved away keeps a zero row.
-    staged = Stage(spark, staging, batch_id)
-    staged_orders, staged_windows, staged_progress = (
-        staged.write(frame, name) for frame, name in ((merged, "orders"), (updated, "windows"), (seen, "progress")))
+    staged_windows, staged_progress = staged.write(updated, "windows"), staged.write(seen, "progress")
     replace_partitions(staged_orders, orders, BUCKET)
     replace_partitions(staged_windows, windows, "_day")
     # the staged days, since a replay finds its changes already in place

@@ -253,6 +253,23 @@ def test_stream_revenue_counts_latest_versions(spark, scratch):
     assert final == {(T(2024, 1, 5, 10), 1, D(50)), (T(2024, 1, 5, 11), 1, D(300))}
 
 
+def test_stream_revenue_reads_arriving_rows_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(time):
+        read.add(1)
+        return time
+
+    rows = [order(i, "a", None, dt.date(2024, 1, 1), total=i) for i in (1, 2, 2, 3)] + [order(None, "a", None, dt.date(2024, 1, 1))]
+    rows += [order(4, "a", None, dt.date(2024, 1, 1))[:4] + (None,) + rows[0][5:], rows[0][:9] + (None,) + rows[0][10:]]
+    batch = spark.createDataFrame(rows, ORDERS_SCHEMA).withColumn("order_time", F.udf(counted, "string")("order_time"))
+    for batch_id in (0, 1):  # the same rows landing again change nothing
+        jobs.revenue_batch(batch, batch_id, folder=f"{scratch}/state", staging=f"{scratch}/staging")
+        assert read.value == len(rows) * (batch_id + 1)
+        got = [tuple(r) for r in jobs.read_hourly_revenue(spark, f"{scratch}/state/windows").collect()]
+        assert got == [(T(2024, 1, 5, 10), 3, D(6))]  # without the order that has no id and the one that has no time
+
+
 @pytest.mark.parametrize("stopped_at", ["orders", "windows", "final"])
 def test_final_windows_survive_a_stop(spark, scratch, monkeypatch, stopped_at):
     """The job stops just before it puts a table in place, and starts again from its checkpoint."""
