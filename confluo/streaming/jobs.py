Write final windows from the staged days in stream_revenue_final_windows

Symptom: After every micro-batch the job read the tables of hourly and of final windows again, one small file a day, only to find the days that the watermark had passed.
Evidence: At the large size the job took 11,254 tasks in 143 stages, read 5.92 million rows and used 103 CPU seconds in executors' JVMs; most tasks only listed or opened day folders. These figures are from stream_revenue_by_hour, which runs the same job.
Fix: The progress table tells how far the watermark moved. The days between are read together with the changed ones, and final windows are written from those staged rows. The latest event time comes from the pass that finds the touched key ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1509 -> 828 s, shuffle 4.30 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 1.92 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 445 -> 117 MB; at 6 GB of input CPU 4721 -> 2476 s, shuffle 26.11 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 22.27 -> 11.23 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 1499 -> 743 s, shuffle 4.24 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.92 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 445 -> 117 MB.

@@ -159,11 +159,11 @@ def revenue_batch(batch: DataFrame, batch_id: int, *, folder: str, staging: str,
     Each order counts once, with its latest version.  The per-order state
     (``orders``) records what each order currently contributes.  What the
     touched key ranges contributed before is taken from their hours and what
-    they contribute now is added, so only days that have changed hours are
-    rewritten in ``windows``.  The
-    watermark trails the latest event time of any row seen by two days; ``final``
-    holds exactly the windows behind it, restated when a late version
-    changes one of them.
+    they contribute now is added, so only days that have changed hours, or
+    that the watermark passes, are rewritten in ``windows``.  The watermark
+    trails the latest event time of any row seen by two days; ``final`` holds
+    exactly the windows behind it, restated when a late version changes one
+    of them.
     """
     spark = batch.sparkSession
     orders, windows, final, progress = (f"{folder}/{n}" for n in ("orders", "windows", "final", "progress"))
@@ -171,10 +171,12 @@ def revenue_batch(batch: DataFrame, batch_id: int, *, folder: str, staging: str,
     # What arrived is staged too: its texts are then parsed once, however often a later step reads it.
     arrived = staged.write(conform(batch, "orders", "asia", keep=("load_date",)).select(*ORDER_STATE).withColumn(
         BUCKET, bucket_of(F.col("order_id"), bucket_width)), "arrived")
-    touched = [r[0] for r in arrived.select(BUCKET).distinct().collect()]  # one value per touched key range
-    if not touched:
+    # one row per touched key range
+    ranges = arrived.groupBy(BUCKET).agg(F.unix_micros(F.max("order_timestamp")).alias("latest")).collect()
+    if not ranges:
         staged.clear()
         return
+    touched, times = [r[BUCKET] for r in ranges], [r["latest"] for r in ranges if r["latest"] is not None]
     stored = read_partitions(spark, orders, BUCKET, touched, arrived.schema)
     staged_orders = staged.write(latest_per_key(stored.unionByName(arrived), "order_id", ORDER_STATE[1:]), "orders")
 
@@ -183,49 +185,31 @@ def revenue_batch(batch: DataFrame, batch_id: int, *, folder: str, staging: str,
                .agg(F.sum("orders").alias("orders"), F.sum("revenue_jpy").alias("revenue_jpy"))
                .where("orders <> 0 OR revenue_jpy <> 0").withColumn("_day", F.to_date("window_start")).checkpoint())
     days = [r[0] for r in changes.select("_day").distinct().collect()]  # days touched by this batch
-    current = read_partitions(spark, windows, "_day", days, spark.createDataFrame([], WINDOW_SCHEMA).schema)
+    known = spark.createDataFrame([], "m timestamp")
+    if path_exists(spark, progress):
+        known = spark.read.schema(known.schema).parquet(progress)
+    latest = F.timestamp_micros(F.lit(max(times, default=None)).cast("bigint"))
+    staged_progress = staged.write(known.agg(F.max("m").alias("before")).withColumn("m", F.greatest("before", latest)),
+                                   "progress")
+    mark = F.col("m") - F.expr(f"INTERVAL {WATERMARK}")
+    moved = staged_progress.select(F.to_date(F.col("before") - F.expr(f"INTERVAL {WATERMARK}")).alias("first_day"),
+                                   F.to_date(mark).alias("last_day"), mark.alias("mark")).first()
+    # Besides the changed days, those that the watermark passed: together they hold all that changes in ``final``.
+    passed = (moved["first_day"], moved["last_day"]) if moved["first_day"] else None
+    current = read_partitions(spark, windows, "_day", days, spark.createDataFrame([], WINDOW_SCHEMA).schema, passed)
     # A day partition is rewritten whole, as one file; an hour whose orders all moved away keeps a zero row.
     updated = (current.unionByName(changes).repartition("_day").groupBy("window_start", "_day")
                .agg(F.sum("orders").alias("orders"), F.sum("revenue_jpy").cast("decimal(22,0)").alias("revenue_jpy")))
-    seen = arrived.agg(F.max("order_timestamp").alias("m"))
-    if path_exists(spark, progress):
-        seen = seen.unionByName(spark.read.parquet(progress).select("m"))
-    seen = seen.agg(F.max("m").alias("m"))
-    staged_windows, staged_progress = staged.write(updated, "windows"), staged.write(seen, "progress")
+    staged_windows = staged.write(updated, "windows")
     replace_partitions(staged_orders, orders, BUCKET)
     replace_partitions(staged_windows, windows, "_day")
-    # the staged days, since a replay finds its changes already in place
-    days = [r[0] for r in staged_windows.select("_day").distinct().collect()]
-    _refresh_final(spark, windows, final, staged_progress, days)
-    staged_progress.write.mode("overwrite").parquet(progress)
+    if moved["mark"]:
+        ended = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(moved["mark"])
+        replace_partitions(staged_windows.where(ended), final, "_day")
+    staged_progress.select("m").write.mode("overwrite").parquet(progress)
     staged.clear()
 
 
-def _refresh_final(spark: SparkSession, windows: str, final: str, progress: DataFrame, touched_days: list) -> None:
-    """Rewrite the days of ``final`` that this micro-batch changed or that the watermark newly passed.
-
-    A pure function of the committed windows and the new watermark, so a
-    replayed micro-batch writes the same rows again.
-    """
-    mark_row = progress.select((F.col("m") - F.expr(f"INTERVAL {WATERMARK}")).alias("w")).first()
-    mark = mark_row["w"] if mark_row else None
-    if mark is None:
-        return
-    wschema = spark.createDataFrame([], WINDOW_SCHEMA).schema
-    done = (spark.read.schema(wschema).parquet(final).agg(F.max("_day")).first()[0]
-            if path_exists(spark, final) else None)
-    newly = (spark.read.schema(wschema).parquet(windows).select("_day").distinct()
-             .where(F.col("_day") <= F.lit(mark).cast("date")))
-    if done is not None:
-        newly = newly.where(F.col("_day") >= F.lit(done))
-    days = sorted({*touched_days, *[r[0] for r in newly.collect()]})  # days, bounded by the calendar
-    if not days:
-        return
-    rows = (spark.read.schema(wschema).parquet(windows).where(F.col("_day").isin(days))
-            .where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(mark)))
-    replace_partitions(rows.checkpoint(), final, "_day")
-
-
 def read_hourly_revenue(spark: SparkSession, windows: str) -> DataFrame:
     """Hourly windows holding at least one order, read from a ``windows`` or ``final`` table."""
     schema = spark.createDataFrame([], WINDOW_SCHEMA).schema

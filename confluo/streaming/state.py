@@ -26,10 +26,13 @@ def bucket_of(key: Column, width: int) -> Column:
     return F.coalesce(F.floor(key / F.lit(width)), F.lit(-1)).cast("bigint")
 
 
-def read_partitions(spark: SparkSession, table: str, part_col: str, values: list, schema) -> DataFrame:
-    """Rows of the given partitions, or an empty frame when the table does not exist yet."""
-    if path_exists(spark, table) and values:
-        return spark.read.schema(schema).parquet(table).where(F.col(part_col).isin(values))
+def read_partitions(spark: SparkSession, table: str, part_col: str, values: list, schema,
+                    between: tuple | None = None) -> DataFrame:
+    """Rows of the given partitions and of those ``between`` two values, or an empty frame when there is no table yet."""
+    if path_exists(spark, table) and (values or between):
+        wanted = F.col(part_col).isin(values)
+        return spark.read.schema(schema).parquet(table).where(
+            wanted | F.col(part_col).between(*between) if between else wanted)
     return spark.createDataFrame([], schema)
 
 

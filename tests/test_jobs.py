@@ -11,6 +11,7 @@ import os
 from glob import glob
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from confluo.operators.conform import conform
@@ -270,6 +271,22 @@ def test_stream_revenue_reads_arriving_rows_once(spark, scratch):
         assert got == [(T(2024, 1, 5, 10), 3, D(6))]  # without the order that has no id and the one that has no time
 
 
+def test_final_windows_need_no_second_read_of_the_windows(spark, scratch, monkeypatch):
+    first = [order(i, "a", None, dt.date(2024, 1, 9), total=i) for i in range(1, 9)]
+    first = [r[:4] + (f"2024-01-{r[0]:02d} 23:30:00",) + r[5:] for r in first]
+    later = [order(9, "a", None, dt.date(2024, 1, 9))[:4] + ("2024-01-10 00:00:00",) + first[0][5:]]
+    untimed = [order(10, "a", None, dt.date(2024, 1, 9))[:4] + (None,) + first[0][5:]]
+    folder, read, parquet = f"{scratch}/state", [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **kw: read.extend(paths) or parquet(self, *paths, **kw))
+    # No day of January 6 or 7 has news in the second batch with times; its watermark ends them.
+    for batch_id, (rows, last) in enumerate([(untimed, 0), (first, 5), (later, 7), (untimed, 7)]):
+        read.clear()
+        jobs.revenue_batch(spark.createDataFrame(rows, ORDERS_SCHEMA), batch_id, folder=folder, staging=f"{scratch}/staging")
+        assert read.count(f"{folder}/windows") <= 1 and f"{folder}/final" not in read
+        final = {(r.window_start, r.orders, r.revenue_jpy) for r in jobs.read_hourly_revenue(spark, f"{folder}/final").collect()}
+        assert final == {(T(2024, 1, i, 23), 1, D(i)) for i in range(1, last + 1)}
+
+
 @pytest.mark.parametrize("stopped_at", ["orders", "windows", "final"])
 def test_final_windows_survive_a_stop(spark, scratch, monkeypatch, stopped_at):
     """The job stops just before it puts a table in place, and starts again from its checkpoint."""
